@@ -56,17 +56,14 @@ def check_range(df: DataFrame, cols: Sequence[str], low: float, null_fails: bool
 
 
 def check_int_dates(df: DataFrame, cols: Sequence[str], ident: str, low: int = 19000101, high: int = 20500101) -> DataFrame:
-    """One row per input row and integer date column that is out of range: (column_name, ident, bad_value)."""
-    parts = [
-        df.filter(int_date_out_of_range(c, low, high)).select(
-            F.lit(c).alias("column_name"), F.col(ident), F.col(c).cast("int").alias("bad_value")
-        )
-        for c in cols
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """One row per input row and integer date column that is out of range: (column_name, ident, bad_value).
+
+    The columns are unfolded into rows in one pass over the table rather than one scan per column.
+    """
+    pairs = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col(ident).alias(ident), F.col(c).cast("int").alias("bad_value")) for c in cols]
+    )
+    return df.select(F.inline(pairs)).filter(int_date_out_of_range("bad_value", low, high))
 
 
 def out_of_order(cols: Sequence[str]) -> Column:

@@ -26,15 +26,20 @@ def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-def unique_lookup(dim: DataFrame, key: Column, cols: Sequence[str], prefer: Sequence[Column] = ()) -> DataFrame:
-    """A lookup side with one row per key value, so a join with it never multiplies rows."""
-    side = dim.select(key.alias(_K), *cols).filter(F.col(_K).isNotNull())
-    return keep_first(side, [_K], list(prefer), tie_break=True)
+def unique_lookup(dim: DataFrame, key: Column, cols: Sequence[str], prefer: Sequence[str] = ()) -> DataFrame:
+    """A lookup side with one row per key value, so a join with it never multiplies rows.
+
+    Among rows sharing a key, the one with the smallest ``prefer`` columns wins.
+    """
+    extra = [c for c in prefer if c not in cols]
+    side = dim.select(key.alias(_K), *cols, *extra).filter(F.col(_K).isNotNull())
+    order = [F.col(c).asc_nulls_first() for c in prefer]
+    return keep_first(side, [_K], order, tie_break=True).drop(*extra)
 
 
 def enrich(
     df: DataFrame, lookup: DataFrame, left_key: Column, right_key: Column, cols: Sequence[str],
-    prefer: Sequence[Column] = (),
+    prefer: Sequence[str] = (),
 ) -> DataFrame:
     """Left join that adds ``cols`` of the matching lookup row and keeps unmatched rows with NULLs.
 

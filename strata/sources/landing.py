@@ -47,13 +47,8 @@ def _parse(raw: Column, dtype: DataType, max_string: int) -> tuple[Column, Colum
     raise TypeError(f"unsupported raw column type {dtype}")
 
 
-def classify_lines(lines: DataFrame, schema: StructType, max_string: int = 50) -> DataFrame:
-    """Typed columns of ``schema`` plus ``reason`` (NULL for a good line) for each data line.
-
-    ``lines`` holds ``file_name``, ``line_no`` and ``line``; headers must already be removed.
-    """
+def _typed_fields(schema: StructType, max_string: int) -> tuple[list[Column], Column]:
     fields = F.split(F.col("line"), ",", -1)
-    expected = len(schema.fields)
     typed = []
     all_ok = F.lit(True)
     for i, field in enumerate(schema.fields):
@@ -62,13 +57,46 @@ def classify_lines(lines: DataFrame, schema: StructType, max_string: int = 50) -
         empty = raw == ""
         typed.append(F.when(empty, F.lit(None).cast(field.dataType)).otherwise(value).cast(field.dataType).alias(field.name))
         all_ok = all_ok & (empty | F.coalesce(ok, F.lit(False)))
+    return typed, all_ok
+
+
+def line_reason(schema: StructType, max_string: int = 50) -> Column:
+    """Why a data line of a table with ``schema`` cannot be loaded: 'empty', 'field_count',
+    'bad_value', or NULL for a good line."""
+    _, all_ok = _typed_fields(schema, max_string)
     line = F.col("line")
-    reason = (
+    return (
         F.when(line == "", "empty")
-        .when(F.size(fields) != expected, "field_count")
+        .when(F.size(F.split(line, ",", -1)) != len(schema.fields), "field_count")
         .when(line.endswith("\r") | ~all_ok, "bad_value")
     )
-    return lines.select("file_name", "line_no", "line", *typed, reason.alias("reason"))
+
+
+def classify_lines(lines: DataFrame, schema: StructType, max_string: int = 50) -> DataFrame:
+    """Typed columns of ``schema`` plus ``reason`` (NULL for a good line) for each data line.
+
+    ``lines`` holds ``file_name``, ``line_no`` and ``line``; headers must already be removed.
+    """
+    typed, _ = _typed_fields(schema, max_string)
+    return lines.select("file_name", "line_no", "line", *typed, line_reason(schema, max_string).alias("reason"))
+
+
+def landing_reasons(landing: DataFrame, schemas: Mapping[str, StructType], files: Mapping[str, str], max_string: int = 50) -> DataFrame:
+    """Every data line of every landed file with its raw table and the reason it is bad (NULL if good).
+
+    One projection covers all tables, so the landed lines are read once.
+    """
+    table = table_of(F.col("file_name"), files)
+    reason = None
+    for name, schema in schemas.items():
+        r = line_reason(schema, max_string)
+        reason = F.when(table == name, r) if reason is None else reason.when(table == name, r)
+    return (
+        landing.filter(F.col("line_no") > 1)
+        .withColumn("bronze_table", table)
+        .filter(F.col("bronze_table").isNotNull())
+        .withColumn("reason", reason)
+    )
 
 
 def data_lines(landing: DataFrame, table: str, files: Mapping[str, str]) -> DataFrame:

@@ -71,6 +71,13 @@ class Warehouse:
         self.commit(layer, name, path)
         return path
 
+    def append(self, layer: str, name: str, df: DataFrame) -> None:
+        """Append rows to an append-only table such as a log."""
+        df.write.mode("append").parquet(self.table_dir(layer, name))
+
+    def read_appended(self, layer: str, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.table_dir(layer, name))
+
     def publish_empty(self, layer: str, name: str, schema: StructType) -> str:
         return self.publish(layer, name, self.spark.createDataFrame([], schema))
 
