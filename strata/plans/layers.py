@@ -9,16 +9,17 @@ from strata.plans.silver import build_silver
 from strata.plans.tables import BRONZE_SCHEMAS
 from strata.sources.store import Warehouse
 
+# Gold table schemas, as DDL.
 GOLD_SCHEMAS = {
-    "dim_customers": StructType.fromDDL(
+    "dim_customers": (
         "customer_key BIGINT, customer_id BIGINT, customer_number STRING, first_name STRING, last_name STRING, "
         "full_name STRING, country STRING, marital_status STRING, gender STRING, birth_date DATE, create_date DATE"
     ),
-    "dim_products": StructType.fromDDL(
+    "dim_products": (
         "product_key BIGINT, product_id BIGINT, product_number STRING, product_name STRING, category_id STRING, "
         "category STRING, subcategory STRING, maintenance STRING, cost BIGINT, product_line STRING, start_date DATE"
     ),
-    "fact_sales": StructType.fromDDL(
+    "fact_sales": (
         "sales_key BIGINT, order_number STRING, product_key BIGINT, customer_key BIGINT, order_date DATE, "
         "shipping_date DATE, due_date DATE, sales_amount INT, quantity INT, price INT"
     ),
@@ -29,7 +30,8 @@ def layer_schemas(spark: SparkSession) -> dict[str, dict[str, StructType]]:
     """Schemas of every table per layer; silver schemas come from analysing the silver transforms."""
     empty = {name: spark.createDataFrame([], schema) for name, schema in BRONZE_SCHEMAS.items()}
     silver = {name: frame.schema for name, frame in build_silver(empty).items()}
-    return {"bronze": dict(BRONZE_SCHEMAS), "silver": silver, "gold": dict(GOLD_SCHEMAS)}
+    gold = {name: StructType.fromDDL(ddl) for name, ddl in GOLD_SCHEMAS.items()}
+    return {"bronze": dict(BRONZE_SCHEMAS), "silver": silver, "gold": gold}
 
 
 def create_layers(spark: SparkSession, source_dir: str | None = None) -> DataFrame:
