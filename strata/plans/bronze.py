@@ -100,3 +100,52 @@ def csv_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark)
     wh.publish("bronze", QUARANTINE_TABLE, quarantine_lines(read_source(spark, source_dir, "landing_files")))
     return wh.read("bronze", QUARANTINE_TABLE)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating which landed lines load and which are rejected, over ``landing_files``.
+
+
+def _field_ok(i: int, dtype: str) -> str:
+    x = f"f[{i}]"
+    if dtype in ("bigint", "int"):
+        cast = "BIGINT" if dtype == "bigint" else "INTEGER"
+        check = f"regexp_full_match({x}, '-?[0-9]+') AND TRY_CAST({x} AS {cast}) IS NOT NULL"
+    elif dtype == "date":
+        check = f"regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({x}, '%Y-%m-%d') IS NOT NULL"
+    elif dtype == "timestamp_ntz":
+        check = (f"regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]+)?') "
+                 f"AND TRY_CAST({x} AS TIMESTAMP) IS NOT NULL")
+    else:
+        check = f"length({x}) <= {MAX_RAW_STRING}"
+    return f"({x} = '' OR coalesce({check}, false))"
+
+
+def _reason_sql(table: str) -> str:
+    fields = BRONZE_SCHEMAS[table].fields
+    ok = " AND ".join(_field_ok(i + 1, f.dataType.simpleString()) for i, f in enumerate(fields))
+    return (f"CASE WHEN line = '' THEN 'empty' WHEN len(f) <> {len(fields)} THEN 'field_count' "
+            f"WHEN suffix(line, chr(13)) OR NOT ({ok}) THEN 'bad_value' END")
+
+
+LANDING_REASONS_SQL = (
+    "SELECT file_name, line_no, line, bronze_table, CASE bronze_table "
+    + " ".join(f"WHEN '{t}' THEN {_reason_sql(t)}" for t in BRONZE_ORDER)
+    + " END AS reason FROM (SELECT file_name, line_no, line, string_split(line, ',') AS f, CASE split_part(file_name, '/', -1) "
+    + " ".join(f"WHEN '{fname}' THEN '{t}'" for fname, t in LANDING_FILES.items())
+    + " END AS bronze_table FROM landing_files) x WHERE line_no > 1 AND bronze_table IS NOT NULL"
+)
+
+LOAD_BRONZE_SQL = f"""
+WITH r AS ({LANDING_REASONS_SQL}),
+t AS (SELECT * FROM (VALUES {", ".join(f"('{t}')" for t in BRONZE_ORDER)}) v(table_name))
+SELECT t.table_name,
+       CAST(count(r.line_no) FILTER (WHERE r.reason IS NULL) AS BIGINT) AS rows_loaded,
+       CAST(count(r.line_no) FILTER (WHERE r.reason IS NOT NULL) AS BIGINT) AS rows_rejected
+FROM t LEFT JOIN r ON r.bronze_table = t.table_name
+GROUP BY t.table_name
+"""
+
+CSV_QUARANTINE_SQL = f"""
+SELECT file_name, line_no, line, reason FROM ({LANDING_REASONS_SQL}) r WHERE reason IS NOT NULL
+"""

@@ -29,8 +29,18 @@ from strata.operators.quality import (
     report,
     sort_report,
 )
-from strata.plans.gold import build_gold
-from strata.plans.silver import build_silver, build_silver_customers, read_raw
+from strata.plans.gold import DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL, FACT_SALES_SQL, build_gold
+from strata.plans.silver import (
+    SILVER_CATEGORIES_SQL,
+    SILVER_CUSTOMERS_SQL,
+    SILVER_DEMOGRAPHICS_SQL,
+    SILVER_LOCATIONS_SQL,
+    SILVER_PRODUCTS_SQL,
+    SILVER_SALES_SQL,
+    build_silver,
+    build_silver_customers,
+    read_raw,
+)
 from strata.settings import RUN_TIME, read_source
 
 GENDER_LABELS = ["Male", "Female", "n/a"]
@@ -575,3 +585,247 @@ def dq_all_suites(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every quality check of a fresh load, one summary row per check with its failures and status."""
     raw, silver, gold = _gold(spark, source_dir)
     return suite_summary(quality_suites(raw, silver, gold))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what each check returns, over the raw tables registered under their names.
+
+_D = "DATE '2026-01-01'"
+_GENDER_OK = "('Male', 'Female', 'n/a')"
+
+DQ_CUSTOMER_KEYS_SQL = f"""
+WITH s AS ({SILVER_CUSTOMERS_SQL})
+SELECT cst_id, CAST(count(*) AS BIGINT) AS row_count FROM s GROUP BY cst_id HAVING count(*) > 1 OR cst_id IS NULL
+"""
+
+DQ_CUSTOMER_WHITESPACE_SQL = f"""
+WITH s AS ({SILVER_CUSTOMERS_SQL})
+SELECT cst_id, cst_firstname, cst_lastname FROM s
+WHERE coalesce(cst_firstname <> trim(cst_firstname, ' '), false) OR coalesce(cst_lastname <> trim(cst_lastname, ' '), false)
+"""
+
+DQ_CUSTOMER_CODE_VALUES_SQL = """
+SELECT 'cst_material_status' AS column_name, cst_material_status AS value, CAST(count(*) AS BIGINT) AS row_count
+FROM crm_cust_info GROUP BY cst_material_status
+UNION ALL
+SELECT 'cst_gndr', cst_gndr, CAST(count(*) AS BIGINT) FROM crm_cust_info GROUP BY cst_gndr
+"""
+
+DQ_PRODUCT_KEYS_SQL = f"""
+WITH p AS ({SILVER_PRODUCTS_SQL})
+SELECT prd_id, CAST(count(*) AS BIGINT) AS row_count FROM p GROUP BY prd_id HAVING count(*) > 1 OR prd_id IS NULL
+"""
+
+DQ_PRODUCT_NAMES_SQL = f"""
+WITH p AS ({SILVER_PRODUCTS_SQL})
+SELECT prd_id, prd_nm FROM p WHERE coalesce(prd_nm <> trim(prd_nm, ' '), false)
+"""
+
+DQ_PRODUCT_COSTS_SQL = f"""
+WITH p AS ({SILVER_PRODUCTS_SQL})
+SELECT prd_id, prd_key, prd_cost FROM p WHERE prd_cost < 0 OR prd_cost IS NULL
+"""
+
+DQ_PRODUCT_DATE_ORDER_SQL = f"""
+WITH p AS ({SILVER_PRODUCTS_SQL})
+SELECT prd_id, prd_key, prd_start_dt, prd_end_dt FROM p WHERE prd_end_dt < prd_start_dt
+"""
+
+DQ_SALES_UNKNOWN_PRODUCTS_SQL = f"""
+WITH s AS ({SILVER_SALES_SQL}), p AS ({SILVER_PRODUCTS_SQL})
+SELECT DISTINCT sls_prd_key FROM s
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE upper(rtrim(p.prd_key, ' ')) = upper(rtrim(s.sls_prd_key, ' ')))
+"""
+
+DQ_SALES_INT_DATES_SQL = """
+SELECT 'sls_order_dt' AS column_name, sls_ord_num, sls_order_dt AS bad_value FROM crm_sales_details
+WHERE sls_order_dt <= 0 OR length(CAST(sls_order_dt AS VARCHAR)) <> 8 OR sls_order_dt > 20500101 OR sls_order_dt < 19000101
+UNION ALL
+SELECT 'sls_ship_dt', sls_ord_num, sls_ship_dt FROM crm_sales_details
+WHERE sls_ship_dt <= 0 OR length(CAST(sls_ship_dt AS VARCHAR)) <> 8 OR sls_ship_dt > 20500101 OR sls_ship_dt < 19000101
+"""
+
+DQ_SALES_DATE_ORDER_SQL = f"""
+WITH s AS ({SILVER_SALES_SQL})
+SELECT sls_ord_num, sls_prd_key, sls_order_dt, sls_ship_dt, sls_due_dt FROM s
+WHERE coalesce(sls_order_dt > sls_ship_dt, false) OR coalesce(sls_order_dt > sls_due_dt, false)
+   OR coalesce(sls_ship_dt > sls_due_dt, false)
+"""
+
+DQ_SALES_MEASURES_SQL = """
+SELECT DISTINCT sls_sales AS old_sales, sls_quantity, sls_price AS old_price,
+       sls_quantity * abs(sls_price) AS calc_sales,
+       CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> sls_quantity * abs(sls_price)
+            THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS fixed_sales,
+       CASE WHEN sls_price IS NULL OR sls_price <= 0 THEN CAST(sls_sales // nullif(sls_quantity, 0) AS INTEGER)
+            ELSE abs(sls_price) END AS fixed_price
+FROM crm_sales_details
+WHERE sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL OR sls_sales <= 0 OR sls_quantity <= 0
+   OR sls_price <= 0 OR sls_sales <> sls_quantity * sls_price
+"""
+
+_DEMO_FLAGGED = f"""
+d AS ({SILVER_DEMOGRAPHICS_SQL}),
+c AS ({SILVER_CUSTOMERS_SQL}),
+f AS (
+    SELECT d.*, NOT EXISTS (SELECT 1 FROM c WHERE upper(rtrim(c.cst_key, ' ')) = upper(rtrim(d.cid, ' '))) AS missing
+    FROM d)
+"""
+
+DQ_DEMOGRAPHICS_REPORT_SQL = f"""
+WITH {_DEMO_FLAGGED},
+dups AS (SELECT cid FROM d WHERE cid IS NOT NULL GROUP BY cid HAVING count(*) > 1),
+r AS (
+    SELECT 'Completeness' AS check_category, 'PK cid is NULL' AS check_name,
+           count(*) FILTER (WHERE cid IS NULL) AS failed_rows, CAST(NULL AS VARCHAR) AS sample FROM f
+    UNION ALL SELECT 'Completeness', 'Gender is NULL', count(*) FILTER (WHERE gen IS NULL), NULL FROM f
+    UNION ALL SELECT 'Uniqueness', 'Duplicate CID', (SELECT count(*) FROM dups), (SELECT max(cid) FROM dups)
+    UNION ALL SELECT 'Validity', 'Future Birth Date', count(*) FILTER (WHERE bdate > {_D}),
+              max(strftime(bdate, '%Y-%m-%d')) FILTER (WHERE bdate > {_D}) FROM f
+    UNION ALL SELECT 'Validity', 'Invalid Gender Value', count(*) FILTER (WHERE gen NOT IN {_GENDER_OK}),
+              max(gen) FILTER (WHERE gen NOT IN {_GENDER_OK}) FROM f
+    UNION ALL SELECT 'Validity', 'Unrealistic Age > 120 years', count(*) FILTER (WHERE bdate < DATE '1906-01-01'),
+              min(strftime(bdate, '%Y-%m-%d')) FILTER (WHERE bdate < DATE '1906-01-01') FROM f
+    UNION ALL SELECT 'Validity', 'CID Length > 20', count(*) FILTER (WHERE length(rtrim(cid, ' ')) > 20),
+              max(cid) FILTER (WHERE length(rtrim(cid, ' ')) > 20) FROM f
+    UNION ALL SELECT 'Consistency', 'CID has leading/trailing spaces', count(*) FILTER (WHERE cid <> trim(cid, ' ')),
+              max(cid) FILTER (WHERE cid <> trim(cid, ' ')) FROM f
+    UNION ALL SELECT 'Consistency', 'Gender has wrong case',
+              count(*) FILTER (WHERE gen IN ('male', 'female', 'MALE', 'FEMALE')),
+              max(gen) FILTER (WHERE gen IN ('male', 'female', 'MALE', 'FEMALE')) FROM f
+    UNION ALL SELECT 'Referential', 'CID not in crm_cust_info', count(*) FILTER (WHERE missing),
+              max(cid) FILTER (WHERE missing) FROM f)
+SELECT check_category, check_name, CAST(failed_rows AS BIGINT) AS failed_rows,
+       CASE WHEN failed_rows > 0 THEN 'FAIL' ELSE 'PASS' END AS status,
+       CASE WHEN failed_rows > 0 THEN sample END AS sample_bad_value
+FROM r
+"""
+
+DQ_DEMOGRAPHICS_SAMPLES_SQL = f"""
+WITH {_DEMO_FLAGGED}
+(SELECT 'Future DOB' AS issue, cid, bdate, gen FROM f WHERE bdate > {_D}
+ ORDER BY cid NULLS FIRST, bdate NULLS FIRST, gen NULLS FIRST LIMIT 10)
+UNION ALL
+(SELECT 'Invalid Gender', cid, bdate, gen FROM f WHERE gen NOT IN {_GENDER_OK}
+ ORDER BY cid NULLS FIRST, bdate NULLS FIRST, gen NULLS FIRST LIMIT 10)
+UNION ALL
+(SELECT 'FK Missing', cid, bdate, gen FROM f WHERE missing
+ ORDER BY cid NULLS FIRST, bdate NULLS FIRST, gen NULLS FIRST LIMIT 10)
+"""
+
+DQ_DEMOGRAPHICS_DUPLICATES_SQL = """
+SELECT clean_cid, CAST(count(*) AS BIGINT) AS dup_count, min(bdate) AS min_bdate, max(bdate) AS max_bdate
+FROM (SELECT CASE WHEN upper(cid) LIKE 'NAS%' THEN substring(cid, 4) ELSE cid END AS clean_cid, bdate
+      FROM erp_cust_az12 WHERE cid IS NOT NULL) x
+GROUP BY clean_cid HAVING count(*) > 1
+ORDER BY dup_count DESC, clean_cid ASC LIMIT 10
+"""
+
+DQ_DEMOGRAPHICS_SUMMARY_SQL = f"""
+WITH d AS ({SILVER_DEMOGRAPHICS_SQL})
+SELECT 'Total Rows' AS metric, CAST(count(*) AS BIGINT) AS value FROM d
+UNION ALL SELECT 'NULL CID', count(*) FILTER (WHERE cid IS NULL) FROM d
+UNION ALL SELECT 'Duplicate CID', count(*) - count(DISTINCT cid) FROM d
+UNION ALL SELECT 'Future BDate', count(*) FILTER (WHERE bdate > {_D}) FROM d
+UNION ALL SELECT 'Bad Gender', count(*) FILTER (WHERE gen NOT IN {_GENDER_OK}) FROM d
+"""
+
+DQ_DEMOGRAPHICS_LOAD_REPORT_SQL = f"""
+WITH {_DEMO_FLAGGED}
+SELECT 'Total Rows Loaded' AS check_type, CAST(count(*) AS BIGINT) AS cnt FROM f
+UNION ALL SELECT 'NULL Birth Dates', count(*) FILTER (WHERE bdate IS NULL) FROM f
+UNION ALL SELECT 'Future Birth Dates', count(*) FILTER (WHERE bdate > {_D}) FROM f
+UNION ALL SELECT 'Invalid Gender', count(*) FILTER (WHERE gen NOT IN {_GENDER_OK}) FROM f
+UNION ALL SELECT 'FK Missing in CRM', count(*) FILTER (WHERE missing) FROM f
+"""
+
+DQ_LOCATIONS_NOT_IN_CRM_SQL = f"""
+WITH c AS ({SILVER_CUSTOMERS_SQL})
+SELECT replace(cid, '-', '') AS cid, cntry FROM erp_loc_a101
+WHERE upper(rtrim(replace(cid, '-', ''), ' ')) NOT IN (SELECT upper(rtrim(cst_key, ' ')) FROM c)
+"""
+
+DQ_COUNTRY_AUDIT_SQL = """
+SELECT DISTINCT cntry AS old_cntry,
+       CASE WHEN cntry IS NULL OR trim(cntry, ' ') = '' THEN 'n/a'
+            WHEN upper(trim(cntry, ' ')) = 'DE' THEN 'Germany'
+            WHEN upper(trim(cntry, ' ')) IN ('US', 'USA') THEN 'United States'
+            ELSE trim(cntry, ' ') END AS cntry
+FROM erp_loc_a101
+"""
+
+DQ_LOCATION_COUNTRIES_SQL = f"""
+WITH l AS ({SILVER_LOCATIONS_SQL}) SELECT DISTINCT cntry FROM l
+"""
+
+DQ_LOCATIONS_SUMMARY_SQL = f"""
+WITH l AS ({SILVER_LOCATIONS_SQL}), d AS ({SILVER_DEMOGRAPHICS_SQL}),
+f AS (SELECT l.*, NOT EXISTS (SELECT 1 FROM d WHERE upper(rtrim(d.cid, ' ')) = upper(rtrim(l.cid, ' '))) AS missing FROM l)
+SELECT 'Total Rows' AS check_type, CAST(count(*) AS BIGINT) AS cnt FROM f
+UNION ALL SELECT 'NULL CID', count(*) FILTER (WHERE cid IS NULL) FROM f
+UNION ALL SELECT 'Duplicate CID', count(*) - count(DISTINCT cid) FROM f
+UNION ALL SELECT 'CID still has dash', count(*) FILTER (WHERE cid LIKE '%-%') FROM f
+UNION ALL SELECT 'FK Missing', count(*) FILTER (WHERE missing) FROM f
+"""
+
+DQ_CATEGORY_WHITESPACE_SQL = """
+SELECT id, cat, subcat, maintenance FROM erp_px_cat_g1v2
+WHERE coalesce(cat <> trim(cat, ' '), false) OR coalesce(subcat <> trim(subcat, ' '), false)
+   OR coalesce(maintenance <> trim(maintenance, ' '), false)
+"""
+
+DQ_CATEGORY_FLAGS_SQL = "SELECT DISTINCT maintenance FROM erp_px_cat_g1v2"
+
+DQ_CATEGORIES_SUMMARY_SQL = f"""
+WITH c AS ({SILVER_CATEGORIES_SQL})
+SELECT 'Total Rows' AS check_type, CAST(count(*) AS BIGINT) AS cnt FROM c
+UNION ALL SELECT 'NULL ID', count(*) FILTER (WHERE id IS NULL) FROM c
+UNION ALL SELECT 'Duplicate ID', count(*) - count(DISTINCT id) FROM c
+UNION ALL SELECT 'Invalid Maintenance', count(*) FILTER (WHERE maintenance NOT IN ('Yes', 'No')) FROM c
+UNION ALL SELECT 'Empty Category', count(*) FILTER (WHERE cat IS NULL OR cat = '') FROM c
+UNION ALL SELECT 'Spaces in ID', count(*) FILTER (WHERE id <> trim(id, ' ')) FROM c
+"""
+
+ORPHAN_PRODUCT_LINES_SQL = f"""
+WITH s AS ({SILVER_SALES_SQL}), dp AS ({DIM_PRODUCTS_SQL})
+SELECT 'Orphan Product' AS issue_type, sls_prd_key, CAST(count(*) AS BIGINT) AS cnt FROM s
+WHERE NOT EXISTS (SELECT 1 FROM dp WHERE upper(rtrim(dp.product_number, ' ')) = upper(rtrim(s.sls_prd_key, ' ')))
+GROUP BY sls_prd_key
+"""
+
+ORPHAN_CUSTOMER_LINES_SQL = f"""
+WITH s AS ({SILVER_SALES_SQL}), dc AS ({DIM_CUSTOMERS_SQL})
+SELECT 'Orphan Customer' AS issue_type, sls_cust_id, CAST(count(*) AS BIGINT) AS cnt FROM s
+WHERE NOT EXISTS (SELECT 1 FROM dc WHERE dc.customer_id = s.sls_cust_id)
+GROUP BY sls_cust_id
+"""
+
+DQ_GOLD_DUPLICATE_KEYS_SQL = f"""
+WITH dp AS ({DIM_PRODUCTS_SQL}), dc AS ({DIM_CUSTOMERS_SQL})
+SELECT 'dim_products' AS dimension, product_number AS business_key, CAST(count(*) AS BIGINT) AS cnt
+FROM dp WHERE product_number IS NOT NULL GROUP BY product_number HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_customers', CAST(customer_id AS VARCHAR), CAST(count(*) AS BIGINT)
+FROM dc WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1
+"""
+
+DQ_GOLD_NULL_COUNTS_SQL = f"""
+SELECT 'dim_customers' AS table_name, CAST(count(*) FILTER (WHERE gender IS NULL) AS BIGINT) AS null_count
+FROM ({DIM_CUSTOMERS_SQL}) a
+UNION ALL SELECT 'dim_products', count(*) FILTER (WHERE product_name IS NULL) FROM ({DIM_PRODUCTS_SQL}) b
+UNION ALL SELECT 'fact_sales', count(*) FILTER (WHERE sales_amount IS NULL) FROM ({FACT_SALES_SQL}) c
+"""
+
+DQ_GOLD_NEGATIVE_MEASURES_SQL = f"""
+SELECT 'Negative Values' AS issue, sales_key, order_number, quantity, price, sales_amount FROM ({FACT_SALES_SQL}) f
+WHERE quantity < 0 OR price < 0 OR sales_amount < 0
+"""
+
+DQ_GOLD_FUTURE_DATES_SQL = f"""
+SELECT 'Future Date' AS issue, sales_key, order_number, order_date FROM ({FACT_SALES_SQL}) f WHERE order_date > {_D}
+"""
+
+DQ_GOLD_FUTURE_BIRTH_DATES_SQL = f"""
+SELECT 'Invalid Birthdate' AS issue, customer_key, full_name, birth_date FROM ({DIM_CUSTOMERS_SQL}) c
+WHERE birth_date > {_D}
+"""

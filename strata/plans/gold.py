@@ -14,7 +14,17 @@ from pyspark.sql import functions as F
 
 from strata.functions import full_name, key_norm, prefer_source, trim_spaces
 from strata.operators import current_versions, dense_key, enrich, sized_broadcast, unique_lookup
-from strata.plans.silver import build_silver, load_silver_tables, read_raw
+from strata.plans.silver import (
+    SILVER_CATEGORIES_SQL,
+    SILVER_CUSTOMERS_SQL,
+    SILVER_DEMOGRAPHICS_SQL,
+    SILVER_LOCATIONS_SQL,
+    SILVER_PRODUCTS_SQL,
+    SILVER_SALES_SQL,
+    build_silver,
+    load_silver_tables,
+    read_raw,
+)
 from strata.settings import RUN_TIME
 from strata.sources.store import Warehouse
 
@@ -210,3 +220,86 @@ def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild silver from the raw extracts, then publish the gold star schema and report row counts."""
     _, staged = load_silver_tables(spark, read_raw(spark, source_dir))
     return publish_gold_tables(spark, staged)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what each gold table holds, over the raw tables registered under their names.
+
+DIM_CUSTOMERS_SQL = f"""
+WITH c AS ({SILVER_CUSTOMERS_SQL}), d AS ({SILVER_DEMOGRAPHICS_SQL}), l AS ({SILVER_LOCATIONS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY c.cst_id) AS BIGINT) AS customer_key,
+       c.cst_id AS customer_id,
+       c.cst_key AS customer_number,
+       trim(c.cst_firstname, ' ') AS first_name,
+       trim(c.cst_lastname, ' ') AS last_name,
+       coalesce(trim(c.cst_firstname, ' '), '') || ' ' || coalesce(trim(c.cst_lastname, ' '), '') AS full_name,
+       l.cntry AS country,
+       c.cst_material_status AS marital_status,
+       CASE WHEN c.cst_gndr <> 'n/a' THEN c.cst_gndr ELSE coalesce(d.gen, 'n/a') END AS gender,
+       d.bdate AS birth_date,
+       c.cst_create_date AS create_date
+FROM c
+LEFT JOIN d ON upper(rtrim(c.cst_key, ' ')) = upper(rtrim(d.cid, ' '))
+LEFT JOIN l ON upper(rtrim(c.cst_key, ' ')) = upper(rtrim(l.cid, ' '))
+"""
+
+DIM_PRODUCTS_SQL = f"""
+WITH p AS ({SILVER_PRODUCTS_SQL}), cats AS ({SILVER_CATEGORIES_SQL}),
+cat1 AS (
+    SELECT k, cat, subcat, maintenance FROM (
+        SELECT upper(rtrim(id, ' ')) AS k, cat, subcat, maintenance,
+               row_number() OVER (PARTITION BY upper(rtrim(id, ' '))
+                                  ORDER BY id NULLS FIRST, cat NULLS FIRST, subcat NULLS FIRST,
+                                           maintenance NULLS FIRST) AS rn
+        FROM cats WHERE id IS NOT NULL) x
+    WHERE rn = 1),
+cur AS (
+    SELECT p.*, cat1.cat, cat1.subcat, cat1.maintenance
+    FROM p LEFT JOIN cat1 ON upper(rtrim(p.cat_id, ' ')) = cat1.k
+    WHERE p.prd_end_dt IS NULL)
+SELECT CAST(row_number() OVER (ORDER BY prd_start_dt NULLS FIRST, prd_key NULLS FIRST, prd_id NULLS FIRST) AS BIGINT)
+           AS product_key,
+       prd_id AS product_id, prd_key AS product_number, prd_nm AS product_name, cat_id AS category_id,
+       cat AS category, subcat AS subcategory, maintenance, prd_cost AS cost, prd_line AS product_line,
+       prd_start_dt AS start_date
+FROM cur
+"""
+
+FACT_SALES_SQL = f"""
+WITH s AS ({SILVER_SALES_SQL}), dp AS ({DIM_PRODUCTS_SQL}), dc AS ({DIM_CUSTOMERS_SQL}),
+prod AS (
+    SELECT k, product_key FROM (
+        SELECT upper(rtrim(product_number, ' ')) AS k, product_key,
+               row_number() OVER (PARTITION BY upper(rtrim(product_number, ' ')) ORDER BY product_key) AS rn
+        FROM dp WHERE product_number IS NOT NULL) x
+    WHERE rn = 1),
+f AS (
+    SELECT s.sls_ord_num AS order_number, prod.product_key, dc.customer_key, s.sls_order_dt AS order_date,
+           s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date, s.sls_sales AS sales_amount,
+           s.sls_quantity AS quantity, s.sls_price AS price
+    FROM s
+    LEFT JOIN prod ON upper(rtrim(s.sls_prd_key, ' ')) = prod.k
+    LEFT JOIN dc ON s.sls_cust_id = dc.customer_id)
+SELECT CAST(row_number() OVER (
+           ORDER BY order_number NULLS FIRST, order_date NULLS FIRST, product_key NULLS FIRST,
+                    customer_key NULLS FIRST, shipping_date NULLS FIRST, due_date NULLS FIRST,
+                    sales_amount NULLS FIRST, quantity NULLS FIRST, price NULLS FIRST) AS BIGINT) AS sales_key,
+       order_number, product_key, customer_key, order_date, shipping_date, due_date, sales_amount, quantity, price
+FROM f
+"""
+
+FACT_SALES_AS_OF_VERSION_SQL = f"""
+WITH s AS ({SILVER_SALES_SQL}), p AS ({SILVER_PRODUCTS_SQL})
+SELECT s.sls_ord_num AS order_number, s.sls_prd_key AS product_number, s.sls_order_dt AS order_date,
+       p.prd_id, p.prd_cost AS version_cost
+FROM s
+LEFT JOIN p ON upper(rtrim(s.sls_prd_key, ' ')) = upper(rtrim(p.prd_key, ' '))
+           AND p.prd_start_dt <= s.sls_order_dt
+           AND (p.prd_end_dt IS NULL OR p.prd_end_dt >= s.sls_order_dt)
+"""
+
+PUBLISH_GOLD_SQL = f"""
+SELECT 'dim_customers' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({DIM_CUSTOMERS_SQL}) a
+UNION ALL SELECT 'dim_products', CAST(count(*) AS BIGINT) FROM ({DIM_PRODUCTS_SQL}) b
+UNION ALL SELECT 'fact_sales', CAST(count(*) AS BIGINT) FROM ({FACT_SALES_SQL}) c
+"""

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators import row_counts, top_k
-from strata.plans.gold import build_gold
-from strata.plans.silver import build_silver, read_raw
+from strata.plans.gold import DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL, FACT_SALES_SQL, build_gold
+from strata.plans.silver import SILVER_SALES_SQL, build_silver, read_raw
 from strata.settings import RUN_TIME, read_source
 
 # The key column profiled in each raw table.
@@ -188,3 +188,69 @@ def duplicate_key_samples(spark: SparkSession, source_dir: str) -> DataFrame:
     return duplicate_id_samples(read_source(spark, source_dir, "crm_cust_info"))
 
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what each report returns, over the raw tables registered under their names.
+
+SALES_BY_CATEGORY_YEAR_SQL = f"""
+WITH f AS ({FACT_SALES_SQL}), dp AS ({DIM_PRODUCTS_SQL})
+SELECT dp.category, CAST(year(f.order_date) AS INTEGER) AS order_year, CAST(count(*) AS BIGINT) AS lines,
+       CAST(sum(f.quantity) AS BIGINT) AS quantity, CAST(sum(f.sales_amount) AS BIGINT) AS sales_amount
+FROM f LEFT JOIN dp ON f.product_key = dp.product_key
+GROUP BY dp.category, year(f.order_date)
+"""
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = f"""
+WITH f AS ({FACT_SALES_SQL}), dc AS ({DIM_CUSTOMERS_SQL}),
+per AS (
+    SELECT customer_key, CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS total_sales,
+           CAST(count(DISTINCT order_number) AS BIGINT) AS orders, CAST(count(*) AS BIGINT) AS lines
+    FROM f WHERE customer_key IS NOT NULL GROUP BY customer_key)
+SELECT CAST(row_number() OVER (ORDER BY per.total_sales DESC, dc.customer_id ASC) AS INTEGER) AS rank_no,
+       dc.customer_id, dc.full_name, dc.country, per.total_sales, per.orders, per.lines
+FROM per JOIN dc ON per.customer_key = dc.customer_key
+ORDER BY rank_no LIMIT 10
+"""
+
+MONTHLY_SALES_BY_COUNTRY_SQL = f"""
+WITH f AS ({FACT_SALES_SQL}), dc AS ({DIM_CUSTOMERS_SQL})
+SELECT dc.country, CAST(date_trunc('month', f.order_date) AS DATE) AS month,
+       CAST(sum(f.sales_amount) AS BIGINT) AS sales_amount, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(DISTINCT f.customer_key) AS BIGINT) AS customers
+FROM f LEFT JOIN dc ON f.customer_key = dc.customer_key
+GROUP BY dc.country, date_trunc('month', f.order_date)
+"""
+
+CUSTOMER_ORDER_SPAN_SQL = f"""
+WITH f AS ({FACT_SALES_SQL}), dc AS ({DIM_CUSTOMERS_SQL})
+SELECT dc.customer_id, min(f.order_date) AS first_order_date, max(f.order_date) AS last_order_date,
+       CAST(count(DISTINCT f.order_number) AS BIGINT) AS orders, CAST(count(*) AS BIGINT) AS lines
+FROM f JOIN dc ON f.customer_key = dc.customer_key
+GROUP BY dc.customer_id
+"""
+
+RECONCILE_LAYER_COUNTS_SQL = f"""
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM ({DIM_CUSTOMERS_SQL}) a) AS dim_customers_rows,
+       (SELECT CAST(count(*) AS BIGINT) FROM ({DIM_PRODUCTS_SQL}) b) AS dim_products_rows,
+       (SELECT CAST(count(*) AS BIGINT) FROM ({FACT_SALES_SQL}) c) AS fact_sales_rows,
+       (SELECT CAST(count(*) AS BIGINT) FROM ({SILVER_SALES_SQL}) d) AS silver_sales_rows
+"""
+
+BIRTH_DATE_EXTREMES_SQL = """
+SELECT min(bdate) AS min_bdate, max(bdate) AS max_bdate,
+       max(bdate) FILTER (WHERE bdate <= DATE '2026-01-01') AS max_past_bdate,
+       CAST(count(*) FILTER (WHERE bdate IS NULL) AS BIGINT) AS missing_bdate
+FROM erp_cust_az12
+"""
+
+DUPLICATE_KEY_SAMPLES_SQL = """
+WITH r AS (
+    SELECT cst_id, cst_key, cst_firstname, cst_create_date,
+           count(*) OVER (PARTITION BY cst_id) AS row_count,
+           row_number() OVER (PARTITION BY cst_id ORDER BY cst_key NULLS FIRST, cst_firstname NULLS FIRST,
+                                                            cst_create_date NULLS FIRST) AS rn
+    FROM crm_cust_info WHERE cst_id IS NOT NULL)
+SELECT cst_id, CAST(row_count AS BIGINT) AS row_count, cst_key, cst_firstname, cst_create_date
+FROM r WHERE rn = 1 AND row_count > 1
+"""

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import scd1_merge
-from strata.plans.silver import build_silver_customers, clean_sales_rows
+from strata.plans.bronze import LANDING_REASONS_SQL
+from strata.plans.silver import SILVER_SALES_SQL, build_silver_customers, clean_sales_rows
 from strata.plans.tables import BRONZE_SCHEMAS, LANDING_FILES, MAX_RAW_STRING
 from strata.settings import RUN_TIME, checkpoint_dir
 from strata.sources.landing import classify_lines, data_lines, good_rows, landing_reasons, table_of
@@ -175,3 +176,21 @@ def stream_customer_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return wh.read("silver", "crm_cust_info")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating the final result of the stateless streams over the whole input.
+
+STREAM_SALES_CLEANSE_SQL = SILVER_SALES_SQL
+
+STREAM_LANDING_COUNTS_SQL = f"""
+WITH r AS ({LANDING_REASONS_SQL}),
+files AS (
+    SELECT DISTINCT file_name, CASE split_part(file_name, '/', -1) {" ".join(f"WHEN '{f}' THEN '{t}'" for f, t in LANDING_FILES.items())} END AS bronze_table
+    FROM landing_files)
+SELECT files.file_name, files.bronze_table,
+       CAST(count(r.line_no) FILTER (WHERE r.reason IS NULL) AS BIGINT) AS rows_loaded,
+       CAST(count(r.line_no) FILTER (WHERE r.reason IS NOT NULL) AS BIGINT) AS rows_rejected
+FROM files LEFT JOIN r ON r.file_name = files.file_name
+GROUP BY files.file_name, files.bronze_table
+"""
