@@ -29,7 +29,7 @@ from strata.operators.quality import (
     report,
     sort_report,
 )
-from strata.plans.gold import DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL, FACT_SALES_SQL, build_gold
+from strata.plans.gold import DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL, FACT_SALES_SQL, build_gold, star_rows
 from strata.plans.silver import (
     SILVER_CATEGORIES_SQL,
     SILVER_CUSTOMERS_SQL,
@@ -315,24 +315,30 @@ def gold_null_counts(gold: dict[str, DataFrame]) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def _present(df: DataFrame, *cols: str) -> list[str]:
+    """The columns that ``df`` has; the star before numbering has no surrogate keys."""
+    return [c for c in cols if c in df.columns]
+
+
 def gold_negative_measures(fact: DataFrame) -> DataFrame:
     bad = F.lit(False)
     for c in ("quantity", "price", "sales_amount"):
         bad = bad | F.coalesce(F.col(c) < 0, F.lit(False))
     return fact.filter(bad).select(
-        F.lit("Negative Values").alias("issue"), "sales_key", "order_number", "quantity", "price", "sales_amount"
+        F.lit("Negative Values").alias("issue"),
+        *_present(fact, "sales_key", "order_number", "quantity", "price", "sales_amount"),
     )
 
 
 def gold_future_dates(fact: DataFrame, as_of: dt.datetime = RUN_TIME) -> DataFrame:
     return fact.filter(F.col("order_date") > F.lit(_day(as_of))).select(
-        F.lit("Future Date").alias("issue"), "sales_key", "order_number", "order_date"
+        F.lit("Future Date").alias("issue"), *_present(fact, "sales_key", "order_number", "order_date")
     )
 
 
 def gold_future_birth_dates(customers: DataFrame, as_of: dt.datetime = RUN_TIME) -> DataFrame:
     return customers.filter(F.col("birth_date") > F.lit(_day(as_of))).select(
-        F.lit("Invalid Birthdate").alias("issue"), "customer_key", "full_name", "birth_date"
+        F.lit("Invalid Birthdate").alias("issue"), *_present(customers, "customer_key", "full_name", "birth_date")
     )
 
 
@@ -582,9 +588,13 @@ def dq_gold_future_birth_dates(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def dq_all_suites(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every quality check of a fresh load, one summary row per check with its failures and status."""
-    raw, silver, gold = _gold(spark, source_dir)
-    return suite_summary(quality_suites(raw, silver, gold))
+    """Every quality check of a fresh load, one summary row per check with its failures and status.
+
+    The summary only counts offending rows, and numbering changes no count, so the gold checks run
+    on the star before its surrogate keys are assigned.
+    """
+    raw, silver = _silver(spark, source_dir)
+    return suite_summary(quality_suites(raw, silver, star_rows(silver)))
 
 
 # ---------------------------------------------------------------- reference SQL

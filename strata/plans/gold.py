@@ -47,16 +47,16 @@ FACT_SALES_COLUMNS = [
 ]
 
 
-def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """One row per silver customer with ERP birth date, country and a fallback gender.
+def dim_customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """The customer dimension without its surrogate key: one row per silver customer.
 
     Silver demographics and locations already hold one row per normalised id, so the two left joins
-    keep exactly one row per customer.  ``customer_key`` numbers customers by id.
+    keep exactly one row per customer.
     """
     demo = demographics.select(key_norm("cid").alias("_dk"), F.col("bdate").alias("_bdate"), F.col("gen").alias("_gen"))
     loc = locations.select(key_norm("cid").alias("_lk"), F.col("cntry").alias("_cntry"))
     c = customers.withColumn(_K, key_norm("cst_key"))
-    joined = (
+    return (
         c.join(demo, c[_K] == demo["_dk"], "left")
         .join(loc, c[_K] == loc["_lk"], "left")
         .select(
@@ -72,24 +72,28 @@ def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations
             F.col("cst_create_date").alias("create_date"),
         )
     )
-    return dense_key(joined, [F.col("customer_id").asc_nulls_first()], "customer_key").select(*DIM_CUSTOMERS_COLUMNS)
 
 
-def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Current product versions (open end date) with their category names and maintenance flag."""
+def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """The customer dimension; ``customer_key`` numbers customers by id."""
+    rows = dim_customer_rows(customers, demographics, locations)
+    return dense_key(rows, [F.col("customer_id").asc_nulls_first()], "customer_key").select(*DIM_CUSTOMERS_COLUMNS)
+
+
+# Order of the product surrogate key: start date (NULL first), product number, version id.
+PRODUCT_KEY_ORDER = ["start_date", "product_number", "product_id"]
+
+
+def dim_product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The product dimension without its surrogate key: current versions (open end date) with their
+    category names and maintenance flag."""
     current = current_versions(products, "prd_end_dt")
     cats = sized_broadcast(
         unique_lookup(categories, key_norm("id"), ["cat", "subcat", "maintenance"], ["id"]),
         CATEGORY_BROADCAST_ROWS,
     )
     joined = current.withColumn(_K, key_norm("cat_id")).join(cats, _K, "left").drop(_K)
-    keyed = dense_key(
-        joined,
-        [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_key").asc_nulls_first(), F.col("prd_id").asc_nulls_first()],
-        "product_key",
-    )
-    return keyed.select(
-        "product_key",
+    return joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
         F.col("prd_nm").alias("product_name"),
@@ -103,6 +107,25 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
+def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The product dimension; ``product_key`` numbers versions by start date, product number and id."""
+    rows = dim_product_rows(products, categories)
+    keyed = dense_key(rows, [F.col(c).asc_nulls_first() for c in PRODUCT_KEY_ORDER], "product_key")
+    return keyed.select(*DIM_PRODUCTS_COLUMNS)
+
+
+def _fact_columns() -> list:
+    return [
+        F.col("sls_ord_num").alias("order_number"),
+        F.col("sls_order_dt").alias("order_date"),
+        F.col("sls_ship_dt").alias("shipping_date"),
+        F.col("sls_due_dt").alias("due_date"),
+        F.col("sls_sales").alias("sales_amount"),
+        F.col("sls_quantity").alias("quantity"),
+        F.col("sls_price").alias("price"),
+    ]
+
+
 def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """One row per silver sales line with product and customer surrogate keys and a dense ``sales_key``.
 
@@ -116,22 +139,34 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: D
         sales.withColumn(_K, key_norm("sls_prd_key"))
         .join(prod, _K, "left")
         .join(cust, F.col("sls_cust_id") == F.col("_cid"), "left")
-        .select(
-            F.col("sls_ord_num").alias("order_number"),
-            "product_key",
-            "customer_key",
-            F.col("sls_order_dt").alias("order_date"),
-            F.col("sls_ship_dt").alias("shipping_date"),
-            F.col("sls_due_dt").alias("due_date"),
-            F.col("sls_sales").alias("sales_amount"),
-            F.col("sls_quantity").alias("quantity"),
-            F.col("sls_price").alias("price"),
-        )
+        .select(*_fact_columns(), "product_key", "customer_key")
+        .select(*[c for c in FACT_SALES_COLUMNS if c != "sales_key"])
     )
     keyed = dense_key(facts, [F.col("order_number").asc_nulls_first(), F.col("order_date").asc_nulls_first()], "sales_key")
     return keyed.select(*FACT_SALES_COLUMNS)
 
 
+def star_rows(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The star schema without surrogate keys, for reports that only aggregate over it.
+
+    Surrogate keys are a one-to-one renaming of the business keys, so a report can join facts to
+    dimensions on ``product_id`` and ``customer_id`` and skip the three global numberings.  A fact
+    line refers to the same dimension row the keyed fact refers to: among current versions sharing
+    a normalised product number, the one first in product-key order.
+    """
+    customers = dim_customer_rows(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
+    products = dim_product_rows(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+    prod = unique_lookup(products, key_norm("product_number"), ["product_id"], PRODUCT_KEY_ORDER)
+    cust = customers.select(F.col("customer_id").alias("_cid"))
+    facts = (
+        silver["crm_sales_details"].withColumn(_K, key_norm("sls_prd_key"))
+        .join(prod, _K, "left")
+        .join(cust, F.col("sls_cust_id") == F.col("_cid"), "left")
+        .select(*_fact_columns(), "product_id", F.col("_cid").alias("customer_id"))
+    )
+    return {"dim_customers": customers, "dim_products": products, "fact_sales": facts}
+
+
 def build_gold(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The three gold tables from the six silver tables."""
     customers = build_dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators import row_counts, top_k
-from strata.plans.gold import DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL, FACT_SALES_SQL, build_gold
+from strata.plans.gold import DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL, FACT_SALES_SQL, star_rows
 from strata.plans.silver import SILVER_SALES_SQL, build_silver, read_raw
 from strata.settings import RUN_TIME, read_source
 
@@ -29,9 +29,10 @@ PROFILE_KEYS = {
 DISTINCT_RSD = 0.01
 
 
-def sales_by_category_year(fact: DataFrame, products: DataFrame) -> DataFrame:
-    prod = products.select(F.col("product_key").alias("_pk"), "category")
-    joined = fact.join(prod, fact["product_key"] == prod["_pk"], "left")
+def sales_by_category_year(fact: DataFrame, products: DataFrame, key: str = "product_key") -> DataFrame:
+    """Lines, units and amount per category and order year; ``key`` links facts to products."""
+    prod = products.select(F.col(key).alias("_pk"), "category")
+    joined = fact.join(prod, fact[key] == prod["_pk"], "left")
     return joined.groupBy("category", F.year("order_date").alias("order_year")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("quantity").cast("long")).alias("quantity"),
@@ -39,11 +40,15 @@ def sales_by_category_year(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def top_customers_by_revenue(fact: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` customers with the highest total sales; ties go to the smaller customer id."""
+def top_customers_by_revenue(fact: DataFrame, customers: DataFrame, k: int = 10, key: str = "customer_key") -> DataFrame:
+    """The ``k`` customers with the highest total sales; ties go to the smaller customer id.
+
+    Lines are aggregated per customer before the join with the dimension, so a wholesale customer's
+    lines are combined map-side.
+    """
     per_customer = (
-        fact.filter(F.col("customer_key").isNotNull())
-        .groupBy("customer_key")
+        fact.filter(F.col(key).isNotNull())
+        .groupBy(key)
         .agg(
             F.coalesce(F.sum(F.col("sales_amount").cast("long")), F.lit(0).cast("long")).alias("total_sales"),
             F.count_distinct("order_number").alias("orders"),
@@ -51,7 +56,7 @@ def top_customers_by_revenue(fact: DataFrame, customers: DataFrame, k: int = 10)
         )
     )
     named = per_customer.join(
-        customers.select("customer_key", "customer_id", "full_name", "country"), "customer_key"
+        customers.select(*dict.fromkeys([key, "customer_id", "full_name", "country"])), key
     )
     best = top_k(named, [F.col("total_sales").desc(), F.col("customer_id").asc()], k)
     ranked = best.withColumn(
@@ -62,24 +67,26 @@ def top_customers_by_revenue(fact: DataFrame, customers: DataFrame, k: int = 10)
     )
 
 
-def monthly_sales_by_country(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    cust = customers.select(F.col("customer_key").alias("_ck"), "country")
-    joined = fact.join(cust, fact["customer_key"] == cust["_ck"], "left")
+def monthly_sales_by_country(fact: DataFrame, customers: DataFrame, key: str = "customer_key") -> DataFrame:
+    """Monthly amount, lines and distinct buying customers per customer country."""
+    cust = customers.select(F.col(key).alias("_ck"), "country")
+    joined = fact.join(cust, fact[key] == cust["_ck"], "left")
     return joined.groupBy("country", F.trunc("order_date", "month").alias("month")).agg(
         F.sum(F.col("sales_amount").cast("long")).alias("sales_amount"),
         F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("customer_key").alias("customers"),
+        F.count_distinct(key).alias("customers"),
     )
 
 
-def customer_order_span(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    per_key = fact.filter(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
+def customer_order_span(fact: DataFrame, customers: DataFrame, key: str = "customer_key") -> DataFrame:
+    """First and last order date and order and line counts of each customer with sales."""
+    per_key = fact.filter(F.col(key).isNotNull()).groupBy(key).agg(
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
         F.count_distinct("order_number").alias("orders"),
         F.count(F.lit(1)).alias("lines"),
     )
-    return per_key.join(customers.select("customer_key", "customer_id"), "customer_key").select(
+    return per_key.join(customers.select(*dict.fromkeys([key, "customer_id"])), key).select(
         "customer_id", "first_order_date", "last_order_date", "orders", "lines"
     )
 
@@ -138,39 +145,41 @@ def duplicate_id_samples(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs over raw extracts
 
 
-def _gold(spark: SparkSession, source_dir: str) -> tuple[dict, dict]:
-    silver = build_silver(read_raw(spark, source_dir))
-    return silver, build_gold(silver)
+def _star(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return star_rows(build_silver(read_raw(spark, source_dir)))
 
 
 def sales_by_category_year_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales lines, units and amount per product category and order year."""
-    gold = _gold(spark, source_dir)[1]
-    return sales_by_category_year(gold["fact_sales"], gold["dim_products"])
+    star = _star(spark, source_dir)
+    return sales_by_category_year(star["fact_sales"], star["dim_products"], key="product_id")
 
 
 def top_customers_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten customers with the highest total sales amount."""
-    gold = _gold(spark, source_dir)[1]
-    return top_customers_by_revenue(gold["fact_sales"], gold["dim_customers"])
+    star = _star(spark, source_dir)
+    return top_customers_by_revenue(star["fact_sales"], star["dim_customers"], key="customer_id")
 
 
 def monthly_sales_by_country_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales amount, lines and buying customers per customer country."""
-    gold = _gold(spark, source_dir)[1]
-    return monthly_sales_by_country(gold["fact_sales"], gold["dim_customers"])
+    star = _star(spark, source_dir)
+    return monthly_sales_by_country(star["fact_sales"], star["dim_customers"], key="customer_id")
 
 
 def customer_order_span_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and last order date and order and line counts per customer with sales."""
-    gold = _gold(spark, source_dir)[1]
-    return customer_order_span(gold["fact_sales"], gold["dim_customers"])
+    star = _star(spark, source_dir)
+    return customer_order_span(star["fact_sales"], star["dim_customers"], key="customer_id")
 
 
 def reconcile_layer_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row counts of the gold tables beside the silver sales count."""
-    silver, gold = _gold(spark, source_dir)
-    return layer_counts(silver, gold)
+    """Row counts of the gold tables beside the silver sales count.
+
+    Numbering adds or drops no row, so the counts are taken from the star before numbering.
+    """
+    silver = build_silver(read_raw(spark, source_dir))
+    return layer_counts(silver, star_rows(silver))
 
 
 def approx_key_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,6 +22,11 @@ from strata.settings import warehouse_dir
 LAYERS = ("bronze", "silver", "gold")
 
 
+# Snapshots this process committed, by table folder, so reading back a table it just published
+# needs no pass over the snapshot log.
+_COMMITTED: dict[str, str] = {}
+
+
 class Warehouse:
     """Layered tables under one root folder: ``<root>/<layer>/<table>/<snapshot>``."""
 
@@ -37,6 +42,9 @@ class Warehouse:
 
     def snapshot_path(self, layer: str, name: str) -> str | None:
         """Path of the newest published snapshot, or None when the table was never published."""
+        known = _COMMITTED.get(self.table_dir(layer, name))
+        if known is not None:
+            return known
         try:
             log = self.spark.read.parquet(self._log_dir(layer, name))
         except AnalysisException:
@@ -63,6 +71,7 @@ class Warehouse:
         """Make a staged snapshot the current one by appending it to the snapshot log."""
         entry = self.spark.createDataFrame([(time.time_ns(), path)], "version long, path string")
         entry.coalesce(1).write.mode("append").parquet(self._log_dir(layer, name))
+        _COMMITTED[self.table_dir(layer, name)] = path
         self.register(layer, name, path)
 
     def publish(self, layer: str, name: str, df: DataFrame) -> str:
