@@ -20,6 +20,7 @@ from strata.functions.dates import int_date_out_of_range, null_after, parse_int_
 from strata.functions.hashing import row_hash
 from strata.functions.measures import repaired_measures
 from strata.functions.text import (
+    cast_or_default,
     differs_from_trimmed,
     full_name,
     key_norm,
@@ -32,6 +33,7 @@ from strata.functions.text import (
 )
 
 __all__ = [
+    "cast_or_default",
     "COUNTRY_NAMES",
     "CRM_GENDER",
     "ERP_GENDER",

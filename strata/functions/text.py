@@ -68,3 +68,8 @@ def full_name(first: Column | str, last: Column | str) -> Column:
     return F.concat(
         F.coalesce(F.trim(_col(first)), F.lit("")), F.lit(" "), F.coalesce(F.trim(_col(last)), F.lit(""))
     )
+
+
+def cast_or_default(c: Column | str, dtype: str, default) -> Column:
+    """``c`` cast to ``dtype``, or ``default`` when it is NULL or does not parse; negatives stay."""
+    return F.coalesce(_col(c).try_cast(dtype), F.lit(default).cast(dtype))

@@ -9,10 +9,55 @@ from strata.operators.dedup import keep_any, keep_first, keep_latest
 from strata.operators.history import current_versions, effective_end_dates, scd2_stamp, ts_ntz
 from strata.operators.keys import dense_key
 from strata.operators.merge import DuplicateSourceKeys, delete_where, merge_counts, reject_duplicate_keys, scd1_merge
-from strata.operators.profile import count_where, distinct_values, duplicate_surplus, group_count, labelled_counts, row_counts, top_k
-from strata.operators.relate import enrich, fk_filter, not_in_parent, orphans, sized_broadcast, unique_lookup
+from strata.operators.profile import (
+    count_where,
+    distinct_values,
+    duplicate_surplus,
+    group_count,
+    labelled_counts,
+    preview,
+    row_counts,
+    sample_per_key,
+    top_k,
+    union_all,
+    value_extremes,
+)
+from strata.operators.quality import (
+    check_casing,
+    check_complete,
+    check_date_plausible,
+    check_format,
+    check_int_dates,
+    check_key,
+    check_range,
+    check_whitespace,
+    drop_null_keys,
+    failed_samples,
+    out_of_order,
+    outside_domain,
+    report,
+)
+from strata.operators.relate import enrich, fk_filter, lookup_key, not_in_parent, orphans, sized_broadcast, unique_lookup
 
 __all__ = [
+    "check_casing",
+    "check_complete",
+    "check_date_plausible",
+    "check_format",
+    "check_int_dates",
+    "check_key",
+    "check_range",
+    "check_whitespace",
+    "drop_null_keys",
+    "failed_samples",
+    "lookup_key",
+    "out_of_order",
+    "outside_domain",
+    "preview",
+    "report",
+    "sample_per_key",
+    "union_all",
+    "value_extremes",
     "ContractViolation",
     "DuplicateSourceKeys",
     "TableContract",

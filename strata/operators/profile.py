@@ -34,6 +34,36 @@ def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols).distinct()
 
 
+def value_extremes(df: DataFrame, keys: Sequence[Column | str], col: str) -> DataFrame:
+    """Smallest and greatest non-NULL ``col`` per key (or over the whole frame with no keys)."""
+    aggs = [F.min(col).alias(f"min_{col}"), F.max(col).alias(f"max_{col}")]
+    return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
+
+
+def sample_per_key(df: DataFrame, keys: Sequence[str], cols: Sequence[str], min_rows: int = 2) -> DataFrame:
+    """Per key with at least ``min_rows`` rows: the row count and one example row.
+
+    The example is the smallest struct of ``cols``, so all its fields come from one row and the
+    choice is repeatable; partial aggregation keeps a single candidate per key and task.
+    """
+    grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"), F.min(F.struct(*cols)).alias("_sample"))
+    return grouped.filter(F.col("row_count") >= min_rows).select(*keys, "row_count", *[f"_sample.{c}" for c in cols])
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Bag union of frames with the same columns, matched by name."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def preview(df: DataFrame, cols: Sequence[str], n: int, order: Sequence[Column] = ()) -> DataFrame:
+    """Up to ``n`` rows of ``cols``; an order makes the pick repeatable."""
+    out = df.select(*cols)
+    return (out.orderBy(*order) if order else out).limit(n)
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``; planned as a bounded per-task top-k plus a final merge."""
     return df.orderBy(*order).limit(k)

@@ -49,6 +49,17 @@ def enrich(
     return df.withColumn(_K, left_key).join(side, _K, "left").drop(_K)
 
 
+def lookup_key(
+    fact: DataFrame, dim: DataFrame, fact_key: Column, dim_key: Column, key_col: str, prefer: Sequence[str] = ()
+) -> DataFrame:
+    """Swap a business key for the dimension's surrogate ``key_col``; an orphan keeps its row with NULL.
+
+    Only the key pair of the dimension takes part, reduced to one row per business key.
+    """
+    side = unique_lookup(dim, dim_key, [key_col], list(prefer) or [key_col])
+    return fact.withColumn(_K, fact_key).join(side, _K, "left").drop(_K)
+
+
 def fk_filter(child: DataFrame, parent: DataFrame, child_key: Column, parent_key: Column) -> DataFrame:
     """Rows of ``child`` whose key exists in ``parent`` (a left semi join)."""
     keys = parent.select(parent_key.alias(_K))

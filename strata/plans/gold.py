@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import full_name, key_norm, prefer_source, trim_spaces
-from strata.operators import current_versions, dense_key, enrich, sized_broadcast, unique_lookup
+from strata.operators import current_versions, dense_key, lookup_key, sized_broadcast, unique_lookup
 from strata.plans.silver import (
     SILVER_CATEGORIES_SQL,
     SILVER_CUSTOMERS_SQL,
@@ -133,11 +133,9 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: D
     NULL key.  Hot products and customers are handled by adaptive skew-join splitting when the
     dimension is too large to broadcast.
     """
-    prod = unique_lookup(dim_products, key_norm("product_number"), ["product_key"], ["product_key"])
     cust = dim_customers.select(F.col("customer_id").alias("_cid"), "customer_key")
     facts = (
-        sales.withColumn(_K, key_norm("sls_prd_key"))
-        .join(prod, _K, "left")
+        lookup_key(sales, dim_products, key_norm("sls_prd_key"), key_norm("product_number"), "product_key")
         .join(cust, F.col("sls_cust_id") == F.col("_cid"), "left")
         .select(*_fact_columns(), "product_key", "customer_key")
         .select(*[c for c in FACT_SALES_COLUMNS if c != "sales_key"])

@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.operators import row_counts, top_k
+from strata.operators import row_counts, sample_per_key, top_k
 from strata.plans.gold import DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL, FACT_SALES_SQL, star_rows
 from strata.plans.silver import SILVER_SALES_SQL, build_silver, read_raw
 from strata.settings import RUN_TIME, read_source
@@ -135,10 +135,9 @@ def duplicate_id_samples(raw: DataFrame) -> DataFrame:
 
     The example is the smallest row struct, which partial aggregation keeps map-side.
     """
-    sample = F.min(F.struct("cst_key", "cst_firstname", "cst_create_date")).alias("_s")
-    grouped = raw.filter(F.col("cst_id").isNotNull()).groupBy("cst_id").agg(F.count(F.lit(1)).alias("row_count"), sample)
-    return grouped.filter(F.col("row_count") > 1).select(
-        F.col("cst_id").cast("long"), "row_count", "_s.cst_key", "_s.cst_firstname", "_s.cst_create_date"
+    rows = raw.filter(F.col("cst_id").isNotNull())
+    return sample_per_key(rows, ["cst_id"], ["cst_key", "cst_firstname", "cst_create_date"]).select(
+        F.col("cst_id").cast("long"), "row_count", "cst_key", "cst_firstname", "cst_create_date"
     )
 
 

@@ -16,7 +16,8 @@ def read_csv_lines(spark: SparkSession, paths: str | list[str], schema: StructTy
     ``line_no`` is NULL; the header is recognised as the line naming the schema's columns.
     """
     header = ",".join(schema.fieldNames())
-    text = spark.read.text(paths)
+    # split on line feeds only, so a carriage return before one stays visible to the line rules
+    text = spark.read.option("lineSep", "\n").text(paths)
     return text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.lit(None).cast("long").alias("line_no"),

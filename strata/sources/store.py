@@ -112,3 +112,8 @@ class Warehouse:
                     self.register(layer, name, path)
                     rows.append((layer, name, "exists", len(schema.fields)))
         return self.spark.createDataFrame(rows, "layer string, table_name string, status string, columns int")
+
+
+def publish_view(df: DataFrame, name: str) -> None:
+    """Replace the session view ``name`` with the lazy frame ``df`` (an unmaterialised view)."""
+    df.createOrReplaceTempView(name)
