@@ -78,6 +78,15 @@ def run_bronze_load(spark: SparkSession, landing: DataFrame, wh: Warehouse | Non
     return frame, log, error
 
 
+def quarantine_counts(landing: DataFrame) -> DataFrame:
+    """Bad landed lines per file and reason, to decide what to fix and resend."""
+    return (
+        quarantine_lines(landing)
+        .groupBy("file_name", "reason")
+        .agg(F.count(F.lit(1)).alias("bad_lines"), F.min("line_no").alias("first_line_no"))
+    )
+
+
 # ---------------------------------------------------------------- jobs over the landed lines
 
 
@@ -95,6 +104,11 @@ def bronze_load_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return log.frame(spark)
 
 
+def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bad landed lines per file and reason, with the first bad line number."""
+    return quarantine_counts(read_source(spark, source_dir, "landing_files"))
+
+
 def csv_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every landed line that cannot be loaded, with its reason, written beside the raw tables."""
     wh = Warehouse(spark)
@@ -149,3 +163,8 @@ GROUP BY t.table_name
 CSV_QUARANTINE_SQL = f"""
 SELECT file_name, line_no, line, reason FROM ({LANDING_REASONS_SQL}) r WHERE reason IS NOT NULL
 """
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT file_name, reason, CAST(count(*) AS BIGINT) AS bad_lines, min(line_no) AS first_line_no
+FROM ({LANDING_REASONS_SQL}) r WHERE reason IS NOT NULL GROUP BY file_name, reason
+"""

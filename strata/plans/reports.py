@@ -141,6 +141,26 @@ def duplicate_id_samples(raw: DataFrame) -> DataFrame:
     )
 
 
+def hot_keys(sales: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` product keys and ``k`` customer ids holding the most sales lines, with their share.
+
+    Shows before a load whether one key is large enough to need skew handling.  Lines are counted
+    per key with map-side partial aggregation; only the top ``k`` per key type reach the result,
+    and the line total reaches the driver as a single number.
+    """
+    total = max(sales.count(), 1)
+    parts = []
+    for key_type, col in (("product", "sls_prd_key"), ("customer", "sls_cust_id")):
+        per_key = sales.groupBy(F.col(col).cast("string").alias("key_value")).agg(F.count(F.lit(1)).alias("lines"))
+        top = top_k(per_key, [F.col("lines").desc(), F.col("key_value").asc_nulls_first()], k)
+        ranked = top.withColumn(
+            "rank_no", F.row_number().over(Window.orderBy(F.col("lines").desc(), F.col("key_value").asc_nulls_first()))
+        )
+        parts.append(ranked.select(F.lit(key_type).alias("key_type"), F.col("rank_no").cast("int"), "key_value", "lines"))
+    top_all = parts[0].unionByName(parts[1])
+    return top_all.select("key_type", "rank_no", "key_value", "lines", F.round(F.col("lines") / F.lit(total), 6).alias("share"))
+
+
 # ---------------------------------------------------------------- jobs over raw extracts
 
 
@@ -181,6 +201,11 @@ def reconcile_layer_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return layer_counts(silver, star_rows(silver))
 
 
+def hot_key_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five product keys and customer ids with the most raw sales lines, with their share."""
+    return hot_keys(read_source(spark, source_dir, "crm_sales_details"))
+
+
 def approx_key_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, NULL keys and estimated distinct keys of every raw table."""
     return key_profile(read_raw(spark, source_dir))
@@ -262,3 +287,15 @@ WITH r AS (
 SELECT cst_id, CAST(row_count AS BIGINT) AS row_count, cst_key, cst_firstname, cst_create_date
 FROM r WHERE rn = 1 AND row_count > 1
 """
+
+HOT_KEY_PROFILE_SQL = """
+WITH t AS (SELECT count(*) AS total FROM crm_sales_details),
+p AS (SELECT 'product' AS key_type, sls_prd_key AS key_value, count(*) AS lines FROM crm_sales_details GROUP BY sls_prd_key),
+c AS (SELECT 'customer' AS key_type, CAST(sls_cust_id AS VARCHAR) AS key_value, count(*) AS lines
+      FROM crm_sales_details GROUP BY sls_cust_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY key_type ORDER BY lines DESC, key_value NULLS FIRST) AS rank_no
+      FROM (SELECT * FROM p UNION ALL SELECT * FROM c) u)
+SELECT key_type, CAST(rank_no AS INTEGER) AS rank_no, key_value, CAST(lines AS BIGINT) AS lines,
+       round(lines / t.total, 6) AS share
+FROM r, t WHERE rank_no <= 5
+"""

@@ -63,6 +63,8 @@ CASES = {
     "silver_demographics": (silver.silver_demographics, silver.SILVER_DEMOGRAPHICS_SQL),
     "silver_locations": (silver.silver_locations, silver.SILVER_LOCATIONS_SQL),
     "silver_categories": (silver.silver_categories, silver.SILVER_CATEGORIES_SQL),
+    "quarantine_summary": (bronze.quarantine_summary, bronze.QUARANTINE_SUMMARY_SQL),
+    "hot_key_profile": (reports.hot_key_profile, reports.HOT_KEY_PROFILE_SQL),
 }
 
 _connections = {}
