@@ -8,6 +8,7 @@ and trailing spaces, and every lookup side is unique per key, so no fact row is
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -210,14 +211,22 @@ def gold_from_raw(spark: SparkSession, source_dir: str, as_of: dt.datetime = RUN
 def publish_gold_tables(spark: SparkSession, silver: dict[str, DataFrame], wh: Warehouse | None = None) -> DataFrame:
     """Publish the three gold tables from silver frames and report each one's row count.
 
-    The fact is built from the *published* dimensions, so its surrogate keys are exactly the ones
-    readers see in the dimension tables.
+    The two dimensions are numbered at the same time from two driver threads.  The fact is built
+    from the *published* dimensions, so its surrogate keys are exactly the ones readers see in the
+    dimension tables.
     """
     wh = wh or Warehouse(spark)
-    customers = build_dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
-    wh.publish("gold", "dim_customers", customers)
-    products = build_dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-    wh.publish("gold", "dim_products", products)
+
+    def customers() -> None:
+        wh.publish("gold", "dim_customers",
+                   build_dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]))
+
+    def products() -> None:
+        wh.publish("gold", "dim_products", build_dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]))
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for future in [pool.submit(customers), pool.submit(products)]:
+            future.result()
     fact = build_fact_sales(silver["crm_sales_details"], wh.read("gold", "dim_products"), wh.read("gold", "dim_customers"))
     wh.publish("gold", "fact_sales", fact)
     rows = [(name, wh.read("gold", name).count()) for name in ("dim_customers", "dim_products", "fact_sales")]
