@@ -101,3 +101,19 @@ def test_contract_violations(spark):
     with pytest.raises(ContractViolation):
         enforce(df, contract)
     enforce(df.filter("id = 1 AND cat = 'x'"), contract)
+
+
+def test_end_dates_numbered_path_equals_window(spark):
+    from strata.operators import effective_end_dates
+
+    # a third of the versions share one key, and NULL keys form one group
+    rows = [("HOT", dt.date(2020, 1, 1) + dt.timedelta(days=i), i) for i in range(60)]
+    rows += [(f"P{i % 20}", dt.date(2021, 1, 1) + dt.timedelta(days=i // 20), 100 + i) for i in range(100)]
+    rows += [(None, dt.date(2022, 1, 1) + dt.timedelta(days=i % 3), 500 + i) for i in range(20)]
+    rows += [("SAME", dt.date(2023, 1, 1), 900), ("SAME", dt.date(2023, 1, 1), 901), ("NOSTART", None, 950)]
+    df = spark.createDataFrame(rows, "k string, s date, id int")
+    by_window = effective_end_dates(df, "k", "s", "id", "e")
+    by_numbers = effective_end_dates(df, "k", "s", "id", "e", max_group_rows=0)
+    assert Counter(tuple(r) for r in by_numbers.collect()) == Counter(tuple(r) for r in by_window.collect())
+    ends = {r["id"]: r["e"] for r in by_window.collect()}
+    assert ends[900] == dt.date(2022, 12, 31) and ends[901] is None and ends[59] is None
