@@ -8,7 +8,8 @@ duplicates rows:
 * landed lines are sorted per micro-batch into bronze rows, quarantined lines and per-file counts,
   each written to a folder named after the batch id, so a replayed batch overwrites itself;
 * customer upserts keep, in Spark's state store, the best row per id seen so far (latest create
-  date; a row arriving late never replaces a newer one) and merge only the changed ids per batch.
+  date; a row arriving late never replaces a newer one); each batch writes only the merged rows of
+  the ids it changed, and the run compacts them into a new snapshot once it has caught up.
 
 ``availableNow`` triggers process everything present and stop; a long-running deployment would use
 a processing-time trigger with the same code.
@@ -21,8 +22,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
-from strata.operators import scd1_merge
+from strata.operators import keep_first, scd1_merge
 from strata.plans.bronze import LANDING_REASONS_SQL
 from strata.plans.silver import SILVER_SALES_SQL, build_silver_customers, clean_sales_rows
 from strata.plans.tables import BRONZE_SCHEMAS, LANDING_FILES, MAX_RAW_STRING
@@ -138,43 +140,62 @@ def best_row_per_id(stream: DataFrame) -> DataFrame:
     return stream.filter(F.col("cst_id").isNotNull()).groupBy("cst_id").agg(best)
 
 
-def upsert_batch_writer(wh: Warehouse, base: DataFrame, clock=dt.datetime.now):
-    """foreachBatch function: merge the ids whose best row changed into the silver customers.
+def upsert_batch_writer(deltas_dir: str, base: DataFrame, clock=dt.datetime.now):
+    """foreachBatch function: write the merged rows of the ids whose best row changed.
 
-    Changed ids are merged against the *base* table, then swapped into the current snapshot, so
-    replaying a batch gives the same table.
+    Changed ids are merged against the *base* table and written, and only they, to a delta folder
+    named after the batch id, so a batch costs the size of its changes and a replayed batch
+    overwrites its own folder.
     """
 
     def write(changed: DataFrame, batch_id: int) -> None:
         as_of = clock().replace(microsecond=0)
         raw = changed.select("cst_id", *[F.col(f"best.{c}").alias(c) for c in _PAYLOAD])
         source = build_silver_customers(raw, as_of)
-        ids = raw.select("cst_id")
-        merged = scd1_merge(base.join(ids, "cst_id", "left_semi"), source, ["cst_id"], as_of)
-        current = wh.read("silver", "crm_cust_info")
-        wh.publish("silver", "crm_cust_info", current.join(ids, "cst_id", "left_anti").unionByName(merged))
+        merged = scd1_merge(base.join(raw.select("cst_id"), "cst_id", "left_semi"), source, ["cst_id"], as_of)
+        merged.write.mode("overwrite").parquet(f"{deltas_dir}/batch={batch_id}")
 
     return write
 
 
+def upserted_customers(spark: SparkSession, base: DataFrame, deltas_dir: str) -> DataFrame:
+    """The base table with every id's latest delta row in place of its base row.
+
+    Delta rows are few per id (one per batch that changed it); the newest is kept per id with a
+    per-key top-1 that is reduced before its shuffle.
+    """
+    try:
+        deltas = spark.read.parquet(deltas_dir)
+    except AnalysisException:
+        return base
+    latest = keep_first(deltas, ["cst_id"], [F.col("batch").desc()], tie_break=False).select(*base.columns)
+    return base.join(latest.select("cst_id"), "cst_id", "left_anti").unionByName(latest)
+
+
 def stream_customer_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Upsert the next customer extract, read as a stream, into freshly built silver customers."""
+    """Upsert the next customer extract, read as a stream, into freshly built silver customers.
+
+    Batches write only their changes; when the stream has caught up, the base and the changes are
+    compacted into one new silver customer snapshot.
+    """
     wh = Warehouse(spark)
     base_path = wh.publish(
         "silver", "crm_cust_info", build_silver_customers(spark.read.parquet(_source_path(source_dir, "crm_cust_info")), RUN_TIME)
     )
     base = spark.read.parquet(base_path)
-    _, ckpt = _run_dirs(spark, "customer_upserts")
+    out_dir, ckpt = _run_dirs(spark, "customer_upserts")
+    deltas_dir = f"{out_dir}/deltas"
     stream = read_stream(spark, source_dir, "crm_cust_info_next", BRONZE_SCHEMAS["crm_cust_info"])
     query = (
         best_row_per_id(stream)
         .writeStream.outputMode("update")
-        .foreachBatch(upsert_batch_writer(wh, base))
+        .foreachBatch(upsert_batch_writer(deltas_dir, base))
         .option("checkpointLocation", ckpt)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    wh.publish("silver", "crm_cust_info", upserted_customers(spark, base, deltas_dir))
     return wh.read("silver", "crm_cust_info")
 
 

@@ -94,23 +94,35 @@ def test_customer_upserts_ignore_older_rows_arriving_later(spark, tmp_path):
     older = spark.createDataFrame([(1, "CU1", "Ann", "Old", "S", "F", dt.date(2024, 1, 1))], schema)
     inbox = tmp_path / "inbox"
     newer.write.parquet(str(inbox / "b1"))
-    wh = Warehouse(spark, str(tmp_path / "wh"))
-    base = build_silver_customers(base_raw)
-    wh.publish("silver", "crm_cust_info", base)
-    base = wh.read("silver", "crm_cust_info")
-    ckpt = str(tmp_path / "ckpt")
+    base_path = str(tmp_path / "base")
+    build_silver_customers(base_raw).write.parquet(base_path)
+    base = spark.read.parquet(base_path)
+    ckpt, deltas = str(tmp_path / "ckpt"), str(tmp_path / "deltas")
 
     def run_once():
         stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(str(inbox))
         q = (streaming.best_row_per_id(stream).writeStream.outputMode("update")
-             .foreachBatch(streaming.upsert_batch_writer(wh, base)).option("checkpointLocation", ckpt)
+             .foreachBatch(streaming.upsert_batch_writer(deltas, base)).option("checkpointLocation", ckpt)
              .trigger(availableNow=True).start())
         q.awaitTermination()
 
     run_once()
     older.write.parquet(str(inbox / "b2"))
     run_once()
-    got = {r["cst_id"]: r for r in wh.read("silver", "crm_cust_info").collect()}
+    run_once()
+    got = {r["cst_id"]: r for r in streaming.upserted_customers(spark, base, deltas).collect()}
     assert got[1]["cst_lastname"] == "Ray" and got[1]["cst_material_status"] == "Married"
     assert got[2]["cst_key"] == "CU2"
     assert len(got) == 2
+
+
+def test_customer_upserts_stream_equals_batch_merge(spark, data_dir):
+    from collections import Counter
+
+    from strata.plans import maintenance
+
+    src = f"{data_dir}/odd"
+    cols = [c for c in build_silver_customers(spark.read.parquet(f"{src}/crm_cust_info.parquet")).columns if c != "dwh_load_date"]
+    streamed = Counter(tuple(r) for r in streaming.stream_customer_upserts(spark, src).select(*cols).collect())
+    merged = Counter(tuple(r) for r in maintenance.merge_customers_incremental(spark, src).select(*cols).collect())
+    assert streamed == merged
