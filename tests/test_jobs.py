@@ -126,3 +126,43 @@ def test_customer_upserts_stream_equals_batch_merge(spark, data_dir):
     streamed = Counter(tuple(r) for r in streaming.stream_customer_upserts(spark, src).select(*cols).collect())
     merged = Counter(tuple(r) for r in maintenance.merge_customers_incremental(spark, src).select(*cols).collect())
     assert streamed == merged
+
+
+def test_contracts_against_brute_force(spark, data_dir):
+    from collections import Counter
+
+    from strata.plans.tables import SILVER_CONTRACTS
+    from tests.oracle import duck
+
+    src = f"{data_dir}/odd"
+    con = duck(src)
+    sql = {
+        "crm_cust_info": silver.SILVER_CUSTOMERS_SQL, "crm_prd_info": silver.SILVER_PRODUCTS_SQL,
+        "crm_sales_details": silver.SILVER_SALES_SQL, "erp_cust_az12": silver.SILVER_DEMOGRAPHICS_SQL,
+        "erp_loc_a101": silver.SILVER_LOCATIONS_SQL, "erp_px_cat_g1v2": silver.SILVER_CATEGORIES_SQL,
+    }
+    expected, rows_per_table = set(), {}
+    for table, query in sql.items():
+        rel = con.sql(query)
+        cols = rel.columns
+        rows = [dict(zip(cols, r)) for r in rel.fetchall()]
+        rows_per_table[table] = len(rows)
+        contract = SILVER_CONTRACTS[table]
+        for c in contract.not_null:
+            n = sum(r[c] is None for r in rows)
+            if n:
+                expected.add((table, "not_null", c, n))
+        for c, limit in contract.max_length.items():
+            n = sum(r[c] is not None and len(r[c]) > limit for r in rows)
+            if n:
+                expected.add((table, "max_length", c, n))
+        if contract.key:
+            keys = Counter(tuple(r[k] for k in contract.key) for r in rows)
+            n = sum(cnt for key, cnt in keys.items() if cnt > 1 or any(v is None for v in key))
+            if n:
+                expected.add((table, "primary_key", ",".join(contract.key), n))
+    got = {tuple(r) for r in silver.validate_silver_contracts(spark, src).collect()}
+    assert got == expected and expected
+    failed = {t for t, *_ in expected}
+    report = {r["table_name"]: (r["row_count"], r["status"]) for r in silver.load_silver(spark, src).collect()}
+    assert report == {t: (n, "FAILED" if t in failed else "OK") for t, n in rows_per_table.items()}
