@@ -74,7 +74,7 @@ def violations(df: DataFrame, contract: TableContract) -> DataFrame:
 def enforce(df: DataFrame, contract: TableContract) -> None:
     """Raise ``ContractViolation`` if ``df`` breaks ``contract``.
 
-    Only the broken rules travel to the driver - a handful of rows, bounded by the rule count.
+    Only the broken rules travel to the Spark driver - a handful of rows, bounded by the rule count.
     """
     broken = [(r["rule"], r["column_name"], r["failed_rows"]) for r in violations(df, contract).collect()]
     if broken:

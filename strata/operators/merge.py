@@ -24,7 +24,7 @@ class DuplicateSourceKeys(Exception):
 
 
 def reject_duplicate_keys(source: DataFrame, keys: Sequence[str]) -> None:
-    """Raise if any key repeats in ``source``; only whether one exists reaches the driver."""
+    """Raise if any key repeats in ``source``; only whether one exists reaches the Spark driver."""
     dup = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").limit(1).collect()
     if dup:
         raise DuplicateSourceKeys(f"merge source repeats key {dup[0].asDict()}")

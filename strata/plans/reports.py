@@ -146,7 +146,7 @@ def hot_keys(sales: DataFrame, k: int = 5) -> DataFrame:
 
     Shows before a load whether one key is large enough to need skew handling.  Lines are counted
     per key with map-side partial aggregation; only the top ``k`` per key type reach the result,
-    and the line total reaches the driver as a single number.
+    and the line total reaches the Spark driver as a single number.
     """
     total = max(sales.count(), 1)
     parts = []

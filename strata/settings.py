@@ -23,7 +23,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder used to cut lineage with ``DataFrame.checkpoint``.
 
     The cluster names it in ``spark.checkpoint.dir``.  Only a local-mode session without that
-    setting gets a fresh temporary folder, because there the driver and the executors share one disk.
+    setting gets a fresh temporary folder, because there the Spark driver and its executors share one disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
