@@ -3,7 +3,7 @@ odd tables.  The reference SQL lives beside each query's code."""
 
 import pytest
 
-from strata.plans import bronze, checks, gold, maintenance, reports, silver
+from strata.plans import bronze, checks, gold, maintenance, refresh, reports, silver
 from strata.streaming import jobs as streaming
 from tests.oracle import diff, duck, rows_of_spark, rows_of_sql
 
@@ -65,6 +65,9 @@ CASES = {
     "silver_categories": (silver.silver_categories, silver.SILVER_CATEGORIES_SQL),
     "quarantine_summary": (bronze.quarantine_summary, bronze.QUARANTINE_SUMMARY_SQL),
     "hot_key_profile": (reports.hot_key_profile, reports.HOT_KEY_PROFILE_SQL),
+    "validate_silver_contracts": (silver.validate_silver_contracts, silver.VALIDATE_SILVER_CONTRACTS_SQL),
+    "load_silver": (silver.load_silver, silver.LOAD_SILVER_SQL),
+    "refresh_warehouse": (refresh.refresh_warehouse, refresh.REFRESH_WAREHOUSE_SQL),
 }
 
 _connections = {}
