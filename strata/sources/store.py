@@ -9,6 +9,7 @@ root may live on any file system the cluster can reach.  Nothing is ever deleted
 
 from __future__ import annotations
 
+import os
 import time
 import uuid
 
@@ -22,6 +23,22 @@ from strata.settings import warehouse_dir
 LAYERS = ("bronze", "silver", "gold")
 
 
+def parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read ``path`` as Parquet, or None when nothing has been written there yet.
+
+    Local folders are checked directly, which spares the error that a failed read logs; on other
+    file systems the read itself is the check.
+    """
+    if "://" not in path or path.startswith("file:"):
+        local = path[len("file:"):] if path.startswith("file:") else path
+        if not os.path.exists(local):
+            return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 # Snapshots this process committed, by table folder, so reading back a table it just published
 # needs no pass over the snapshot log.
 _COMMITTED: dict[str, str] = {}
@@ -45,9 +62,8 @@ class Warehouse:
         known = _COMMITTED.get(self.table_dir(layer, name))
         if known is not None:
             return known
-        try:
-            log = self.spark.read.parquet(self._log_dir(layer, name))
-        except AnalysisException:
+        log = parquet_or_none(self.spark, self._log_dir(layer, name))
+        if log is None:
             return None
         row = log.agg(F.max_by("path", "version").alias("path")).first()
         return row["path"] if row else None

@@ -22,7 +22,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from strata.operators import keep_first, scd1_merge
 from strata.plans.bronze import LANDING_REASONS_SQL
@@ -30,7 +29,7 @@ from strata.plans.silver import SILVER_SALES_SQL, build_silver_customers, clean_
 from strata.plans.tables import BRONZE_SCHEMAS, LANDING_FILES, MAX_RAW_STRING
 from strata.settings import RUN_TIME, checkpoint_dir
 from strata.sources.landing import classify_lines, data_lines, good_rows, landing_reasons, table_of
-from strata.sources.store import Warehouse
+from strata.sources.store import Warehouse, parquet_or_none
 
 LANDING_SCHEMA = "file_name string, line_no long, line string"
 
@@ -164,9 +163,8 @@ def upserted_customers(spark: SparkSession, base: DataFrame, deltas_dir: str) ->
     Delta rows are few per id (one per batch that changed it); the newest is kept per id with a
     per-key top-1 that is reduced before its shuffle.
     """
-    try:
-        deltas = spark.read.parquet(deltas_dir)
-    except AnalysisException:
+    deltas = parquet_or_none(spark, deltas_dir)
+    if deltas is None:
         return base
     latest = keep_first(deltas, ["cst_id"], [F.col("batch").desc()], tie_break=False).select(*base.columns)
     return base.join(latest.select("cst_id"), "cst_id", "left_anti").unionByName(latest)
