@@ -8,6 +8,7 @@ and trailing spaces, and every lookup side is unique per key, so no fact row is
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from strata.functions import full_name, key_norm, prefer_source, trim_spaces
 from strata.operators import current_versions, dense_key, lookup_key, sized_broadcast, unique_lookup
 from strata.plans.silver import (
+    BuiltOnUse,
     SILVER_CATEGORIES_SQL,
     SILVER_CUSTOMERS_SQL,
     SILVER_DEMOGRAPHICS_SQL,
@@ -145,7 +147,7 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: D
     return keyed.select(*FACT_SALES_COLUMNS)
 
 
-def star_rows(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def star_rows(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The star schema without surrogate keys, for reports that only aggregate over it.
 
     Surrogate keys are a one-to-one renaming of the business keys, so a report can join facts to
@@ -166,15 +168,21 @@ def star_rows(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {"dim_customers": customers, "dim_products": products, "fact_sales": facts}
 
 
-def build_gold(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The three gold tables from the six silver tables."""
-    customers = build_dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
-    products = build_dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-    return {
-        "dim_customers": customers,
-        "dim_products": products,
-        "fact_sales": build_fact_sales(silver["crm_sales_details"], products, customers),
-    }
+def build_gold(silver: Mapping[str, DataFrame]) -> BuiltOnUse:
+    """The three gold tables from the six silver tables, each built (and numbered) when first used."""
+    tables: BuiltOnUse
+    tables = BuiltOnUse(
+        {
+            "dim_customers": lambda: build_dim_customers(
+                silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]
+            ),
+            "dim_products": lambda: build_dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]),
+            "fact_sales": lambda: build_fact_sales(
+                silver["crm_sales_details"], tables["dim_products"], tables["dim_customers"]
+            ),
+        }
+    )
+    return tables
 
 
 def build_sales_as_of_version(sales: DataFrame, products: DataFrame) -> DataFrame:
