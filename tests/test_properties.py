@@ -4,7 +4,6 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from strata.functions import parse_int_date, repaired_measures, sentence_case, strip_prefix
 
