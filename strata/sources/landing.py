@@ -100,8 +100,17 @@ def landing_reasons(landing: DataFrame, schemas: Mapping[str, StructType], files
 
 
 def data_lines(landing: DataFrame, table: str, files: Mapping[str, str]) -> DataFrame:
-    """The data lines (headers dropped) of every landed file that loads ``table``."""
-    return landing.filter((table_of(F.col("file_name"), files) == table) & (F.col("line_no") > 1))
+    """The data lines (headers dropped) of every landed file that loads ``table``.
+
+    "The last path part is f" is written as "the name is f or ends with /f", which reaches the
+    Parquet scan as pushed filters, so row groups holding other files can be skipped.
+    """
+    name = F.col("file_name")
+    match = F.lit(False)
+    for fname, target in files.items():
+        if target == table:
+            match = match | (name == fname) | name.endswith("/" + fname)
+    return landing.filter(match & (F.col("line_no") > 1))
 
 
 def good_rows(classified: DataFrame, schema: StructType) -> DataFrame:
