@@ -147,6 +147,39 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: D
     return keyed.select(*FACT_SALES_COLUMNS)
 
 
+PRODUCT_HISTORY_COLUMNS = [
+    "version_key", "product_id", "product_number", "product_name", "category_id", "category", "subcategory",
+    "cost", "product_line", "valid_from", "valid_to", "is_current",
+]
+
+
+def build_product_history(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Every product version with its validity range, category names and a dense ``version_key``.
+
+    The key numbers versions by product number, then start date (NULL first), then version id, so
+    one product's versions carry consecutive keys.  ``valid_to`` is the derived end date; an open
+    version is the current one.
+    """
+    cats = sized_broadcast(
+        unique_lookup(categories, key_norm("id"), ["cat", "subcat"], ["id"]), CATEGORY_BROADCAST_ROWS
+    )
+    rows = products.withColumn(_K, key_norm("cat_id")).join(cats, _K, "left").select(
+        F.col("prd_id").alias("product_id"),
+        F.col("prd_key").alias("product_number"),
+        F.col("prd_nm").alias("product_name"),
+        F.col("cat_id").alias("category_id"),
+        F.col("cat").alias("category"),
+        F.col("subcat").alias("subcategory"),
+        F.col("prd_cost").alias("cost"),
+        F.col("prd_line").alias("product_line"),
+        F.col("prd_start_dt").alias("valid_from"),
+        F.col("prd_end_dt").alias("valid_to"),
+        F.col("prd_end_dt").isNull().alias("is_current"),
+    )
+    order = [F.col(c).asc_nulls_first() for c in ("product_number", "valid_from", "product_id")]
+    return dense_key(rows, order, "version_key").select(*PRODUCT_HISTORY_COLUMNS)
+
+
 def star_rows(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The star schema without surrogate keys, for reports that only aggregate over it.
 
@@ -266,6 +299,12 @@ def fact_sales_as_of_version(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_sales_as_of_version(silver["crm_sales_details"], silver["crm_prd_info"])
 
 
+def dim_products_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every product version with its validity range, built from the raw extracts."""
+    silver = build_silver(read_raw(spark, source_dir, ["crm_prd_info", "erp_px_cat_g1v2"]))
+    return build_product_history(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+
+
 def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild silver from the raw extracts, then publish the gold star schema and report row counts."""
     _, staged = load_silver_tables(spark, read_raw(spark, source_dir))
@@ -353,3 +392,27 @@ SELECT 'dim_customers' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM
 UNION ALL SELECT 'dim_products', CAST(count(*) AS BIGINT) FROM ({DIM_PRODUCTS_SQL}) b
 UNION ALL SELECT 'fact_sales', CAST(count(*) AS BIGINT) FROM ({FACT_SALES_SQL}) c
 """
+
+DIM_PRODUCTS_HISTORY_SQL = f"""
+WITH p AS ({SILVER_PRODUCTS_SQL}), cats AS ({SILVER_CATEGORIES_SQL}),
+cat1 AS (
+    SELECT k, cat, subcat FROM (
+        SELECT upper(rtrim(id, ' ')) AS k, cat, subcat,
+               row_number() OVER (PARTITION BY upper(rtrim(id, ' '))
+                                  ORDER BY id NULLS FIRST, cat NULLS FIRST, subcat NULLS FIRST) AS rn
+        FROM cats WHERE id IS NOT NULL) x
+    WHERE rn = 1),
+r AS (
+    SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name, p.cat_id AS category_id,
+           cat1.cat AS category, cat1.subcat AS subcategory, p.prd_cost AS cost, p.prd_line AS product_line,
+           p.prd_start_dt AS valid_from, p.prd_end_dt AS valid_to, p.prd_end_dt IS NULL AS is_current
+    FROM p LEFT JOIN cat1 ON upper(rtrim(p.cat_id, ' ')) = cat1.k)
+SELECT CAST(row_number() OVER (
+           ORDER BY product_number NULLS FIRST, valid_from NULLS FIRST, product_id NULLS FIRST,
+                    product_name NULLS FIRST, category_id NULLS FIRST, category NULLS FIRST,
+                    subcategory NULLS FIRST, cost NULLS FIRST, product_line NULLS FIRST, valid_to NULLS FIRST,
+                    is_current NULLS FIRST) AS BIGINT) AS version_key,
+       product_id, product_number, product_name, category_id, category, subcategory, cost, product_line,
+       valid_from, valid_to, is_current
+FROM r
+"""

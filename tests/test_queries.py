@@ -68,6 +68,7 @@ CASES = {
     "validate_silver_contracts": (silver.validate_silver_contracts, silver.VALIDATE_SILVER_CONTRACTS_SQL),
     "load_silver": (silver.load_silver, silver.LOAD_SILVER_SQL),
     "refresh_warehouse": (refresh.refresh_warehouse, refresh.REFRESH_WAREHOUSE_SQL),
+    "dim_products_history": (gold.dim_products_history, gold.DIM_PRODUCTS_HISTORY_SQL),
 }
 
 _connections = {}
