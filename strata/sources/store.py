@@ -57,9 +57,12 @@ class Warehouse:
     def _log_dir(self, layer: str, name: str) -> str:
         return f"{self.table_dir(layer, name)}/_snapshots"
 
-    def snapshot_path(self, layer: str, name: str) -> str | None:
-        """Path of the newest published snapshot, or None when the table was never published."""
-        known = _COMMITTED.get(self.table_dir(layer, name))
+    def snapshot_path(self, layer: str, name: str, fresh: bool = False) -> str | None:
+        """Path of the newest published snapshot, or None when the table was never published.
+
+        With ``fresh`` the snapshot log is always read, as another process would read it.
+        """
+        known = None if fresh else _COMMITTED.get(self.table_dir(layer, name))
         if known is not None:
             return known
         log = parquet_or_none(self.spark, self._log_dir(layer, name))
