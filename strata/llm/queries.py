@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, exact_dedup, mixing, simhash, substring_dedup, url_filter
+from strata.llm import decontamination, exact_dedup, mixing, quality, secrets, simhash, substring_dedup, toxicity, url_filter
 from strata.llm.url_filter import Rule
 from strata.settings import read_source
 
@@ -24,6 +24,31 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("row.page_id", "host", "path", F.ltrim("rule", F.lit("|")).alias("rule"), "verdict", "pattern")
 
 
+def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many secrets every document holds, and where."""
+    found = secrets.secret_spans(read_source(spark, source_dir, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+    base = F.filter("spans", lambda span: span["kind"] < 3)
+    return found.select(
+        "doc_id",
+        count(0).alias("n_assign"),
+        count(1).alias("n_access"),
+        count(2).alias("n_hex"),
+        F.sha2(secrets.listed(base), 256).alias("base_sha256"),
+        secrets.listed(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely every document is prose worth training on."""
+    return quality.scores(read_source(spark, source_dir, "documents"), read_source(spark, source_dir, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely every document is abusive."""
+    return toxicity.scores(read_source(spark, source_dir, "documents"), read_source(spark, source_dir, "labels"))
+
+
 def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every document the copy that stays when equal texts are removed."""
     return exact_dedup.exact_duplicates(read_source(spark, source_dir, "documents"))
