@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, exact_dedup, mixing, quality, secrets, simhash, substring_dedup, toxicity, url_filter
+from strata.llm import decontamination, exact_dedup, mixing, pii, quality, secrets, simhash, substring_dedup, toxicity, url_filter
 from strata.llm.url_filter import Rule
 from strata.settings import read_source
 
@@ -18,6 +18,10 @@ SITE_RULES = [
 ]
 
 
+# Names the secret that pseudonyms depend on; a session without it uses a key that is no secret.
+PSEUDONYM_KEY_CONF = "spark.strata.pseudonym.key"
+
+
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which pages to crawl or keep by their URL, and the site rule that says so."""
     found = url_filter.judged_urls(read_source(spark, source_dir, "pages"), SITE_RULES)
@@ -49,6 +53,13 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return toxicity.scores(read_source(spark, source_dir, "documents"), read_source(spark, source_dir, "labels"))
 
 
+def private_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with pseudonyms for personal data, and how many values of each form it had."""
+    key = spark.conf.get(PSEUDONYM_KEY_CONF, "strata").encode()
+    docs = read_source(spark, source_dir, "documents")
+    return docs.select("doc_id", pii.pseudonyms(F.col("text"), key).alias("new")).select("doc_id", "new.text", "new.found")
+
+
 def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every document the copy that stays when equal texts are removed."""
     return exact_dedup.exact_duplicates(read_source(spark, source_dir, "documents"))
