@@ -75,7 +75,7 @@ def signature(text: str) -> int:
     return min(map(xxhash.xxh3_64_intdigest, spans)) >> 1
 
 
-def learned_weights(sample: DataFrame, least: int = 4, share: float = 0.02, odds: float = 4.0, most: int = 2000) -> dict[str, float]:
+def learned_weights(sample: DataFrame, least: int = 3, share: float = 0.01, odds: float = 3.0, most: int = 2000) -> dict[str, float]:
     """Log odds of the word beginnings that mark toxic documents; ``sample`` has ``text`` and ``label``.
 
     An entry occurs in ``least`` toxic documents and in a ``share`` of them, near copies counted once, and
