@@ -37,7 +37,7 @@ from strata.operators.quality import (
     outside_domain,
     report,
 )
-from strata.operators.relate import enrich, fk_filter, lookup_key, not_in_parent, orphans, sized_broadcast, unique_lookup
+from strata.operators.relate import enrich, fk_filter, lookup_key, not_in_parent, orphans, unique_lookup
 
 __all__ = [
     "check_casing",
@@ -84,7 +84,6 @@ __all__ = [
     "row_counts",
     "scd1_merge",
     "scd2_stamp",
-    "sized_broadcast",
     "top_k",
     "ts_ntz",
     "unique_lookup",

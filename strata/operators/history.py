@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.keys import dense_key
@@ -17,29 +17,13 @@ def ts_ntz(value: dt.datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
-# Largest group of versions that one window task may sort; larger groups take the numbered path.
-MAX_WINDOW_GROUP_ROWS = 1_000_000
-
-
-def effective_end_dates(
-    df: DataFrame, key: str, start: str, tie: str, end_name: str, max_group_rows: int = MAX_WINDOW_GROUP_ROWS
-) -> DataFrame:
+def effective_end_dates(df: DataFrame, key: str, start: str, tie: str, end_name: str) -> DataFrame:
     """Each version ends the day before the next version of the same key starts; the last stays open.
 
-    Versions are ordered by start (NULL first) and then by ``tie``; rows with a NULL key form one
-    group.  A window per key sorts each group in one task, so the size of the largest group is
-    checked first (one partially aggregated count).  Within ``max_group_rows`` the window is used;
-    beyond it every version is numbered in (key, start, tie) order with ``dense_key``, which spreads
-    any group over many tasks, and joined to the version numbered one higher.
+    Versions are ordered by start (NULL first) and then by ``tie``; rows with a NULL key form one group.
+    All versions are numbered in (key, start, tie) order with ``dense_key``, which spreads a key with many
+    versions over many tasks, and each is joined to the version numbered one higher.
     """
-    largest = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
-    if largest <= max_group_rows:
-        w = Window.partitionBy(key).orderBy(F.col(start).asc_nulls_first(), F.col(tie).asc_nulls_first())
-        return df.withColumn(end_name, F.date_sub(F.lead(F.col(start)).over(w), 1))
-    return _end_dates_by_numbering(df, key, start, tie, end_name)
-
-
-def _end_dates_by_numbering(df: DataFrame, key: str, start: str, tie: str, end_name: str) -> DataFrame:
     order = [F.col(key).asc_nulls_first(), F.col(start).asc_nulls_first(), F.col(tie).asc_nulls_first()]
     numbered = dense_key(df, order, "_strata_seq")
     following = numbered.select(

@@ -18,14 +18,6 @@ from strata.operators.dedup import keep_first
 _K = "_strata_join_key"
 
 
-def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it holds at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unmarked and Spark chooses the join strategy itself.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def unique_lookup(dim: DataFrame, key: Column, cols: Sequence[str], prefer: Sequence[str] = ()) -> DataFrame:
     """A lookup side with one row per key value, so a join with it never multiplies rows.
 

@@ -28,8 +28,8 @@ def quarantine_lines(landing: DataFrame) -> DataFrame:
     return reasons.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def load_table(wh: Warehouse, landing: DataFrame, table: str) -> tuple[int, int]:
-    """Load one raw table from its landed lines; returns (rows loaded, rows rejected).
+def load_table(wh: Warehouse, landing: DataFrame, table: str) -> tuple[int, int, str]:
+    """Load one raw table from its landed lines; returns (rows loaded, rows rejected, snapshot path).
 
     Both counts are observed while the good rows are written, in the same pass.
     """
@@ -41,9 +41,9 @@ def load_table(wh: Warehouse, landing: DataFrame, table: str) -> tuple[int, int]
         F.count_if(F.col("reason").isNull()).alias("loaded"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
     )
-    wh.publish("bronze", table, good_rows(observed, schema))
+    path = wh.publish("bronze", table, good_rows(observed, schema))
     metrics = obs.get
-    return int(metrics["loaded"]), int(metrics["rejected"])
+    return int(metrics["loaded"]), int(metrics["rejected"]), path
 
 
 def run_bronze_load(spark: SparkSession, landing: DataFrame, wh: Warehouse | None = None,
@@ -63,15 +63,20 @@ def run_bronze_load(spark: SparkSession, landing: DataFrame, wh: Warehouse | Non
             continue
         start = time.monotonic()
         try:
-            loaded, rejected = load_table(wh, landing, table)
+            loaded, rejected, _ = load_table(wh, landing, table)
         except Exception as exc:  # logged, then raised again by the caller
             error = exc
-            log.record(table, "FAILED", 0, time.monotonic() - start, str(exc)[:2000])
+            log.record(table, "FAILED", 0, time.monotonic() - start, str(exc))
             continue
         log.record(table, "OK", loaded, time.monotonic() - start)
         report.append((table, loaded, rejected))
     if error is None:
-        wh.publish("bronze", QUARANTINE_TABLE, quarantine_lines(landing))
+        start = time.monotonic()
+        try:
+            wh.publish("bronze", QUARANTINE_TABLE, quarantine_lines(landing))
+        except Exception as exc:  # logged, then raised again by the caller
+            error = exc
+            log.record(QUARANTINE_TABLE, "FAILED", 0, time.monotonic() - start, str(exc))
     log.total()
     wh.append("bronze", "load_log", log.frame(spark).withColumn("logged_at", F.current_timestamp()))
     frame = spark.createDataFrame(report, "table_name string, rows_loaded long, rows_rejected long")

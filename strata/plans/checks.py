@@ -36,7 +36,7 @@ from strata.plans.silver import (
     SILVER_DEMOGRAPHICS_SQL,
     SILVER_LOCATIONS_SQL,
     SILVER_PRODUCTS_SQL,
-    SILVER_SALES_SQL,
+    SILVER_SALES_KEYS_SQL,
     build_silver,
     build_silver_customers,
     read_raw,
@@ -642,7 +642,7 @@ SELECT prd_id, prd_key, prd_start_dt, prd_end_dt FROM p WHERE prd_end_dt < prd_s
 """
 
 DQ_SALES_UNKNOWN_PRODUCTS_SQL = f"""
-WITH s AS ({SILVER_SALES_SQL}), p AS ({SILVER_PRODUCTS_SQL})
+WITH s AS ({SILVER_SALES_KEYS_SQL}), p AS ({SILVER_PRODUCTS_SQL})
 SELECT DISTINCT sls_prd_key FROM s
 WHERE NOT EXISTS (SELECT 1 FROM p WHERE upper(rtrim(p.prd_key, ' ')) = upper(rtrim(s.sls_prd_key, ' ')))
 """
@@ -655,25 +655,13 @@ SELECT 'sls_ship_dt', sls_ord_num, sls_ship_dt FROM crm_sales_details
 WHERE sls_ship_dt <= 0 OR length(CAST(sls_ship_dt AS VARCHAR)) <> 8 OR sls_ship_dt > 20500101 OR sls_ship_dt < 19000101
 """
 
-DQ_SALES_DATE_ORDER_SQL = f"""
-WITH s AS ({SILVER_SALES_SQL})
-SELECT sls_ord_num, sls_prd_key, sls_order_dt, sls_ship_dt, sls_due_dt FROM s
+# ``silver_sales`` stands for the cleaned sales lines.
+DQ_SALES_DATE_ORDER_SQL = """
+SELECT sls_ord_num, sls_prd_key, sls_order_dt, sls_ship_dt, sls_due_dt FROM silver_sales
 WHERE coalesce(sls_order_dt > sls_ship_dt, false) OR coalesce(sls_order_dt > sls_due_dt, false)
    OR coalesce(sls_ship_dt > sls_due_dt, false)
 """
 
-DQ_SALES_MEASURES_SQL = """
-SELECT DISTINCT sls_sales AS old_sales, sls_quantity, sls_price AS old_price,
-       sls_quantity * abs(sls_price) AS calc_sales,
-       CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> sls_quantity * abs(sls_price)
-            THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS fixed_sales,
-       CASE WHEN sls_price IS NULL OR sls_price <= 0 THEN CAST(sls_sales // nullif(sls_quantity, 0) AS INTEGER)
-            ELSE abs(sls_price) END AS fixed_price
-FROM crm_sales_details
-WHERE sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL OR sls_sales <= 0 OR sls_quantity <= 0
-   OR sls_price <= 0 OR sls_sales <> sls_quantity * sls_price
-"""
-
 _DEMO_FLAGGED = f"""
 d AS ({SILVER_DEMOGRAPHICS_SQL}),
 c AS ({SILVER_CUSTOMERS_SQL}),
@@ -797,14 +785,14 @@ UNION ALL SELECT 'Spaces in ID', count(*) FILTER (WHERE id <> trim(id, ' ')) FRO
 """
 
 ORPHAN_PRODUCT_LINES_SQL = f"""
-WITH s AS ({SILVER_SALES_SQL}), dp AS ({DIM_PRODUCTS_SQL})
+WITH s AS ({SILVER_SALES_KEYS_SQL}), dp AS ({DIM_PRODUCTS_SQL})
 SELECT 'Orphan Product' AS issue_type, sls_prd_key, CAST(count(*) AS BIGINT) AS cnt FROM s
 WHERE NOT EXISTS (SELECT 1 FROM dp WHERE upper(rtrim(dp.product_number, ' ')) = upper(rtrim(s.sls_prd_key, ' ')))
 GROUP BY sls_prd_key
 """
 
 ORPHAN_CUSTOMER_LINES_SQL = f"""
-WITH s AS ({SILVER_SALES_SQL}), dc AS ({DIM_CUSTOMERS_SQL})
+WITH s AS ({SILVER_SALES_KEYS_SQL}), dc AS ({DIM_CUSTOMERS_SQL})
 SELECT 'Orphan Customer' AS issue_type, sls_cust_id, CAST(count(*) AS BIGINT) AS cnt FROM s
 WHERE NOT EXISTS (SELECT 1 FROM dc WHERE dc.customer_id = s.sls_cust_id)
 GROUP BY sls_cust_id

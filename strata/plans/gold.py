@@ -7,7 +7,6 @@ and trailing spaces, and every lookup side is unique per key, so no fact row is
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import full_name, key_norm, prefer_source, trim_spaces
-from strata.operators import current_versions, dense_key, lookup_key, sized_broadcast, unique_lookup
+from strata.operators import current_versions, dense_key, effective_end_dates, lookup_key, unique_lookup
 from strata.plans.silver import (
     BuiltOnUse,
     SILVER_CATEGORIES_SQL,
@@ -23,19 +22,15 @@ from strata.plans.silver import (
     SILVER_DEMOGRAPHICS_SQL,
     SILVER_LOCATIONS_SQL,
     SILVER_PRODUCTS_SQL,
-    SILVER_SALES_SQL,
     build_silver,
     load_silver_tables,
     read_raw,
 )
-from strata.settings import RUN_TIME
+from strata.plans.tables import BRONZE_ORDER
 from strata.sources.store import Warehouse
 
 _K = "_strata_join_key"
 
-# Categories are a short code list; broadcast them only while they stay within this many rows.
-CATEGORY_BROADCAST_ROWS = 100_000
-
 DIM_CUSTOMERS_COLUMNS = [
     "customer_key", "customer_id", "customer_number", "first_name", "last_name", "full_name", "country",
     "marital_status", "gender", "birth_date", "create_date",
@@ -91,10 +86,7 @@ def dim_product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """The product dimension without its surrogate key: current versions (open end date) with their
     category names and maintenance flag."""
     current = current_versions(products, "prd_end_dt")
-    cats = sized_broadcast(
-        unique_lookup(categories, key_norm("id"), ["cat", "subcat", "maintenance"], ["id"]),
-        CATEGORY_BROADCAST_ROWS,
-    )
+    cats = unique_lookup(categories, key_norm("id"), ["cat", "subcat", "maintenance"], ["id"])
     joined = current.withColumn(_K, key_norm("cat_id")).join(cats, _K, "left").drop(_K)
     return joined.select(
         F.col("prd_id").alias("product_id"),
@@ -160,9 +152,7 @@ def build_product_history(products: DataFrame, categories: DataFrame) -> DataFra
     one product's versions carry consecutive keys.  ``valid_to`` is the derived end date; an open
     version is the current one.
     """
-    cats = sized_broadcast(
-        unique_lookup(categories, key_norm("id"), ["cat", "subcat"], ["id"]), CATEGORY_BROADCAST_ROWS
-    )
+    cats = unique_lookup(categories, key_norm("id"), ["cat", "subcat"], ["id"])
     rows = products.withColumn(_K, key_norm("cat_id")).join(cats, _K, "left").select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
@@ -201,6 +191,21 @@ def star_rows(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {"dim_customers": customers, "dim_products": products, "fact_sales": facts}
 
 
+def sales_lines(silver: Mapping[str, DataFrame]) -> DataFrame:
+    """The cleaned sales lines with gold names, joined to nothing: ``customer_id`` and ``product_ref`` (the
+    product number as it is compared) may be unknown to the dimensions."""
+    return silver["crm_sales_details"].select(
+        *_fact_columns(), F.col("sls_cust_id").alias("customer_id"), key_norm("sls_prd_key").alias("product_ref")
+    )
+
+
+def product_categories(silver: Mapping[str, DataFrame]) -> DataFrame:
+    """The category of each product that sales lines can refer to, one row per ``product_ref``."""
+    products = dim_product_rows(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+    lookup = unique_lookup(products, key_norm("product_number"), ["category"], PRODUCT_KEY_ORDER)
+    return lookup.select(F.col(_K).alias("product_ref"), "category")
+
+
 def build_gold(silver: Mapping[str, DataFrame]) -> BuiltOnUse:
     """The three gold tables from the six silver tables, each built (and numbered) when first used."""
     tables: BuiltOnUse
@@ -222,11 +227,14 @@ def build_sales_as_of_version(sales: DataFrame, products: DataFrame) -> DataFram
     """Each sales line with the product version valid on its order date (an as-of join).
 
     It is an equi-join on the normalised product number with the date range as a join condition.
-    A product has only a few versions, so each line meets only a few candidates.
+    Validity ranges are derived per normalised number, so those of one product never overlap and each
+    line meets one version at most, however its key is written.
     """
-    v = products.select(
-        key_norm("prd_key").alias("_vk"), F.col("prd_start_dt").alias("_start"), F.col("prd_end_dt").alias("_end"),
-        "prd_id", F.col("prd_cost").alias("version_cost"),
+    v = effective_end_dates(
+        products.select(
+            key_norm("prd_key").alias("_vk"), F.col("prd_start_dt").alias("_start"), "prd_id", F.col("prd_cost").alias("version_cost")
+        ).where("_vk IS NOT NULL"),
+        "_vk", "_start", "prd_id", "_end",
     )
     s = sales.select("sls_ord_num", "sls_prd_key", "sls_order_dt").withColumn(_K, key_norm("sls_prd_key"))
     cond = (
@@ -243,53 +251,75 @@ def build_sales_as_of_version(sales: DataFrame, products: DataFrame) -> DataFram
     )
 
 
-def gold_from_raw(spark: SparkSession, source_dir: str, as_of: dt.datetime = RUN_TIME) -> tuple[dict, dict]:
-    """Silver and gold frames built straight from the raw extracts (nothing written)."""
-    silver = build_silver(read_raw(spark, source_dir), as_of)
-    return silver, build_gold(silver)
+GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
 
-def publish_gold_tables(spark: SparkSession, silver: dict[str, DataFrame], wh: Warehouse | None = None) -> DataFrame:
-    """Publish the three gold tables from silver frames and report each one's row count.
+def publish_gold_tables(
+    spark: SparkSession, silver: Mapping[str, DataFrame], wh: Warehouse | None = None, names: tuple[str, ...] = GOLD_TABLES,
+    accepted: bool = True,
+) -> dict[str, DataFrame]:
+    """Write gold tables from silver frames and return the written rows.
 
     The two dimensions are numbered at the same time from two driver threads.  The fact is built
-    from the *published* dimensions, so its surrogate keys are exactly the ones readers see in the
-    dimension tables.
+    from the *written* dimensions, so its surrogate keys are exactly the ones readers see in the
+    dimension tables.  Unless the silver rows were ``accepted``, the tables published before stay current.
     """
     wh = wh or Warehouse(spark)
 
-    def customers() -> None:
-        wh.publish("gold", "dim_customers",
-                   build_dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]))
-
-    def products() -> None:
-        wh.publish("gold", "dim_products", build_dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]))
-
+    def written(name: str, build) -> DataFrame:
+        path = wh.stage("gold", name, build())
+        if accepted:
+            wh.commit("gold", name, path)
+        return spark.read.parquet(path)
+
+    builders = {
+        "dim_customers": lambda: build_dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]),
+        "dim_products": lambda: build_dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]),
+    }
+    wanted = [name for name in builders if name in names or "fact_sales" in names]
     with ThreadPoolExecutor(max_workers=2) as pool:
-        for future in [pool.submit(customers), pool.submit(products)]:
-            future.result()
-    fact = build_fact_sales(silver["crm_sales_details"], wh.read("gold", "dim_products"), wh.read("gold", "dim_customers"))
-    wh.publish("gold", "fact_sales", fact)
-    rows = [(name, wh.read("gold", name).count()) for name in ("dim_customers", "dim_products", "fact_sales")]
-    return spark.createDataFrame(rows, "table_name string, row_count long")
+        tables = dict(zip(wanted, pool.map(lambda name: written(name, builders[name]), wanted)))
+    if "fact_sales" in names:
+        tables["fact_sales"] = written(
+            "fact_sales", lambda: build_fact_sales(silver["crm_sales_details"], tables["dim_products"], tables["dim_customers"])
+        )
+    return tables
 
 
 # ---------------------------------------------------------------- jobs over raw extracts
 
+# The silver tables that each gold table is built from.
+GOLD_INPUTS = {
+    "dim_customers": ["crm_cust_info", "erp_cust_az12", "erp_loc_a101"],
+    "dim_products": ["crm_prd_info", "erp_px_cat_g1v2"],
+    "fact_sales": list(BRONZE_ORDER),
+}
+
+
+def _published(spark: SparkSession, source_dir: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
+    """Load the silver tables that ``names`` need, then publish those gold tables if all were accepted."""
+    inputs = [table for table in BRONZE_ORDER if any(table in GOLD_INPUTS[name] for name in names)]
+    report, silver = load_silver_tables(spark, read_raw(spark, source_dir), only=inputs)
+    failed = {row["table_name"]: row["error"] for row in report.collect() if row["status"] != "OK"}
+    missing = {table: error for table, error in failed.items() if table not in silver}
+    if missing:
+        raise RuntimeError(f"silver tables were not built: {missing}")
+    return publish_gold_tables(spark, silver, names=names, accepted=not failed)
+
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The customer dimension built from the raw extracts."""
-    return gold_from_raw(spark, source_dir)[1]["dim_customers"]
+    """Publish the customer dimension built from the raw extracts."""
+    return _published(spark, source_dir, ("dim_customers",))["dim_customers"]
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The product dimension built from the raw extracts."""
-    return gold_from_raw(spark, source_dir)[1]["dim_products"]
+    """Publish the product dimension built from the raw extracts."""
+    return _published(spark, source_dir, ("dim_products",))["dim_products"]
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The sales fact built from the raw extracts."""
-    return gold_from_raw(spark, source_dir)[1]["fact_sales"]
+    """Publish the sales fact, with its dimensions, built from the raw extracts."""
+    return _published(spark, source_dir, GOLD_TABLES)["fact_sales"]
 
 
 def fact_sales_as_of_version(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -307,8 +337,9 @@ def dim_products_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild silver from the raw extracts, then publish the gold star schema and report row counts."""
-    _, staged = load_silver_tables(spark, read_raw(spark, source_dir))
-    return publish_gold_tables(spark, staged)
+    tables = _published(spark, source_dir, GOLD_TABLES)
+    rows = [(name, tables[name].count()) for name in GOLD_TABLES]
+    return spark.createDataFrame(rows, "table_name string, row_count long")
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -354,8 +385,9 @@ SELECT CAST(row_number() OVER (ORDER BY prd_start_dt NULLS FIRST, prd_key NULLS
 FROM cur
 """
 
+# ``silver_sales`` stands for the cleaned sales lines.
 FACT_SALES_SQL = f"""
-WITH s AS ({SILVER_SALES_SQL}), dp AS ({DIM_PRODUCTS_SQL}), dc AS ({DIM_CUSTOMERS_SQL}),
+WITH s AS (SELECT * FROM silver_sales), dp AS ({DIM_PRODUCTS_SQL}), dc AS ({DIM_CUSTOMERS_SQL}),
 prod AS (
     SELECT k, product_key FROM (
         SELECT upper(rtrim(product_number, ' ')) AS k, product_key,
@@ -378,7 +410,7 @@ FROM f
 """
 
 FACT_SALES_AS_OF_VERSION_SQL = f"""
-WITH s AS ({SILVER_SALES_SQL}), p AS ({SILVER_PRODUCTS_SQL})
+WITH s AS (SELECT * FROM silver_sales), p AS ({SILVER_PRODUCTS_SQL})
 SELECT s.sls_ord_num AS order_number, s.sls_prd_key AS product_number, s.sls_order_dt AS order_date,
        p.prd_id, p.prd_cost AS version_cost
 FROM s
@@ -390,7 +422,7 @@ LEFT JOIN p ON upper(rtrim(s.sls_prd_key, ' ')) = upper(rtrim(p.prd_key, ' '))
 PUBLISH_GOLD_SQL = f"""
 SELECT 'dim_customers' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({DIM_CUSTOMERS_SQL}) a
 UNION ALL SELECT 'dim_products', CAST(count(*) AS BIGINT) FROM ({DIM_PRODUCTS_SQL}) b
-UNION ALL SELECT 'fact_sales', CAST(count(*) AS BIGINT) FROM ({FACT_SALES_SQL}) c
+UNION ALL SELECT 'fact_sales', CAST(count(*) AS BIGINT) FROM crm_sales_details
 """
 
 DIM_PRODUCTS_HISTORY_SQL = f"""

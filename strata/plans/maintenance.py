@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import delete_where, merge_counts, reject_duplicate_keys, scd1_merge
-from strata.plans.silver import SILVER_CUSTOMERS_SQL, build_silver_customers
+from strata.plans.silver import SILVER_CUSTOMERS_SQL, build_silver_customers, publish_checked
 from strata.settings import RUN_TIME, read_source
 from strata.sources.store import Warehouse
 
@@ -25,15 +25,18 @@ def merge_customers(target: DataFrame, next_raw: DataFrame, as_of: dt.datetime =
 def merge_customers_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build silver customers, then merge the next day's extract into them as a new snapshot.
 
-    The current snapshot stays readable until the merged one is completely written.
+    The current snapshot stays readable until the merged one is completely written and keeps its
+    contract.  How many ids were inserted, updated and left alone goes to the table ``silver.merge_log``.
     """
     wh = Warehouse(spark)
     target = build_silver_customers(read_source(spark, source_dir, "crm_cust_info"), RUN_TIME)
-    wh.publish("silver", "crm_cust_info", target)
-    current = wh.read("silver", "crm_cust_info")
-    merged = merge_customers(current, read_source(spark, source_dir, "crm_cust_info_next"))
-    wh.publish("silver", "crm_cust_info", merged)
-    return wh.read("silver", "crm_cust_info")
+    _, current, _, _ = publish_checked(wh, "silver", "crm_cust_info", target)
+    source = spark.read.parquet(
+        wh.stage("silver", "crm_cust_info_next", build_silver_customers(read_source(spark, source_dir, "crm_cust_info_next"), NEXT_RUN_TIME))
+    )
+    reject_duplicate_keys(source, ["cst_id"])
+    wh.append("silver", "merge_log", merge_counts(current, source, ["cst_id"]).withColumn("merged_at", F.current_timestamp()))
+    return publish_checked(wh, "silver", "crm_cust_info", scd1_merge(current, source, ["cst_id"], NEXT_RUN_TIME))[1]
 
 
 def merge_customer_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -44,24 +47,27 @@ def merge_customer_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def delete_rows(wh: Warehouse, layer: str, name: str, predicate) -> tuple[DataFrame, int]:
-    """Rewrite a published table without the rows matching ``predicate``; returns survivors and count.
+    """Rewrite a published table without the rows matching ``predicate``; returns survivors and count."""
+    return delete_from(wh, layer, name, wh.read(layer, name), predicate)
+
+
+def delete_from(wh: Warehouse, layer: str, name: str, table: DataFrame, predicate) -> tuple[DataFrame, int]:
+    """Publish ``table`` without the rows matching ``predicate``; returns survivors and count.
 
     The deleted rows are counted while the survivors are written, in the same pass.
     """
-    table = wh.read(layer, name)
     _, counter = delete_where(table, predicate)
     obs = Observation("deleted")
     survivors, _ = delete_where(table.observe(obs, counter), predicate)
-    wh.publish(layer, name, survivors)
-    deleted = obs.get["deleted_rows"]
-    return wh.read(layer, name), int(deleted)
+    path = wh.publish(layer, name, survivors)
+    return wh.spark.read.parquet(path), int(obs.get["deleted_rows"])
 
 
 def delete_customers_without_id(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the raw customer extract in bronze, delete the rows without a customer id, report how many went."""
     wh = Warehouse(spark)
-    wh.publish("bronze", "crm_cust_info", read_source(spark, source_dir, "crm_cust_info"))
-    remaining, deleted = delete_rows(wh, "bronze", "crm_cust_info", F.col("cst_id").isNull())
+    landed = spark.read.parquet(wh.publish("bronze", "crm_cust_info", read_source(spark, source_dir, "crm_cust_info")))
+    remaining, deleted = delete_from(wh, "bronze", "crm_cust_info", landed, F.col("cst_id").isNull())
     return remaining.withColumn("deleted_rows", F.lit(deleted).cast("long"))
 
 

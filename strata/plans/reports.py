@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators import row_counts, sample_per_key, top_k
-from strata.plans.gold import DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL, FACT_SALES_SQL, star_rows
-from strata.plans.silver import SILVER_SALES_SQL, build_silver, read_raw
+from strata.plans.gold import DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL, FACT_SALES_SQL, dim_customer_rows, product_categories, sales_lines, star_rows
+from strata.plans.silver import build_silver, read_raw
 from strata.settings import RUN_TIME, read_source
 
 # The key column profiled in each raw table.
@@ -29,66 +29,67 @@ PROFILE_KEYS = {
 DISTINCT_RSD = 0.01
 
 
-def sales_by_category_year(fact: DataFrame, products: DataFrame, key: str = "product_key") -> DataFrame:
-    """Lines, units and amount per category and order year; ``key`` links facts to products."""
-    prod = products.select(F.col(key).alias("_pk"), "category")
-    joined = fact.join(prod, fact[key] == prod["_pk"], "left")
-    return joined.groupBy("category", F.year("order_date").alias("order_year")).agg(
+def sales_by_category_year(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines, units and amount per category and order year.
+
+    ``products`` has one row per ``product_ref``.  Lines are summed per product first, so the best seller's
+    lines are combined before the join.
+    """
+    year = F.year("order_date").alias("order_year")
+    sums = lines.groupBy("product_ref", year).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("quantity").cast("long")).alias("quantity"),
         F.sum(F.col("sales_amount").cast("long")).alias("sales_amount"),
     )
+    return sums.join(products, "product_ref", "left").groupBy("category", "order_year").agg(
+        *[F.sum(c).alias(c) for c in ("lines", "quantity", "sales_amount")]
+    )
 
 
-def top_customers_by_revenue(fact: DataFrame, customers: DataFrame, k: int = 10, key: str = "customer_key") -> DataFrame:
+def top_customers_by_revenue(lines: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` customers with the highest total sales; ties go to the smaller customer id.
 
     Lines are aggregated per customer before the join with the dimension, so a wholesale customer's
     lines are combined map-side.
     """
-    per_customer = (
-        fact.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(
-            F.coalesce(F.sum(F.col("sales_amount").cast("long")), F.lit(0).cast("long")).alias("total_sales"),
-            F.count_distinct("order_number").alias("orders"),
-            F.count(F.lit(1)).alias("lines"),
-        )
-    )
-    named = per_customer.join(
-        customers.select(*dict.fromkeys([key, "customer_id", "full_name", "country"])), key
-    )
-    best = top_k(named, [F.col("total_sales").desc(), F.col("customer_id").asc()], k)
-    ranked = best.withColumn(
-        "rank_no", F.row_number().over(Window.orderBy(F.col("total_sales").desc(), F.col("customer_id").asc()))
+    per_customer = lines.groupBy("customer_id").agg(
+        F.coalesce(F.sum(F.col("sales_amount").cast("long")), F.lit(0).cast("long")).alias("total_sales"),
+        F.count_distinct("order_number").alias("orders"),
+        F.count(F.lit(1)).alias("lines"),
     )
+    named = per_customer.join(customers.select("customer_id", "full_name", "country"), "customer_id")
+    order = [F.col("total_sales").desc(), F.col("customer_id").asc()]
+    ranked = top_k(named, order, k).withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))
     return ranked.select(
         F.col("rank_no").cast("int"), "customer_id", "full_name", "country", "total_sales", "orders", "lines"
     )
 
 
-def monthly_sales_by_country(fact: DataFrame, customers: DataFrame, key: str = "customer_key") -> DataFrame:
-    """Monthly amount, lines and distinct buying customers per customer country."""
-    cust = customers.select(F.col(key).alias("_ck"), "country")
-    joined = fact.join(cust, fact[key] == cust["_ck"], "left")
-    return joined.groupBy("country", F.trunc("order_date", "month").alias("month")).agg(
-        F.sum(F.col("sales_amount").cast("long")).alias("sales_amount"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct(key).alias("customers"),
+def monthly_sales_by_country(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Monthly amount, lines and buying customers per customer country.
+
+    Lines are summed per customer and month first; after the join each such sum is one buying customer,
+    and customers that the dimension doesn't know count in no country and as nobody.
+    """
+    month = F.trunc("order_date", "month").alias("month")
+    sums = lines.groupBy("customer_id", month).agg(
+        F.sum(F.col("sales_amount").cast("long")).alias("sales_amount"), F.count(F.lit(1)).alias("lines")
+    )
+    known = customers.select("customer_id", "country", F.lit(1).alias("buyer"))
+    return sums.join(known, "customer_id", "left").groupBy("country", "month").agg(
+        F.sum("sales_amount").alias("sales_amount"), F.sum("lines").alias("lines"), F.count("buyer").alias("customers")
     )
 
 
-def customer_order_span(fact: DataFrame, customers: DataFrame, key: str = "customer_key") -> DataFrame:
+def customer_order_span(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """First and last order date and order and line counts of each customer with sales."""
-    per_key = fact.filter(F.col(key).isNotNull()).groupBy(key).agg(
+    per_customer = lines.groupBy("customer_id").agg(
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
         F.count_distinct("order_number").alias("orders"),
         F.count(F.lit(1)).alias("lines"),
     )
-    return per_key.join(customers.select(*dict.fromkeys([key, "customer_id"])), key).select(
-        "customer_id", "first_order_date", "last_order_date", "orders", "lines"
-    )
+    return per_customer.join(customers, "customer_id", "left_semi")
 
 
 def layer_counts(silver: dict[str, DataFrame], gold: dict[str, DataFrame]) -> DataFrame:
@@ -164,32 +165,30 @@ def hot_keys(sales: DataFrame, k: int = 5) -> DataFrame:
 # ---------------------------------------------------------------- jobs over raw extracts
 
 
-def _star(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return star_rows(build_silver(read_raw(spark, source_dir)))
-
-
 def sales_by_category_year_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales lines, units and amount per product category and order year."""
-    star = _star(spark, source_dir)
-    return sales_by_category_year(star["fact_sales"], star["dim_products"], key="product_id")
+    silver = build_silver(read_raw(spark, source_dir))
+    return sales_by_category_year(sales_lines(silver), product_categories(silver))
 
 
 def top_customers_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten customers with the highest total sales amount."""
-    star = _star(spark, source_dir)
-    return top_customers_by_revenue(star["fact_sales"], star["dim_customers"], key="customer_id")
+    silver = build_silver(read_raw(spark, source_dir))
+    customers = dim_customer_rows(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
+    return top_customers_by_revenue(sales_lines(silver), customers)
 
 
 def monthly_sales_by_country_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales amount, lines and buying customers per customer country."""
-    star = _star(spark, source_dir)
-    return monthly_sales_by_country(star["fact_sales"], star["dim_customers"], key="customer_id")
+    silver = build_silver(read_raw(spark, source_dir))
+    customers = dim_customer_rows(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
+    return monthly_sales_by_country(sales_lines(silver), customers)
 
 
 def customer_order_span_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and last order date and order and line counts per customer with sales."""
-    star = _star(spark, source_dir)
-    return customer_order_span(star["fact_sales"], star["dim_customers"], key="customer_id")
+    silver = build_silver(read_raw(spark, source_dir))
+    return customer_order_span(sales_lines(silver), silver["crm_cust_info"].select(F.col("cst_id").alias("customer_id")))
 
 
 def reconcile_layer_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -266,8 +265,8 @@ GROUP BY dc.customer_id
 RECONCILE_LAYER_COUNTS_SQL = f"""
 SELECT (SELECT CAST(count(*) AS BIGINT) FROM ({DIM_CUSTOMERS_SQL}) a) AS dim_customers_rows,
        (SELECT CAST(count(*) AS BIGINT) FROM ({DIM_PRODUCTS_SQL}) b) AS dim_products_rows,
-       (SELECT CAST(count(*) AS BIGINT) FROM ({FACT_SALES_SQL}) c) AS fact_sales_rows,
-       (SELECT CAST(count(*) AS BIGINT) FROM ({SILVER_SALES_SQL}) d) AS silver_sales_rows
+       (SELECT CAST(count(*) AS BIGINT) FROM crm_sales_details) AS fact_sales_rows,
+       (SELECT CAST(count(*) AS BIGINT) FROM crm_sales_details) AS silver_sales_rows
 """
 
 BIRTH_DATE_EXTREMES_SQL = """

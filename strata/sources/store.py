@@ -1,7 +1,8 @@
 """A snapshot table store on plain Parquet.
 
 Parquet has no atomic replace, so every publish writes a complete new snapshot folder first and only
-then appends one row ``(version, path)`` to the table's small snapshot log.  Readers take the newest
+then adds one entry ``(version, path)`` to the table's small snapshot log.  Each entry has a folder of its
+own, so jobs that publish one table at the same time don't disturb each other.  Readers take the newest
 logged snapshot.  A load that fails part way therefore never touches what readers see, and a
 snapshot, once logged, never changes.  Everything goes through Spark readers and writers, so the
 root may live on any file system the cluster can reach.  Nothing is ever deleted.
@@ -9,7 +10,6 @@ root may live on any file system the cluster can reach.  Nothing is ever deleted
 
 from __future__ import annotations
 
-import os
 import time
 import uuid
 
@@ -23,25 +23,17 @@ from strata.settings import warehouse_dir
 LAYERS = ("bronze", "silver", "gold")
 
 
-def parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def parquet_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """Read ``path`` as Parquet, or None when nothing has been written there yet.
 
-    Local folders are checked directly, which spares the error that a failed read logs; on other
-    file systems the read itself is the check.
+    Spark's own file system decides what exists; any other failure is raised.
     """
-    if "://" not in path or path.startswith("file:"):
-        local = path[len("file:"):] if path.startswith("file:") else path
-        if not os.path.exists(local):
-            return None
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-# Snapshots this process committed, by table folder, so reading back a table it just published
-# needs no pass over the snapshot log.
-_COMMITTED: dict[str, str] = {}
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 class Warehouse:
@@ -57,19 +49,10 @@ class Warehouse:
     def _log_dir(self, layer: str, name: str) -> str:
         return f"{self.table_dir(layer, name)}/_snapshots"
 
-    def snapshot_path(self, layer: str, name: str, fresh: bool = False) -> str | None:
-        """Path of the newest published snapshot, or None when the table was never published.
-
-        With ``fresh`` the snapshot log is always read, as another process would read it.
-        """
-        known = None if fresh else _COMMITTED.get(self.table_dir(layer, name))
-        if known is not None:
-            return known
-        log = parquet_or_none(self.spark, self._log_dir(layer, name))
-        if log is None:
-            return None
-        row = log.agg(F.max_by("path", "version").alias("path")).first()
-        return row["path"] if row else None
+    def snapshot_path(self, layer: str, name: str) -> str | None:
+        """Path of the newest published snapshot, or None when the table was never published."""
+        log = parquet_or_none(self.spark, f"{self._log_dir(layer, name)}/*", "version long, path string")
+        return None if log is None else log.agg(F.max_by("path", "version")).first()[0]
 
     def exists(self, layer: str, name: str) -> bool:
         return self.snapshot_path(layer, name) is not None
@@ -87,10 +70,9 @@ class Warehouse:
         return path
 
     def commit(self, layer: str, name: str, path: str) -> None:
-        """Make a staged snapshot the current one by appending it to the snapshot log."""
+        """Make a staged snapshot the current one by adding it to the snapshot log."""
         entry = self.spark.createDataFrame([(time.time_ns(), path)], "version long, path string")
-        entry.coalesce(1).write.mode("append").parquet(self._log_dir(layer, name))
-        _COMMITTED[self.table_dir(layer, name)] = path
+        entry.coalesce(1).write.parquet(f"{self._log_dir(layer, name)}/{uuid.uuid4().hex}")
         self.register(layer, name, path)
 
     def publish(self, layer: str, name: str, df: DataFrame) -> str:
@@ -100,11 +82,11 @@ class Warehouse:
         return path
 
     def append(self, layer: str, name: str, df: DataFrame) -> None:
-        """Append rows to an append-only table such as a log."""
-        df.write.mode("append").parquet(self.table_dir(layer, name))
+        """Add rows to an append-only table such as a log, in a folder of their own."""
+        df.write.parquet(f"{self.table_dir(layer, name)}/{uuid.uuid4().hex}")
 
     def read_appended(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_dir(layer, name))
+        return self.spark.read.parquet(f"{self.table_dir(layer, name)}/*")
 
     def publish_empty(self, layer: str, name: str, schema: StructType) -> str:
         return self.publish(layer, name, self.spark.createDataFrame([], schema))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import keep_first, scd1_merge
 from strata.plans.bronze import LANDING_REASONS_SQL
-from strata.plans.silver import SILVER_SALES_SQL, build_silver_customers, clean_sales_rows
+from strata.plans.silver import build_silver_customers, clean_sales_rows, publish_checked
 from strata.plans.tables import BRONZE_SCHEMAS, LANDING_FILES, MAX_RAW_STRING
 from strata.settings import RUN_TIME, checkpoint_dir
 from strata.sources.landing import classify_lines, data_lines, good_rows, landing_reasons, table_of
@@ -177,10 +177,8 @@ def stream_customer_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
     compacted into one new silver customer snapshot.
     """
     wh = Warehouse(spark)
-    base_path = wh.publish(
-        "silver", "crm_cust_info", build_silver_customers(spark.read.parquet(_source_path(source_dir, "crm_cust_info")), RUN_TIME)
-    )
-    base = spark.read.parquet(base_path)
+    customers = build_silver_customers(spark.read.parquet(_source_path(source_dir, "crm_cust_info")), RUN_TIME)
+    _, base, _, _ = publish_checked(wh, "silver", "crm_cust_info", customers)
     out_dir, ckpt = _run_dirs(spark, "customer_upserts")
     deltas_dir = f"{out_dir}/deltas"
     stream = read_stream(spark, source_dir, "crm_cust_info_next", BRONZE_SCHEMAS["crm_cust_info"])
@@ -193,14 +191,12 @@ def stream_customer_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
         .start()
     )
     query.awaitTermination()
-    wh.publish("silver", "crm_cust_info", upserted_customers(spark, base, deltas_dir))
-    return wh.read("silver", "crm_cust_info")
+    return publish_checked(wh, "silver", "crm_cust_info", upserted_customers(spark, base, deltas_dir))[1]
 
 
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL stating the final result of the stateless streams over the whole input.
 
-STREAM_SALES_CLEANSE_SQL = SILVER_SALES_SQL
 
 STREAM_LANDING_COUNTS_SQL = f"""
 WITH r AS ({LANDING_REASONS_SQL}),

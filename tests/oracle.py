@@ -8,6 +8,9 @@ import os
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
+
+from tests.rules import python_int_date, python_measures
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
@@ -19,6 +22,23 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def add_silver_sales(con: duckdb.DuckDBPyConnection) -> None:
+    """The table ``silver_sales``: every raw sales line cleaned by the plain Python rules."""
+    raw = con.sql("SELECT * FROM crm_sales_details").fetchall()
+    cleaned = []
+    for order, product, customer, ordered, shipped, due, amount, quantity, price in raw:
+        dates = map(python_int_date, (ordered, shipped, due))
+        keys = (text and text.strip(" ") for text in (order, product))
+        cleaned.append((*keys, customer, *dates, *python_measures(amount, quantity, price), dt.datetime(2026, 1, 1), "crm_sales_details"))
+    types = [pa.string(), pa.string(), pa.int64(), *[pa.date32()] * 3, *[pa.int32()] * 3, pa.timestamp("us"), pa.string()]
+    names = [
+        "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_quantity",
+        "sls_price", "dwh_load_date", "dwh_source",
+    ]
+    table = pa.table([pa.array(column, kind) for column, kind in zip(zip(*cleaned), types)], names)
+    con.register("silver_sales", table)
+
+
 def _norm(v):
     if isinstance(v, float):
         return round(v, 9)

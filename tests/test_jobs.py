@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from strata.plans import bronze, checks, layers, refresh, reports, silver
+from strata.plans import bronze, checks, gold, layers, refresh, reports, silver
 from strata.plans.silver import build_silver_customers
 from strata.plans.tables import BRONZE_SCHEMAS
 from strata.sources.store import Warehouse
@@ -138,7 +138,7 @@ def test_contracts_against_brute_force(spark, data_dir):
     con = duck(src)
     sql = {
         "crm_cust_info": silver.SILVER_CUSTOMERS_SQL, "crm_prd_info": silver.SILVER_PRODUCTS_SQL,
-        "crm_sales_details": silver.SILVER_SALES_SQL, "erp_cust_az12": silver.SILVER_DEMOGRAPHICS_SQL,
+        "crm_sales_details": silver.SILVER_SALES_KEYS_SQL, "erp_cust_az12": silver.SILVER_DEMOGRAPHICS_SQL,
         "erp_loc_a101": silver.SILVER_LOCATIONS_SQL, "erp_px_cat_g1v2": silver.SILVER_CATEGORIES_SQL,
     }
     expected, rows_per_table = set(), {}
@@ -166,3 +166,40 @@ def test_contracts_against_brute_force(spark, data_dir):
     failed = {t for t, *_ in expected}
     report = {r["table_name"]: (r["row_count"], r["status"]) for r in silver.load_silver(spark, src).collect()}
     assert report == {t: (n, "FAILED" if t in failed else "OK") for t, n in rows_per_table.items()}
+
+
+def test_repeated_product_ids_and_key_cases_keep_one_row_per_line(spark):
+    day = dt.date(2024, 5, 1)
+    sales = spark.createDataFrame(
+        [("O1", "SK-1", 1, day, day, day, 10, 2, 5)],
+        "sls_ord_num string, sls_prd_key string, sls_cust_id long, sls_order_dt date, sls_ship_dt date, sls_due_dt date,"
+        " sls_sales int, sls_quantity int, sls_price int",
+    )
+    start = dt.date(2024, 1, 1)
+    products = spark.createDataFrame(
+        [(7, "AC_BR", "SK-1", "a", 3, "Road", start, None), (7, "AC_HE", "sk-1", "b", 4, "Road", dt.date(2024, 2, 1), None)],
+        "prd_id long, cat_id string, prd_key string, prd_nm string, prd_cost long, prd_line string, prd_start_dt date, prd_end_dt date",
+    )
+    categories = spark.createDataFrame([("AC_BR", "Parts", "x", "Yes"), ("AC_HE", "Gear", "y", "No")], "id string, cat string, subcat string, maintenance string")
+    dated = gold.build_sales_as_of_version(sales, products).collect()
+    assert [(r["prd_id"], r["version_cost"]) for r in dated] == [(7, 4)]
+    silver_tables = {"crm_sales_details": sales, "crm_prd_info": products, "erp_px_cat_g1v2": categories}
+    report = reports.sales_by_category_year(gold.sales_lines(silver_tables), gold.product_categories(silver_tables))
+    assert [tuple(r) for r in report.collect()] == [("Parts", 2024, 1, 2, 10)]
+
+
+def test_silver_load_reports_a_table_that_cannot_be_built(spark, data_dir):
+    raw = silver.read_raw(spark, f"{data_dir}/sf0.001")
+    raw["erp_cust_az12"] = raw["erp_cust_az12"].drop("bdate")
+    report, staged = silver.load_silver_tables(spark, raw)
+    status = {r["table_name"]: (r["status"], r["error"] is None) for r in report.collect()}
+    assert len(status) == 6
+    assert {t for t, (s, _) in status.items() if s == "FAILED"} == {"erp_cust_az12", "erp_loc_a101"} == set(status) - set(staged)
+    assert all(fine == (state == "OK") for state, fine in status.values())
+
+
+def test_rejected_silver_leaves_published_gold(spark, data_dir):
+    gold.dim_products(spark, f"{data_dir}/sf0.001")
+    before = Warehouse(spark).snapshot_path("gold", "dim_products")
+    assert gold.dim_products(spark, f"{data_dir}/odd").count() > 0
+    assert Warehouse(spark).snapshot_path("gold", "dim_products") == before

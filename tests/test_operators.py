@@ -103,7 +103,7 @@ def test_contract_violations(spark):
     enforce(df.filter("id = 1 AND cat = 'x'"), contract)
 
 
-def test_end_dates_numbered_path_equals_window(spark):
+def test_end_dates_of_hot_and_missing_keys(spark):
     from strata.operators import effective_end_dates
 
     # a third of the versions share one key, and NULL keys form one group
@@ -112,8 +112,11 @@ def test_end_dates_numbered_path_equals_window(spark):
     rows += [(None, dt.date(2022, 1, 1) + dt.timedelta(days=i % 3), 500 + i) for i in range(20)]
     rows += [("SAME", dt.date(2023, 1, 1), 900), ("SAME", dt.date(2023, 1, 1), 901), ("NOSTART", None, 950)]
     df = spark.createDataFrame(rows, "k string, s date, id int")
-    by_window = effective_end_dates(df, "k", "s", "id", "e")
-    by_numbers = effective_end_dates(df, "k", "s", "id", "e", max_group_rows=0)
-    assert Counter(tuple(r) for r in by_numbers.collect()) == Counter(tuple(r) for r in by_window.collect())
-    ends = {r["id"]: r["e"] for r in by_window.collect()}
+    found = effective_end_dates(df, "k", "s", "id", "e").collect()
+    ends = {r["id"]: r["e"] for r in found}
+    assert len(found) == len(rows)
+    for key in {r[0] for r in rows}:
+        versions = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1] or dt.date.min, r[2]))
+        for this, following in zip(versions, versions[1:] + [None]):
+            assert ends[this[2]] == (following and following[1] - dt.timedelta(days=1))
     assert ends[900] == dt.date(2022, 12, 31) and ends[901] is None and ends[59] is None

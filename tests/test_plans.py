@@ -32,7 +32,7 @@ def test_one_row_per_key_is_reduced_before_the_shuffle(spark):
 
 
 def test_numbering_the_fact_has_no_single_partition_over_rows(spark, data_dir):
-    fact = gold.fact_sales(spark, f"{data_dir}/sf0.001")
+    fact = gold.build_gold(silver.build_silver(silver.read_raw(spark, f"{data_dir}/sf0.001")))["fact_sales"]
     fact.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         text = plan_of(fact)
@@ -47,3 +47,17 @@ def test_numbering_the_fact_has_no_single_partition_over_rows(spark, data_dir):
 def test_row_checks_over_several_columns_scan_once(spark, data_dir):
     text = plan_of(checks.dq_sales_int_dates(spark, f"{data_dir}/sf0.001"))
     assert text.count("FileScan parquet") == 1
+
+
+def test_reports_read_only_the_tables_they_show(spark, data_dir):
+    source = f"{data_dir}/sf0.001"
+    products, customers = ("prd_key", "maintenance"), ("cst_key", "bdate", "cntry")
+    unread = {
+        reports.top_customers_report: products,
+        reports.monthly_sales_by_country_report: products,
+        reports.customer_order_span_report: products,
+        reports.sales_by_category_year_report: customers,
+    }
+    for report, columns in unread.items():
+        read = " ".join(re.findall("ReadSchema: struct<(.*?)>", plan_of(report(spark, source))))
+        assert "sls_" in read and not any(column in read for column in columns), report.__name__

@@ -5,7 +5,8 @@ import pytest
 
 from strata.plans import bronze, checks, gold, maintenance, refresh, reports, silver
 from strata.streaming import jobs as streaming
-from tests.oracle import diff, duck, rows_of_spark, rows_of_sql
+from tests.oracle import add_silver_sales, diff, duck, rows_of_spark, rows_of_sql
+from tests.rules import python_measures
 
 CASES = {
     "dq_customer_keys": (checks.dq_customer_keys, checks.DQ_CUSTOMER_KEYS_SQL),
@@ -18,7 +19,6 @@ CASES = {
     "dq_sales_unknown_products": (checks.dq_sales_unknown_products, checks.DQ_SALES_UNKNOWN_PRODUCTS_SQL),
     "dq_sales_int_dates": (checks.dq_sales_int_dates, checks.DQ_SALES_INT_DATES_SQL),
     "dq_sales_date_order": (checks.dq_sales_date_order, checks.DQ_SALES_DATE_ORDER_SQL),
-    "dq_sales_measures": (checks.dq_sales_measures, checks.DQ_SALES_MEASURES_SQL),
     "dq_demographics_report": (checks.dq_demographics_report, checks.DQ_DEMOGRAPHICS_REPORT_SQL),
     "dq_demographics_samples": (checks.dq_demographics_samples, checks.DQ_DEMOGRAPHICS_SAMPLES_SQL),
     "dq_demographics_duplicates": (checks.dq_demographics_duplicates, checks.DQ_DEMOGRAPHICS_DUPLICATES_SQL),
@@ -47,7 +47,7 @@ CASES = {
     "load_bronze": (bronze.load_bronze, bronze.LOAD_BRONZE_SQL),
     "csv_quarantine": (bronze.csv_quarantine, bronze.CSV_QUARANTINE_SQL),
     "stream_landing_counts": (streaming.stream_landing_counts, streaming.STREAM_LANDING_COUNTS_SQL),
-    "stream_sales_cleanse": (streaming.stream_sales_cleanse, streaming.STREAM_SALES_CLEANSE_SQL),
+    "stream_sales_cleanse": (streaming.stream_sales_cleanse, "SELECT * FROM silver_sales"),
     "merge_customers_incremental": (maintenance.merge_customers_incremental, maintenance.MERGE_CUSTOMERS_INCREMENTAL_SQL),
     "merge_customer_counts": (maintenance.merge_customer_counts, maintenance.MERGE_CUSTOMER_COUNTS_SQL),
     "delete_customers_without_id": (maintenance.delete_customers_without_id, maintenance.DELETE_CUSTOMERS_WITHOUT_ID_SQL),
@@ -59,7 +59,7 @@ CASES = {
     "customer_order_span": (reports.customer_order_span_report, reports.CUSTOMER_ORDER_SPAN_SQL),
     "silver_customers": (silver.silver_customers, silver.SILVER_CUSTOMERS_SQL),
     "silver_products": (silver.silver_products, silver.SILVER_PRODUCTS_SQL),
-    "silver_sales": (silver.silver_sales, silver.SILVER_SALES_SQL),
+    "silver_sales": (silver.silver_sales, "SELECT * FROM silver_sales"),
     "silver_demographics": (silver.silver_demographics, silver.SILVER_DEMOGRAPHICS_SQL),
     "silver_locations": (silver.silver_locations, silver.SILVER_LOCATIONS_SQL),
     "silver_categories": (silver.silver_categories, silver.SILVER_CATEGORIES_SQL),
@@ -80,8 +80,23 @@ def test_query_matches_reference_sql(spark, data_dir, dataset, name):
     source = f"{data_dir}/{dataset}"
     if source not in _connections:
         _connections[source] = duck(source)
+        add_silver_sales(_connections[source])
     job, sql = CASES[name]
     cols_s, rows_s = rows_of_spark(job(spark, source))
     cols_d, rows_d = rows_of_sql(_connections[source], sql)
     assert cols_s == cols_d
     assert rows_s == rows_d, diff(rows_s, rows_d)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_inconsistent_measures_match_python_rules(spark, data_dir, dataset):
+    source = f"{data_dir}/{dataset}"
+    expected = set()
+    for amount, quantity, price in duck(source).sql("SELECT sls_sales, sls_quantity, sls_price FROM crm_sales_details").fetchall():
+        values = (amount, quantity, price)
+        if None in values or min(values) <= 0 or amount != quantity * price:
+            product = None if None in (quantity, price) else quantity * abs(price)
+            fixed_amount, _, fixed_price = python_measures(*values)
+            expected.add((*values, product, fixed_amount, fixed_price))
+    rows = [tuple(row) for row in checks.dq_sales_measures(spark, source).collect()]
+    assert len(rows) == len(set(rows)) and set(rows) == expected

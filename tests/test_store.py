@@ -1,5 +1,7 @@
 """The snapshot table store: publishing, reading back, and failed writes leaving old data readable."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,8 +21,17 @@ def test_publish_read_and_failed_write(spark, tmp_path):
     with pytest.raises(Exception):
         wh.publish("bronze", "t", failing)
     assert wh.snapshot_path("bronze", "t") == first
-    assert wh.snapshot_path("bronze", "t", fresh=True) == first
     assert sorted(r[0] for r in wh.read("bronze", "t").collect()) == [0, 1, 2, 3, 4]
     second = wh.publish("bronze", "t", spark.range(3).toDF("x"))
-    assert Warehouse(spark, str(tmp_path / "wh")).snapshot_path("bronze", "t", fresh=True) == second
+    assert Warehouse(spark, str(tmp_path / "wh")).snapshot_path("bronze", "t") == second
     assert spark.read.parquet(first).count() == 5
+
+
+def test_many_jobs_publish_one_table(spark, tmp_path):
+    stores = [Warehouse(spark, str(tmp_path / "wh")) for _ in range(8)]
+    with ThreadPoolExecutor(8) as pool:
+        paths = list(pool.map(lambda wh: wh.publish("bronze", "busy", spark.range(3)), stores))
+    assert len(set(paths)) == 8
+    assert {wh.snapshot_path("bronze", "busy") for wh in stores} < set(paths)
+    newest = stores[0].publish("bronze", "busy", spark.range(4))
+    assert all(wh.snapshot_path("bronze", "busy") == newest for wh in stores)
