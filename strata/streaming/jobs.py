@@ -27,10 +27,11 @@ from strata.operators import keep_first, scd1_merge
 from strata.plans.bronze import LANDING_REASONS_SQL
 from strata.plans.silver import build_silver_customers, clean_sales_rows, publish_checked
 from strata.plans.tables import BRONZE_SCHEMAS, LANDING_FILES, MAX_RAW_STRING
-from strata.settings import RUN_TIME, checkpoint_dir
+from strata.settings import CHECKPOINT_CONF, RUN_TIME, checkpoint_dir
 from strata.sources.landing import classify_lines, data_lines, good_rows, landing_reasons, table_of
 from strata.sources.store import Warehouse, parquet_or_none
 
+QUARANTINE_TABLE, COUNTS_TABLE = "quarantine", "landing_counts"
 LANDING_SCHEMA = "file_name string, line_no long, line string"
 
 
@@ -39,14 +40,29 @@ def _source_path(source_dir: str, name: str) -> str:
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, schema) -> DataFrame:
-    """A streaming read of the extract ``<source_dir>/<name>.parquet``; new files of that name are picked up."""
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
+    """A streaming read of the extract ``<source_dir>/<name>.parquet``, a file or a folder of files.
+
+    Later deliveries are picked up as new files in the folder or beside it as ``<name>.<delivery>.parquet``.
+    """
+    return spark.readStream.schema(schema).parquet(f"{source_dir.rstrip('/')}/{name}{{.parquet,.*.parquet}}")
+
+
+def _checkpoint(spark: SparkSession, job: str, run_id: str) -> str:
+    """Where a run keeps its progress: the stream checkpoints of all runs lie beside the session's own."""
+    shared = spark.conf.get(CHECKPOINT_CONF, None) or checkpoint_dir(spark)
+    return f"{shared.rstrip('/')}/streams/{job}/{run_id}"
 
 
-def _run_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
-    """A fresh (output folder, checkpoint folder) pair for one run of a streaming job."""
-    run = uuid.uuid4().hex
-    return f"{Warehouse(spark).root}/streams/{job}/{run}", f"{checkpoint_dir(spark)}/streams/{job}/{run}"
+def stream_snapshot(wh: Warehouse, layer: str, name: str, run_id: str) -> str:
+    """The snapshot folder that one run fills batch by batch."""
+    return f"{wh.table_dir(layer, name)}/stream-{run_id}"
+
+
+def make_current(wh: Warehouse, layer: str, name: str, path: str) -> DataFrame:
+    """Publish a run's snapshot unless it is the current one already; returns its rows."""
+    if wh.snapshot_path(layer, name) != path:
+        wh.commit(layer, name, path)
+    return wh.spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------- sales cleansing
@@ -63,28 +79,46 @@ def start_sales_cleanse(stream: DataFrame, out_dir: str, ckpt: str, as_of: dt.da
     )
 
 
-def stream_sales_cleanse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean the raw sales lines as a stream; the result is the whole cleaned table."""
-    out_dir, ckpt = _run_dirs(spark, "sales_cleanse")
+def stream_sales_cleanse(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
+    """Clean the raw sales lines as a stream into the silver sales; the result is the whole table.
+
+    A new run starts an empty snapshot.  A run called again under its ``run_id`` cleans only what arrived
+    since it stopped and adds it to the same snapshot, each line once.
+    """
+    wh, run = Warehouse(spark), run_id or uuid.uuid4().hex
+    path = stream_snapshot(wh, "silver", "crm_sales_details", run)
     stream = read_stream(spark, source_dir, "crm_sales_details", BRONZE_SCHEMAS["crm_sales_details"])
-    start_sales_cleanse(stream, out_dir, ckpt).awaitTermination()
-    return spark.read.parquet(out_dir)
+    start_sales_cleanse(stream, path, _checkpoint(spark, "sales_cleanse", run)).awaitTermination()
+    return make_current(wh, "silver", "crm_sales_details", path)
 
 
 # ---------------------------------------------------------------- landed lines
 
 
-def landing_batch_writer(out_dir: str):
-    """foreachBatch function: load good lines, quarantine bad ones and count both per file."""
+def landing_batch_writer(wh: Warehouse, run_id: str):
+    """foreachBatch function: load good lines, quarantine bad ones and count both per file.
+
+    Every batch writes folders named after its id, so a batch that runs again replaces its own rows.
+    """
+
+    def folder(name: str, batch_id: int) -> str:
+        return f"{stream_snapshot(wh, 'bronze', name, run_id)}/batch={batch_id}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            load(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def load(batch: DataFrame, batch_id: int) -> None:
         for table, schema in BRONZE_SCHEMAS.items():
             good = good_rows(classify_lines(data_lines(batch, table, LANDING_FILES), schema, MAX_RAW_STRING), schema)
-            good.write.mode("overwrite").parquet(f"{out_dir}/bronze/{table}/batch={batch_id}")
+            good.write.mode("overwrite").parquet(folder(table, batch_id))
         reasons = landing_reasons(batch, BRONZE_SCHEMAS, LANDING_FILES, MAX_RAW_STRING)
         reasons.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason").write.mode(
             "overwrite"
-        ).parquet(f"{out_dir}/quarantine/batch={batch_id}")
+        ).parquet(folder(QUARANTINE_TABLE, batch_id))
         data_counts = reasons.groupBy("file_name", "bronze_table").agg(
             F.count_if(F.col("reason").isNull()).alias("rows_loaded"),
             F.count_if(F.col("reason").isNotNull()).alias("rows_rejected"),
@@ -95,32 +129,37 @@ def landing_batch_writer(out_dir: str):
             F.lit(0).cast("long").alias("rows_loaded"),
             F.lit(0).cast("long").alias("rows_rejected"),
         )
-        data_counts.unionByName(headers).write.mode("overwrite").parquet(f"{out_dir}/counts/batch={batch_id}")
+        data_counts.unionByName(headers).write.mode("overwrite").parquet(folder(COUNTS_TABLE, batch_id))
 
     return write
 
 
-def landing_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Running totals per file over every committed batch."""
+def landing_counts(counts: DataFrame) -> DataFrame:
+    """Running totals per file over every batch."""
     return (
-        spark.read.parquet(f"{out_dir}/counts")
+        counts
         .groupBy("file_name", "bronze_table")
         .agg(F.sum("rows_loaded").cast("long").alias("rows_loaded"), F.sum("rows_rejected").cast("long").alias("rows_rejected"))
     )
 
 
-def stream_landing_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ingest landed lines as a stream into bronze and quarantine; report loaded and rejected lines per file."""
-    out_dir, ckpt = _run_dirs(spark, "landing")
+def stream_landing_counts(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
+    """Ingest landed lines as a stream into the bronze tables and the quarantine; report lines per file.
+
+    A run called again under its ``run_id`` reads only what arrived since it stopped.  The bronze tables
+    say in ``batch`` which batch brought a row.
+    """
+    wh, run = Warehouse(spark), run_id or uuid.uuid4().hex
     stream = read_stream(spark, source_dir, "landing_files", LANDING_SCHEMA)
     query = (
-        stream.writeStream.foreachBatch(landing_batch_writer(out_dir))
-        .option("checkpointLocation", ckpt)
+        stream.writeStream.foreachBatch(landing_batch_writer(wh, run))
+        .option("checkpointLocation", _checkpoint(spark, "landing", run))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return landing_counts(spark, out_dir)
+    tables = {name: make_current(wh, "bronze", name, stream_snapshot(wh, "bronze", name, run)) for name in (*BRONZE_SCHEMAS, QUARANTINE_TABLE, COUNTS_TABLE)}
+    return landing_counts(tables[COUNTS_TABLE])
 
 
 # ---------------------------------------------------------------- customer upserts
@@ -170,23 +209,26 @@ def upserted_customers(spark: SparkSession, base: DataFrame, deltas_dir: str) ->
     return base.join(latest.select("cst_id"), "cst_id", "left_anti").unionByName(latest)
 
 
-def stream_customer_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_customer_upserts(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
     """Upsert the next customer extract, read as a stream, into freshly built silver customers.
 
     Batches write only their changes; when the stream has caught up, the base and the changes are
-    compacted into one new silver customer snapshot.
+    compacted into one new silver customer snapshot.  A run called again under its ``run_id`` keeps its
+    base and its changes and adds what arrived since it stopped.
     """
-    wh = Warehouse(spark)
-    customers = build_silver_customers(spark.read.parquet(_source_path(source_dir, "crm_cust_info")), RUN_TIME)
-    _, base, _, _ = publish_checked(wh, "silver", "crm_cust_info", customers)
-    out_dir, ckpt = _run_dirs(spark, "customer_upserts")
-    deltas_dir = f"{out_dir}/deltas"
+    wh, run = Warehouse(spark), run_id or uuid.uuid4().hex
+    folder = f"{wh.root}/streams/customer_upserts/{run}"
+    deltas_dir = f"{folder}/deltas"
+    base = parquet_or_none(spark, f"{folder}/base")
+    if base is None:
+        build_silver_customers(spark.read.parquet(_source_path(source_dir, "crm_cust_info")), RUN_TIME).write.parquet(f"{folder}/base")
+        base = spark.read.parquet(f"{folder}/base")
     stream = read_stream(spark, source_dir, "crm_cust_info_next", BRONZE_SCHEMAS["crm_cust_info"])
     query = (
         best_row_per_id(stream)
         .writeStream.outputMode("update")
         .foreachBatch(upsert_batch_writer(deltas_dir, base))
-        .option("checkpointLocation", ckpt)
+        .option("checkpointLocation", _checkpoint(spark, "customer_upserts", run))
         .trigger(availableNow=True)
         .start()
     )

@@ -203,3 +203,35 @@ def test_rejected_silver_leaves_published_gold(spark, data_dir):
     before = Warehouse(spark).snapshot_path("gold", "dim_products")
     assert gold.dim_products(spark, f"{data_dir}/odd").count() > 0
     assert Warehouse(spark).snapshot_path("gold", "dim_products") == before
+
+
+def test_streams_restart_with_files_that_arrive_later(spark, data_dir, tmp_path):
+    source, landing = str(tmp_path / "in"), str(tmp_path / "staged")
+    names = {"crm_sales_details": 2, "landing_files": 2, "crm_cust_info_next": 2, "crm_cust_info": 1}
+    for name, parts in names.items():
+        rows = spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
+        for part in range(parts):
+            half = rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(parts)) == part)
+            half.coalesce(1).write.parquet(f"{landing}/{part}/{name}")
+
+    def arrive(part: int) -> None:
+        for name, parts in names.items():
+            if part < parts:
+                (tmp_path / "in" / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+                file = next((tmp_path / "staged" / str(part) / name).glob("part-*.parquet"))
+                file.rename(tmp_path / "in" / f"{name}.parquet" / f"{part}.parquet")
+
+    jobs = (streaming.stream_sales_cleanse, streaming.stream_landing_counts, streaming.stream_customer_upserts)
+    arrive(0)
+    for job in jobs:
+        assert job(spark, source, run_id="restart").count() > 0
+    arrive(1)
+    sales, counts, customers = (job(spark, source, run_id="restart") for job in jobs)
+    whole = [job(spark, f"{data_dir}/sf0.001") for job in jobs]
+    assert sales.exceptAll(whole[0]).count() == 0 == whole[0].exceptAll(sales).count()
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, whole[1].collect()))
+    keys = ["cst_id", "dwh_hash_key"]
+    assert sorted(map(str, customers.select(keys).collect())) == sorted(map(str, whole[2].select(keys).collect()))
+    loaded = counts.where("bronze_table = 'crm_cust_info'").agg(F.sum("rows_loaded")).first()[0]
+    streaming.stream_landing_counts(spark, source, run_id="restart")
+    assert Warehouse(spark).read("bronze", "crm_cust_info").count() == loaded
