@@ -8,11 +8,14 @@ row per metric computed in a single scan.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions import key_norm, remove_chars, standardize_country, strip_prefix
+from strata.functions import differs_from_trimmed, int_date_out_of_range, key_norm, remove_chars, standardize_country, strip_prefix
 from strata.functions.measures import repaired_measures
 from strata.operators import labelled_counts, not_in_parent, orphans, top_k
 from strata.operators.profile import duplicate_surplus
@@ -39,6 +42,7 @@ from strata.plans.silver import (
     SILVER_SALES_KEYS_SQL,
     build_silver,
     build_silver_customers,
+    load_silver_tables,
     read_raw,
 )
 from strata.settings import RUN_TIME, read_source
@@ -345,64 +349,91 @@ def gold_future_birth_dates(customers: DataFrame, as_of: dt.datetime = RUN_TIME)
 # ---------------------------------------------------------------- suites
 
 
-def quality_suites(raw: dict[str, DataFrame], silver: dict[str, DataFrame], gold: dict[str, DataFrame] | None = None,
-                   as_of: dt.datetime = RUN_TIME) -> dict[str, dict[str, DataFrame]]:
-    """Every row check of the warehouse, by suite; each frame lists offending rows (empty means pass)."""
+def key_suites(silver: Mapping[str, DataFrame], gold: Mapping[str, DataFrame]) -> list[tuple[str, str, DataFrame]]:
+    """Checks that compare rows with each other: suite, name, and one row per failing key."""
     cust, prod, sales = silver["crm_cust_info"], silver["crm_prd_info"], silver["crm_sales_details"]
     demo, loc, cats = silver["erp_cust_az12"], silver["erp_loc_a101"], silver["erp_px_cat_g1v2"]
-    suites = {
-        "customers": {
-            "customer_keys": customer_key_check(cust),
-            "customer_whitespace": customer_whitespace_check(cust),
-        },
-        "products": {
-            "product_keys": product_key_check(prod),
-            "product_names": product_name_check(prod),
-            "product_costs": product_cost_check(prod),
-            "product_date_order": product_date_order_check(prod),
-        },
-        "sales": {
-            "sales_unknown_products": unknown_product_keys(sales, prod),
-            "sales_int_dates": sales_int_date_check(raw["crm_sales_details"]),
-            "sales_date_order": sales_date_order_check(sales),
-            "sales_measures": sales_measure_check(raw["crm_sales_details"]),
-        },
-        "demographics": {
-            "demographics_future_dob": demo.filter(F.col("bdate") > F.lit(_day(as_of))),
-            "demographics_invalid_gender": demo.filter(outside_domain("gen", GENDER_LABELS)),
-            "demographics_duplicate_cid": check_key(demo, "cid"),
-        },
-        "locations": {
-            "locations_duplicate_cid": check_key(loc, "cid"),
-            "locations_dash_in_cid": loc.filter(F.col("cid").contains("-")),
-        },
-        "categories": {
-            "categories_whitespace": category_whitespace(raw["erp_px_cat_g1v2"]),
-            "categories_duplicate_id": check_key(cats, "id"),
-        },
-    }
-    if gold is not None:
-        suites["gold"] = {
-            "gold_duplicate_keys": gold_duplicate_keys(gold),
-            "gold_negative_measures": gold_negative_measures(gold["fact_sales"]),
-            "gold_future_dates": gold_future_dates(gold["fact_sales"], as_of),
-            "gold_future_birth_dates": gold_future_birth_dates(gold["dim_customers"], as_of),
-            "gold_orphan_products": orphan_lines(sales, gold["dim_products"], "sls_prd_key", "product_number", "Orphan Product", True),
-            "gold_orphan_customers": orphan_lines(sales, gold["dim_customers"], "sls_cust_id", "customer_id", "Orphan Customer", False),
-        }
-    return suites
-
-
-def suite_summary(suites: dict[str, dict[str, DataFrame]]) -> DataFrame:
-    """One row per check: suite, check_name, failed_rows and PASS/FAIL; each count is its own aggregate."""
-    out = None
-    for suite, checks in suites.items():
-        for name, frame in checks.items():
-            row = frame.agg(F.count(F.lit(1)).alias("failed_rows")).select(
-                F.lit(suite).alias("suite"), F.lit(name).alias("check_name"), "failed_rows"
-            )
-            out = row if out is None else out.unionByName(row)
-    return out.withColumn("status", F.when(F.col("failed_rows") > 0, "FAIL").otherwise("PASS"))
+    return [
+        ("customers", "customer_keys", customer_key_check(cust)),
+        ("products", "product_keys", product_key_check(prod)),
+        ("sales", "sales_unknown_products", unknown_product_keys(sales, prod)),
+        ("demographics", "demographics_duplicate_cid", check_key(demo, "cid")),
+        ("demographics", "demographics_not_in_crm", orphans(demo, cust, key_norm("cid"), key_norm("cst_key"))),
+        ("locations", "locations_duplicate_cid", check_key(loc, "cid")),
+        ("locations", "locations_not_in_crm", orphans(loc, cust, key_norm("cid"), key_norm("cst_key"))),
+        ("locations", "locations_without_demographics", orphans(loc, demo, key_norm("cid"), key_norm("cid"))),
+        ("categories", "categories_duplicate_id", check_key(cats, "id")),
+        ("gold", "gold_duplicate_keys", gold_duplicate_keys(gold)),
+        ("gold", "gold_orphan_products", orphan_lines(sales, gold["dim_products"], "sls_prd_key", "product_number", "Orphan Product", True)),
+        ("gold", "gold_orphan_customers", orphan_lines(sales, gold["dim_customers"], "sls_cust_id", "customer_id", "Orphan Customer", False)),
+    ]
+
+
+def row_suites(
+    raw: Mapping[str, DataFrame], silver: Mapping[str, DataFrame], gold: Mapping[str, DataFrame], as_of: dt.datetime
+) -> list[tuple[str, DataFrame, dict[str, Column]]]:
+    """Checks that judge each row by itself: suite, table, and what makes a row fail, by check name."""
+    amount, quantity, price = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
+    cid, bdate, gen, today = F.col("cid"), F.col("bdate"), F.col("gen"), F.lit(_day(as_of))
+    spaces = lambda *columns: reduce(or_, [F.coalesce(differs_from_trimmed(c), F.lit(False)) for c in columns])
+    return [
+        ("customers", silver["crm_cust_info"], {"customer_whitespace": spaces("cst_firstname", "cst_lastname")}),
+        ("products", silver["crm_prd_info"], {
+            "product_names": spaces("prd_nm"),
+            "product_costs": F.col("prd_cost").isNull() | (F.col("prd_cost") < 0),
+            "product_date_order": out_of_order(["prd_start_dt", "prd_end_dt"]),
+        }),
+        ("sales", raw["crm_sales_details"], {
+            "sales_order_int_dates": int_date_out_of_range("sls_order_dt"),
+            "sales_ship_int_dates": int_date_out_of_range("sls_ship_dt"),
+            "sales_measures": amount.isNull() | quantity.isNull() | price.isNull() | (amount <= 0) | (quantity <= 0) | (price <= 0)
+            | (amount != quantity * price),
+        }),
+        ("sales", silver["crm_sales_details"], {"sales_date_order": out_of_order(["sls_order_dt", "sls_ship_dt", "sls_due_dt"])}),
+        ("demographics", silver["erp_cust_az12"], {
+            "demographics_null_cid": cid.isNull(),
+            "demographics_null_gender": gen.isNull(),
+            "demographics_future_dob": bdate > today,
+            "demographics_age_over_120": bdate < F.lit(_oldest_plausible(as_of)),
+            "demographics_invalid_gender": outside_domain(gen, GENDER_LABELS),
+            "demographics_gender_case": gen.isin(*WRONG_CASE_GENDER),
+            "demographics_long_cid": F.length(F.rtrim(cid)) > 20,
+            "demographics_cid_spaces": spaces("cid"),
+        }),
+        ("locations", silver["erp_loc_a101"], {"locations_null_cid": cid.isNull(), "locations_dash_in_cid": cid.contains("-")}),
+        ("categories", raw["erp_px_cat_g1v2"], {"categories_whitespace": spaces("cat", "subcat", "maintenance")}),
+        ("categories", silver["erp_px_cat_g1v2"], {
+            "categories_invalid_flag": outside_domain("maintenance", FLAG_LABELS),
+            "categories_empty_name": F.col("cat").isNull() | (F.col("cat") == ""),
+            "categories_id_spaces": spaces("id"),
+        }),
+        ("gold", gold["dim_customers"], {"gold_null_gender": F.col("gender").isNull(), "gold_future_birth_dates": F.col("birth_date") > today}),
+        ("gold", gold["dim_products"], {"gold_null_product_name": F.col("product_name").isNull()}),
+        ("gold", gold["fact_sales"], {
+            "gold_null_sales_amount": F.col("sales_amount").isNull(),
+            "gold_negative_measures": reduce(or_, [F.coalesce(F.col(c) < 0, F.lit(False)) for c in ("quantity", "price", "sales_amount")]),
+            "gold_future_dates": F.col("order_date") > today,
+        }),
+    ]
+
+
+def suite_summary(
+    raw: Mapping[str, DataFrame], silver: Mapping[str, DataFrame], gold: Mapping[str, DataFrame], as_of: dt.datetime = RUN_TIME
+) -> DataFrame:
+    """One row per check: suite, check_name, failed_rows and PASS/FAIL.
+
+    All checks that judge single rows of a table are counted in one pass over it.
+    """
+    parts = [
+        labelled_counts({name: F.count_if(failed) for name, failed in checks.items()}, table, "check_name", "failed_rows").withColumn("suite", F.lit(suite))
+        for suite, table, checks in row_suites(raw, silver, gold, as_of)
+    ]
+    parts += [
+        frame.agg(F.count("*").alias("failed_rows")).select(F.lit(name).alias("check_name"), "failed_rows", F.lit(suite).alias("suite"))
+        for suite, name, frame in key_suites(silver, gold)
+    ]
+    status = F.when(F.col("failed_rows") > 0, "FAIL").otherwise("PASS").alias("status")
+    return reduce(DataFrame.unionByName, parts).select("suite", "check_name", "failed_rows", status)
 
 
 # ---------------------------------------------------------------- jobs over raw extracts
@@ -564,12 +595,12 @@ def _gold(spark: SparkSession, source_dir: str) -> tuple[dict, dict, dict]:
 
 def dq_gold_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Business keys occurring more than once in the gold dimensions."""
-    return gold_duplicate_keys(_gold(spark, source_dir)[2])
+    return gold_duplicate_keys(star_rows(_silver(spark, source_dir)[1]))
 
 
 def dq_gold_null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL counts of critical gold columns."""
-    return gold_null_counts(_gold(spark, source_dir)[2])
+    return gold_null_counts(star_rows(_silver(spark, source_dir)[1]))
 
 
 def dq_gold_negative_measures(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -590,11 +621,13 @@ def dq_gold_future_birth_dates(spark: SparkSession, source_dir: str) -> DataFram
 def dq_all_suites(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every quality check of a fresh load, one summary row per check with its failures and status.
 
-    The summary only counts offending rows, and numbering changes no count, so the gold checks run
-    on the star before its surrogate keys are assigned.
+    The silver tables are loaded once and every check reads what was written.  The summary only counts
+    offending rows, and numbering changes no count, so the gold checks run on the star before its
+    surrogate keys are assigned.
     """
-    raw, silver = _silver(spark, source_dir)
-    return suite_summary(quality_suites(raw, silver, star_rows(silver)))
+    raw = read_raw(spark, source_dir)
+    _, silver = load_silver_tables(spark, raw)
+    return suite_summary(raw, silver, star_rows(silver))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -72,6 +72,12 @@ def test_validate_and_load_silver(spark, data_dir):
 
 def test_all_suites_summary(spark, data_dir):
     rows = checks.dq_all_suites(spark, f"{data_dir}/sf0.001").collect()
+    failed = {r["check_name"]: r["failed_rows"] for r in rows}
+    assert len(failed) == len(rows) > 30
+    assert failed["sales_unknown_products"] == checks.dq_sales_unknown_products(spark, f"{data_dir}/sf0.001").count()
+    assert failed["sales_date_order"] == checks.dq_sales_date_order(spark, f"{data_dir}/sf0.001").count()
+    int_dates = failed["sales_order_int_dates"] + failed["sales_ship_int_dates"]
+    assert int_dates == checks.dq_sales_int_dates(spark, f"{data_dir}/sf0.001").count()
     assert rows and all(r["status"] == ("FAIL" if r["failed_rows"] > 0 else "PASS") for r in rows)
     assert {r["suite"] for r in rows} >= {"customers", "products", "sales", "gold"}
 
