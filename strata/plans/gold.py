@@ -223,20 +223,23 @@ def build_gold(silver: Mapping[str, DataFrame]) -> BuiltOnUse:
     return tables
 
 
-def build_sales_as_of_version(sales: DataFrame, products: DataFrame) -> DataFrame:
+def build_sales_as_of_version(sales: DataFrame, products: DataFrame, *more: str) -> DataFrame:
     """Each sales line with the product version valid on its order date (an as-of join).
 
+    ``more`` names further columns of either table to return.
+
     It is an equi-join on the normalised product number with the date range as a join condition.
     Validity ranges are derived per normalised number, so those of one product never overlap and each
     line meets one version at most, however its key is written.
     """
     v = effective_end_dates(
         products.select(
-            key_norm("prd_key").alias("_vk"), F.col("prd_start_dt").alias("_start"), "prd_id", F.col("prd_cost").alias("version_cost")
+            key_norm("prd_key").alias("_vk"), F.col("prd_start_dt").alias("_start"), "prd_id", F.col("prd_cost").alias("version_cost"),
+            *[c for c in more if c in products.columns],
         ).where("_vk IS NOT NULL"),
         "_vk", "_start", "prd_id", "_end",
     )
-    s = sales.select("sls_ord_num", "sls_prd_key", "sls_order_dt").withColumn(_K, key_norm("sls_prd_key"))
+    s = sales.select("sls_ord_num", "sls_prd_key", "sls_order_dt", *[c for c in more if c in sales.columns]).withColumn(_K, key_norm("sls_prd_key"))
     cond = (
         (s[_K] == v["_vk"])
         & (v["_start"] <= s["sls_order_dt"])
@@ -248,6 +251,7 @@ def build_sales_as_of_version(sales: DataFrame, products: DataFrame) -> DataFram
         F.col("sls_order_dt").alias("order_date"),
         "prd_id",
         "version_cost",
+        *more,
     )
 
 
