@@ -10,7 +10,6 @@ from strata.operators.history import current_versions, effective_end_dates, scd2
 from strata.operators.keys import dense_key
 from strata.operators.merge import DuplicateSourceKeys, delete_where, merge_counts, reject_duplicate_keys, scd1_merge
 from strata.operators.profile import (
-    count_where,
     distinct_values,
     duplicate_surplus,
     group_count,
@@ -62,7 +61,6 @@ __all__ = [
     "DuplicateSourceKeys",
     "TableContract",
     "audit_columns",
-    "count_where",
     "current_versions",
     "delete_where",
     "dense_key",

@@ -12,11 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def count_where(df: DataFrame, predicates: Mapping[str, Column]) -> DataFrame:
-    """One row: a count of the rows matching each predicate (0 on empty input)."""
-    return df.agg(*[F.count_if(F.coalesce(p, F.lit(False))).alias(name) for name, p in predicates.items()])
-
-
 def group_count(df: DataFrame, keys: Sequence[Column | str], min_count: int | None = None, name: str = "row_count") -> DataFrame:
     """Rows per key value, NULL being a group; optionally only groups with more than ``min_count`` rows."""
     out = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

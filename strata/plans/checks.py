@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from strata.functions import differs_from_trimmed, int_date_out_of_range, key_norm, remove_chars, standardize_country, strip_prefix
 from strata.functions.measures import repaired_measures
 from strata.operators import labelled_counts, not_in_parent, orphans, top_k
-from strata.operators.profile import duplicate_surplus
+from strata.operators.profile import distinct_values, duplicate_surplus, group_count
 from strata.operators.quality import (
     REPORT_COLUMNS,
     Check,
     check_int_dates,
     check_key,
+    check_range,
     check_whitespace,
     duplicate_key_check,
     failed_samples,
@@ -89,7 +90,7 @@ def customer_code_values(raw: DataFrame) -> DataFrame:
         F.struct(F.lit("cst_material_status").alias("column_name"), F.col("cst_material_status").alias("value")),
         F.struct(F.lit("cst_gndr").alias("column_name"), F.col("cst_gndr").alias("value")),
     )
-    return raw.select(F.inline(pairs)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("row_count"))
+    return group_count(raw.select(F.inline(pairs)), ["column_name", "value"])
 
 
 # ---------------------------------------------------------------- products
@@ -104,8 +105,7 @@ def product_name_check(products: DataFrame) -> DataFrame:
 
 
 def product_cost_check(products: DataFrame) -> DataFrame:
-    bad = (F.col("prd_cost") < 0) | F.col("prd_cost").isNull()
-    return products.filter(bad).select("prd_id", "prd_key", "prd_cost")
+    return check_range(products, ["prd_cost"], 0, null_fails=True).select("prd_id", "prd_key", "prd_cost")
 
 
 def product_date_order_check(products: DataFrame) -> DataFrame:
@@ -242,7 +242,7 @@ def country_audit(raw: DataFrame) -> DataFrame:
 
 
 def location_countries(locations: DataFrame) -> DataFrame:
-    return locations.select("cntry").distinct()
+    return distinct_values(locations, ["cntry"])
 
 
 def locations_summary(locations: DataFrame, demographics: DataFrame) -> DataFrame:
@@ -269,7 +269,7 @@ def category_whitespace(raw: DataFrame) -> DataFrame:
 
 
 def category_flags(raw: DataFrame) -> DataFrame:
-    return raw.select("maintenance").distinct()
+    return distinct_values(raw, ["maintenance"])
 
 
 def categories_summary(categories: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import full_name, key_norm, prefer_source, trim_spaces
-from strata.operators import current_versions, dense_key, effective_end_dates, lookup_key, unique_lookup
+from strata.operators import current_versions, dense_key, effective_end_dates, enrich, lookup_key, unique_lookup
 from strata.plans.silver import (
     BuiltOnUse,
     SILVER_CATEGORIES_SQL,
@@ -86,8 +86,7 @@ def dim_product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """The product dimension without its surrogate key: current versions (open end date) with their
     category names and maintenance flag."""
     current = current_versions(products, "prd_end_dt")
-    cats = unique_lookup(categories, key_norm("id"), ["cat", "subcat", "maintenance"], ["id"])
-    joined = current.withColumn(_K, key_norm("cat_id")).join(cats, _K, "left").drop(_K)
+    joined = enrich(current, categories, key_norm("cat_id"), key_norm("id"), ["cat", "subcat", "maintenance"], ["id"])
     return joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
@@ -152,8 +151,7 @@ def build_product_history(products: DataFrame, categories: DataFrame) -> DataFra
     one product's versions carry consecutive keys.  ``valid_to`` is the derived end date; an open
     version is the current one.
     """
-    cats = unique_lookup(categories, key_norm("id"), ["cat", "subcat"], ["id"])
-    rows = products.withColumn(_K, key_norm("cat_id")).join(cats, _K, "left").select(
+    rows = enrich(products, categories, key_norm("cat_id"), key_norm("id"), ["cat", "subcat"], ["id"]).select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
         F.col("prd_nm").alias("product_name"),

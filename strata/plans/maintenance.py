@@ -15,13 +15,6 @@ from strata.sources.store import Warehouse
 NEXT_RUN_TIME = RUN_TIME + dt.timedelta(days=1)
 
 
-def merge_customers(target: DataFrame, next_raw: DataFrame, as_of: dt.datetime = NEXT_RUN_TIME) -> DataFrame:
-    """Upsert the next extract, cleaned by the silver customer rules, into the silver customers."""
-    source = build_silver_customers(next_raw, as_of)
-    reject_duplicate_keys(source, ["cst_id"])
-    return scd1_merge(target, source, ["cst_id"], as_of)
-
-
 def merge_customers_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build silver customers, then merge the next day's extract into them as a new snapshot.
 
@@ -46,12 +39,7 @@ def merge_customer_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge_counts(target, source, ["cst_id"])
 
 
-def delete_rows(wh: Warehouse, layer: str, name: str, predicate) -> tuple[DataFrame, int]:
-    """Rewrite a published table without the rows matching ``predicate``; returns survivors and count."""
-    return delete_from(wh, layer, name, wh.read(layer, name), predicate)
-
-
-def delete_from(wh: Warehouse, layer: str, name: str, table: DataFrame, predicate) -> tuple[DataFrame, int]:
+def delete_rows(wh: Warehouse, layer: str, name: str, table: DataFrame, predicate) -> tuple[DataFrame, int]:
     """Publish ``table`` without the rows matching ``predicate``; returns survivors and count.
 
     The deleted rows are counted while the survivors are written, in the same pass.
@@ -67,7 +55,7 @@ def delete_customers_without_id(spark: SparkSession, source_dir: str) -> DataFra
     """Land the raw customer extract in bronze, delete the rows without a customer id, report how many went."""
     wh = Warehouse(spark)
     landed = spark.read.parquet(wh.publish("bronze", "crm_cust_info", read_source(spark, source_dir, "crm_cust_info")))
-    remaining, deleted = delete_from(wh, "bronze", "crm_cust_info", landed, F.col("cst_id").isNull())
+    remaining, deleted = delete_rows(wh, "bronze", "crm_cust_info", landed, F.col("cst_id").isNull())
     return remaining.withColumn("deleted_rows", F.lit(deleted).cast("long"))
 
 
