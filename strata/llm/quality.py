@@ -91,7 +91,7 @@ def train(rows: list[tuple[bytes, int]], width: int = 16, epochs: int = 6, rate:
             gap[label] -= 1
             step = np.float32(rate * (1 - done / steps))
             # Shares are small; scaling by their norm lets every document move its average equally far.
-            vectors[buckets] -= np.outer(share * (step / (share @ share)) * np.float32(0.05), layer @ gap)
+            vectors[buckets] -= np.outer(share * (step / max(share @ share, np.float32(1e-9))) * np.float32(0.05), layer @ gap)
             layer -= step * np.outer(mean, gap) * np.float32(0.1)
             bias -= step * gap * np.float32(0.1)
             done += 1
