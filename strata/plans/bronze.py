@@ -1,8 +1,9 @@
 """Bronze layer: landed CSV lines loaded by position into typed raw tables.
 
-Tables load one after another, CRM first, then ERP.  Each good line is written as it is; each bad
-line goes to the quarantine table with its file, line number, text and reason.  Every table's load
-is logged with its status, rows and seconds; a failure is logged, the remaining tables are marked
+Every line is checked once and kept, with the reason if it is bad, in a folder of its table; each table is
+then typed from its own folder.  Tables load one after another, CRM first, then ERP.  Good lines are loaded
+as they are; bad lines go to the quarantine table with file, line number, text and reason.  Every table's
+load is logged with its status, rows and seconds; a failure is logged, the remaining tables are marked
 skipped, and the error is raised again, leaving earlier tables loaded.
 """
 
@@ -10,16 +11,17 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.tables import BRONZE_ORDER, BRONZE_SCHEMAS, LANDING_FILES, MAX_RAW_STRING
 from strata.settings import read_source
-from strata.sources.landing import QUARANTINE_COLUMNS, classify_lines, data_lines, good_rows, landing_reasons
+from strata.sources.landing import QUARANTINE_COLUMNS, landing_reasons, typed_columns
 from strata.sources.loadlog import LoadLog
 from strata.sources.store import Warehouse
 
 QUARANTINE_TABLE = "quarantine"
+LINES_TABLE = "landed_lines"
 
 
 def quarantine_lines(landing: DataFrame) -> DataFrame:
@@ -28,22 +30,34 @@ def quarantine_lines(landing: DataFrame) -> DataFrame:
     return reasons.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def load_table(wh: Warehouse, landing: DataFrame, table: str) -> tuple[int, int, str]:
-    """Load one raw table from its landed lines; returns (rows loaded, rows rejected, snapshot path).
+def stage_lines(wh: Warehouse, lines: DataFrame) -> str:
+    """Check every data line and write it to its table's folder; returns the path for ``staged_lines``."""
+    checked = landing_reasons(lines, BRONZE_SCHEMAS, LANDING_FILES, MAX_RAW_STRING)
+    return wh.stage("bronze", LINES_TABLE, checked, folders="bronze_table")
 
-    Both counts are observed while the good rows are written, in the same pass.
-    """
-    schema = BRONZE_SCHEMAS[table]
-    classified = classify_lines(data_lines(landing, table, LANDING_FILES), schema, MAX_RAW_STRING)
-    obs = Observation(f"load_{table}")
-    observed = classified.observe(
-        obs,
-        F.count_if(F.col("reason").isNull()).alias("loaded"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-    )
-    path = wh.publish("bronze", table, good_rows(observed, schema))
-    metrics = obs.get
-    return int(metrics["loaded"]), int(metrics["rejected"]), path
+
+def staged_lines(spark: SparkSession, path: str, more: str = "") -> DataFrame:
+    """The checked lines under ``path``; ``more`` declares columns that they carry besides."""
+    return spark.read.schema(f"file_name string, line_no long, line string, reason string, bronze_table string{more}").parquet(path)
+
+
+def typed_rows(staged: DataFrame, table: str, *more: str) -> DataFrame:
+    """The good lines of one raw table by its schema, with the columns ``more`` of the lines."""
+    good = staged.where((F.col("bronze_table") == table) & F.col("reason").isNull())
+    return good.select(*typed_columns(BRONZE_SCHEMAS[table], MAX_RAW_STRING), *more)
+
+
+def load_table(wh: Warehouse, staged: DataFrame, table: str) -> tuple[int, int, str]:
+    """Load one raw table from the checked lines; returns (rows loaded, rows rejected, snapshot path)."""
+    path = wh.publish("bronze", table, typed_rows(staged, table))
+    good = F.col("reason").isNull()
+    loaded, rejected = staged.where(F.col("bronze_table") == table).agg(F.count_if(good), F.count_if(~good)).first()
+    return loaded, rejected, path
+
+
+def load_quarantine(wh: Warehouse, staged: DataFrame) -> str:
+    """Publish the checked lines that cannot be loaded; returns the snapshot path."""
+    return wh.publish("bronze", QUARANTINE_TABLE, staged.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS))
 
 
 def run_bronze_load(spark: SparkSession, landing: DataFrame, wh: Warehouse | None = None,
@@ -57,13 +71,16 @@ def run_bronze_load(spark: SparkSession, landing: DataFrame, wh: Warehouse | Non
     log = LoadLog()
     report = []
     error: Exception | None = None
+    staged: DataFrame | None = None
     for table in tables or BRONZE_ORDER:
         if error is not None:
             log.record(table, "SKIPPED", 0, 0.0)
             continue
         start = time.monotonic()
         try:
-            loaded, rejected, _ = load_table(wh, landing, table)
+            if staged is None:
+                staged = staged_lines(spark, stage_lines(wh, landing))
+            loaded, rejected, _ = load_table(wh, staged, table)
         except Exception as exc:  # logged, then raised again by the caller
             error = exc
             log.record(table, "FAILED", 0, time.monotonic() - start, str(exc))
@@ -73,7 +90,7 @@ def run_bronze_load(spark: SparkSession, landing: DataFrame, wh: Warehouse | Non
     if error is None:
         start = time.monotonic()
         try:
-            wh.publish("bronze", QUARANTINE_TABLE, quarantine_lines(landing))
+            load_quarantine(wh, staged)
         except Exception as exc:  # logged, then raised again by the caller
             error = exc
             log.record(QUARANTINE_TABLE, "FAILED", 0, time.monotonic() - start, str(exc))

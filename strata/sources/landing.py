@@ -60,6 +60,11 @@ def _typed_fields(schema: StructType, max_string: int) -> tuple[list[Column], Co
     return typed, all_ok
 
 
+def typed_columns(schema: StructType, max_string: int = 50) -> list[Column]:
+    """The columns of ``schema`` read by position from ``line``."""
+    return _typed_fields(schema, max_string)[0]
+
+
 def line_reason(schema: StructType, max_string: int = 50) -> Column:
     """Why a data line of a table with ``schema`` cannot be loaded: 'empty', 'field_count',
     'bad_value', or NULL for a good line."""
@@ -77,8 +82,7 @@ def classify_lines(lines: DataFrame, schema: StructType, max_string: int = 50) -
 
     ``lines`` holds ``file_name``, ``line_no`` and ``line``; headers must already be removed.
     """
-    typed, _ = _typed_fields(schema, max_string)
-    return lines.select("file_name", "line_no", "line", *typed, line_reason(schema, max_string).alias("reason"))
+    return lines.select("file_name", "line_no", "line", *typed_columns(schema, max_string), line_reason(schema, max_string).alias("reason"))
 
 
 def landing_reasons(landing: DataFrame, schemas: Mapping[str, StructType], files: Mapping[str, str], max_string: int = 50) -> DataFrame:

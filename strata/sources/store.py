@@ -63,10 +63,13 @@ class Warehouse:
             raise KeyError(f"{layer}.{name} has not been published")
         return self.spark.read.parquet(path)
 
-    def stage(self, layer: str, name: str, df: DataFrame) -> str:
-        """Write ``df`` as a candidate snapshot that readers do not see yet; returns its path."""
+    def stage(self, layer: str, name: str, df: DataFrame, folders: str | None = None) -> str:
+        """Write ``df`` as a candidate snapshot that readers do not see yet; returns its path.
+
+        With ``folders`` each value of that column gets a folder of its own.
+        """
         path = f"{self.table_dir(layer, name)}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(path)
+        df.write.parquet(path, partitionBy=folders)
         return path
 
     def commit(self, layer: str, name: str, path: str) -> None:
@@ -88,6 +91,9 @@ class Warehouse:
     def read_appended(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.table_dir(layer, name)}/*")
 
+    def has_appended(self, layer: str, name: str) -> bool:
+        return parquet_or_none(self.spark, f"{self.table_dir(layer, name)}/*") is not None
+
     def publish_empty(self, layer: str, name: str, schema: StructType) -> str:
         return self.publish(layer, name, self.spark.createDataFrame([], schema))
 

@@ -65,7 +65,7 @@ def test_lookup_key_keeps_orphans(spark):
 def test_csv_files_round_trip(spark, tmp_path):
     # made-up extract lines: one good, one short, one with text in a number field, one with a CR
     lines = [
-        "cst_id,cst_key,cst_firstname,cst_lastname,cst_material_status,cst_gndr,cst_create_date",
+        "Kundennummer,anything else",
         "1,CU1, Ann ,Lee,S,F,2024-01-01",
         "2,CU2,Bo,Kim,M",
         "x3,CU3,Cy,Ng,M,M,2024-02-02",

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import bronze, checks, gold, layers, refresh, reports, silver
@@ -42,6 +43,43 @@ def test_refresh_laws_and_restart(spark, data_dir):
     assert {r["attempt"] for r in resumed} == {1, 2}
 
 
+def test_refresh_logs_every_table(spark, data_dir):
+    rows = refresh.refresh_load_log(spark, f"{data_dir}/sf0.001").collect()
+    assert [r["step_no"] for r in rows] == list(range(1, 17))
+    assert all(r["status"] == "OK" and r["error"] is None and r["seconds"] >= 0 for r in rows)
+    assert rows[-1]["row_count"] == sum(r["row_count"] for r in rows[:-1]) > 0
+
+
+def test_refresh_publishes_only_gold_whose_silver_is_accepted(spark, tmp_path):
+    # made-up landed lines: the second customer has no key, so the silver customers break their contract
+    files = {
+        "cust_info.csv": ["1,CU1,Ann,Lee,S,F,2024-01-01", "2,,Bo,Kim,M,M,2024-01-01"],
+        "prd_info.csv": ["1,AC-BR-SK1,Bike,5,R,2024-01-01 00:00:00,"],
+        "PX_CAT_G1V2.csv": ["AC_BR,Parts,Cogs,Yes"],
+    }
+    lines = [(name, no, line) for name, body in files.items() for no, line in enumerate(["header", *body], 1)]
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    run = refresh.Refresh(spark, spark.createDataFrame(lines, "file_name string, line_no long, line string"), wh=wh)
+    run.run()
+    log = {(r["layer"], r["table_name"]): r for r in wh.read_appended("gold", refresh.LOG_TABLE).collect()}
+    assert log["silver", "crm_cust_info"]["status"] == "FAILED" and "cst_key" in log["silver", "crm_cust_info"]["error"]
+    assert {t: log["gold", t]["status"] for t in gold.GOLD_TABLES} == {
+        "dim_customers": "SKIPPED", "dim_products": "OK", "fact_sales": "SKIPPED",
+    }
+    assert log["TOTAL", "TOTAL"]["status"] == "FAILED"
+    assert wh.exists("gold", "dim_products") and not wh.exists("gold", "dim_customers")
+
+
+def test_refresh_logs_the_failure_that_stops_it(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    broken = spark.sql("SELECT 'cust_info.csv' AS file_name, 2L AS line_no, raise_error('disk gone') AS line")
+    with pytest.raises(Exception, match="disk gone"):
+        refresh.Refresh(spark, broken, wh=wh).run()
+    log = wh.read_appended("gold", refresh.LOG_TABLE).orderBy("step_no").collect()
+    assert [r["status"] for r in log] == ["FAILED"] + ["SKIPPED"] * 14 + ["FAILED"]
+    assert "disk gone" in log[0]["error"]
+
+
 def test_create_layers_is_repeatable(spark):
     first = {(r["layer"], r["table_name"]): r["status"] for r in layers.create_layers(spark).collect()}
     second = {(r["layer"], r["table_name"]): r["status"] for r in layers.create_layers(spark).collect()}
