@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from secrets import token_bytes
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ SITE_RULES = [
 ]
 
 
-# Names the secret that pseudonyms depend on; a session without it uses a key that is no secret.
+# Names the secret that pseudonyms depend on.
 PSEUDONYM_KEY_CONF = "spark.strata.pseudonym.key"
 
 
@@ -54,8 +56,11 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def private_data(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document with pseudonyms for personal data, and how many values of each form it had."""
-    key = spark.conf.get(PSEUDONYM_KEY_CONF, "strata").encode()
+    """Every document with pseudonyms for personal data, and how many values of each form it had.
+
+    Without a key in the session one is drawn for this call, and nobody can turn its pseudonyms back.
+    """
+    key = spark.conf.get(PSEUDONYM_KEY_CONF, "").encode() or token_bytes(32)
     docs = read_source(spark, source_dir, "documents")
     return docs.select("doc_id", pii.pseudonyms(F.col("text"), key).alias("new")).select("doc_id", "new.text", "new.found")
 

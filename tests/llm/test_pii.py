@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from strata.llm import pii
+from strata.llm.queries import private_data
 
 KEY = b"test key"
 PRIVATE = {
@@ -72,3 +73,12 @@ def test_documents(spark):
     assert (found[3], found[4], found[None]) == (None, "", CLEAN)
     assert sorted(map(str, pii.pseudonymised(new, KEY, back=True).collect())) == sorted(map(str, docs.collect()))
     assert pii.pseudonymised(docs.limit(0), KEY).count() == 0
+
+
+def test_unset_key_is_drawn_anew_for_each_call(spark, tmp_path):
+    # made-up card number with a valid check digit
+    rows = [(1, "pay 4111 1111 1111 1111"), (2, "pay 4111 1111 1111 1111"), (3, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    first, second = ({r["doc_id"]: r["text"] for r in private_data(spark, str(tmp_path)).collect()} for _ in range(2))
+    assert first[1] == first[2] != rows[0][1]
+    assert first[1] != second[1]
