@@ -19,13 +19,8 @@ from strata.operators.profile import (
     sample_per_key,
     top_k,
     union_all,
-    value_extremes,
 )
 from strata.operators.quality import (
-    check_casing,
-    check_complete,
-    check_date_plausible,
-    check_format,
     check_int_dates,
     check_key,
     check_range,
@@ -39,10 +34,6 @@ from strata.operators.quality import (
 from strata.operators.relate import enrich, fk_filter, lookup_key, not_in_parent, orphans, unique_lookup
 
 __all__ = [
-    "check_casing",
-    "check_complete",
-    "check_date_plausible",
-    "check_format",
     "check_int_dates",
     "check_key",
     "check_range",
@@ -56,7 +47,6 @@ __all__ = [
     "report",
     "sample_per_key",
     "union_all",
-    "value_extremes",
     "ContractViolation",
     "DuplicateSourceKeys",
     "TableContract",

@@ -29,12 +29,6 @@ def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols).distinct()
 
 
-def value_extremes(df: DataFrame, keys: Sequence[Column | str], col: str) -> DataFrame:
-    """Smallest and greatest non-NULL ``col`` per key (or over the whole frame with no keys)."""
-    aggs = [F.min(col).alias(f"min_{col}"), F.max(col).alias(f"max_{col}")]
-    return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
-
-
 def sample_per_key(df: DataFrame, keys: Sequence[str], cols: Sequence[str], min_rows: int = 2) -> DataFrame:
     """Per key with at least ``min_rows`` rows: the row count and one example row.
 

@@ -30,42 +30,11 @@ def check_key(df: DataFrame, key: str, name: str = "row_count") -> DataFrame:
     )
 
 
-def check_complete(df: DataFrame, cols: Sequence[str], blank: bool = False) -> DataFrame:
-    """Per column, rows that are NULL (and, with ``blank``, empty strings): (column_name, missing)."""
-    aggs = []
-    for c in cols:
-        missing = F.col(c).isNull() | (F.col(c) == "") if blank else F.col(c).isNull()
-        aggs.append(F.count_if(F.coalesce(missing, F.lit(False))).alias(c))
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("missing")) for c in cols])
-    return df.agg(*aggs).select(F.inline(pairs))
-
-
-def check_casing(df: DataFrame, col: str, wrong: Sequence[str]) -> DataFrame:
-    """Rows whose label is one of the wrongly cased forms, compared exactly."""
-    return df.filter(F.col(col).isin(*wrong))
-
-
-def check_format(df: DataFrame, col: str, max_len: int | None = None, forbidden: str | None = None) -> DataFrame:
-    """Rows whose value is longer than ``max_len`` (trailing spaces ignored) or holds ``forbidden``."""
-    bad = F.lit(False)
-    if max_len is not None:
-        bad = bad | F.coalesce(F.length(F.rtrim(F.col(col))) > max_len, F.lit(False))
-    if forbidden is not None:
-        bad = bad | F.coalesce(F.col(col).contains(forbidden), F.lit(False))
-    return df.filter(bad)
-
-
-def check_date_plausible(df: DataFrame, col: str, as_of, max_years: int = 120) -> DataFrame:
-    """Rows dated after the run date, or more than ``max_years`` before it."""
-    day = as_of.date() if hasattr(as_of, "date") else as_of
-    oldest = day.replace(year=day.year - max_years)
-    c = F.col(col)
-    return df.filter(F.coalesce((c > F.lit(day)) | (c < F.lit(oldest)), F.lit(False)))
-
-
 def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows whose key columns are all present; empty strings stay."""
-    return df.dropna(subset=list(keys))
+    for key in keys:
+        df = df.where(F.col(key).isNotNull())
+    return df
 
 
 def check_whitespace(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import differs_from_trimmed, int_date_out_of_range, key_norm, remove_chars, standardize_country, strip_prefix
 from strata.functions.measures import repaired_measures
-from strata.operators import labelled_counts, not_in_parent, orphans, top_k
+from strata.operators import labelled_counts, not_in_parent, orphans, top_k, union_all
 from strata.operators.profile import distinct_values, duplicate_surplus, group_count
 from strata.operators.quality import (
     REPORT_COLUMNS,
@@ -330,7 +330,7 @@ def gold_null_counts(gold: dict[str, DataFrame]) -> DataFrame:
         gold["dim_products"].agg(F.lit("dim_products").alias("table_name"), F.count_if(F.col("product_name").isNull()).alias("null_count")),
         gold["fact_sales"].agg(F.lit("fact_sales").alias("table_name"), F.count_if(F.col("sales_amount").isNull()).alias("null_count")),
     ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return union_all(parts)
 
 
 def _present(df: DataFrame, *cols: str) -> list[str]:
@@ -447,7 +447,7 @@ def suite_summary(
         for suite, name, frame in key_suites(silver, gold)
     ]
     status = F.when(F.col("failed_rows") > 0, "FAIL").otherwise("PASS").alias("status")
-    return reduce(DataFrame.unionByName, parts).select("suite", "check_name", "failed_rows", status)
+    return union_all(parts).select("suite", "check_name", "failed_rows", status)
 
 
 # ---------------------------------------------------------------- jobs over raw extracts

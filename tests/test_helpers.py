@@ -7,16 +7,11 @@ from pyspark.sql import functions as F
 
 from strata.functions import cast_or_default
 from strata.operators import (
-    check_casing,
-    check_complete,
-    check_date_plausible,
-    check_format,
     drop_null_keys,
     lookup_key,
     preview,
     sample_per_key,
     union_all,
-    value_extremes,
 )
 from strata.plans.tables import BRONZE_SCHEMAS
 from strata.sources import csv_ingest
@@ -28,25 +23,14 @@ def test_cast_or_default(spark):
     assert [r[0] for r in df.select(cast_or_default("c", "int", 0)).collect()] == [12, 0, 0, -3]
 
 
-def test_checks(spark):
-    df = spark.createDataFrame(
-        [("AW-1", "male", dt.date(2099, 1, 1)), ("", "Male", dt.date(1880, 5, 1)), (None, None, None),
-         ("A" * 21 + "  ", "FEMALE", dt.date(1990, 1, 1))],
-        "cid string, gen string, bdate date",
-    )
-    assert {r["column_name"]: r["missing"] for r in check_complete(df, ["cid", "gen"]).collect()} == {"cid": 1, "gen": 1}
-    assert {r["column_name"]: r["missing"] for r in check_complete(df, ["cid"], blank=True).collect()} == {"cid": 2}
-    assert sorted(r["gen"] for r in check_casing(df, "gen", ["male", "female", "MALE", "FEMALE"]).collect()) == ["FEMALE", "male"]
-    assert check_format(df, "cid", max_len=20).count() == 1
-    assert [r["cid"] for r in check_format(df, "cid", forbidden="-").collect()] == ["AW-1"]
-    got = sorted(r["bdate"] for r in check_date_plausible(df, "bdate", dt.datetime(2026, 1, 1)).collect())
-    assert got == [dt.date(1880, 5, 1), dt.date(2099, 1, 1)]
+def test_only_missing_keys_are_dropped(spark):
+    df = spark.createDataFrame([("AW-1", 1), ("", 2), (None, 3), ("x", None)], "cid string, n int")
     assert drop_null_keys(df, ["cid"]).count() == 3
+    assert drop_null_keys(df, ["cid", "n"]).count() == 2
 
 
 def test_profiles_and_samples(spark):
     df = spark.createDataFrame([(1, "b", 5), (1, "a", None), (2, "c", 7), (1, "a", 9)], "k int, s string, v int")
-    assert {r["k"]: (r["min_v"], r["max_v"]) for r in value_extremes(df, ["k"], "v").collect()} == {1: (5, 9), 2: (7, 7)}
     got = sample_per_key(df, ["k"], ["s", "v"]).collect()
     assert [tuple(r) for r in got] == [(1, 3, "a", None)]
     assert union_all([df, df]).count() == 8
