@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 from strata.llm.scratch import staged
 
 ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
+NAMED = "(?i:password|passwd|secret|token|api_?key)"
+PLAIN = "[A-Za-z0-9+/_.=-]"
+SIGNS = "[A-Za-z0-9+/_.=@!#%&*$^~?:-]"
+# Follows a name whose value ``assign`` reports whole.
+WHOLE = f"{ASSIGNED}{PLAIN}{{8,}}(?!{SIGNS})"
 
 
 class Kind(NamedTuple):
@@ -31,12 +36,12 @@ class Kind(NamedTuple):
 
 # In the order in which kinds are listed where spans start together.
 KINDS = (
-    Kind("assign", True, False, rf"((?i:password|passwd|secret|token|api_?key)){ASSIGNED}([A-Za-z0-9+/_.=-]+)", 2, 8),
+    Kind("assign", True, False, f"({NAMED}){ASSIGNED}({PLAIN}+)", 2, 8),
     Kind("access", False, False, "AKIA[A-Z0-9]{12,}"),
     Kind("hex", True, False, "[0-9a-f]{32,}"),
     Kind("login", False, True, rf"(?i:user|username|login|account|client_?id){ASSIGNED}[A-Za-z0-9+/_.=@-]{{3,}}"),
-    Kind("pass", True, True, rf"(?i:pwd|pass|credential|private_?key){ASSIGNED}[A-Za-z0-9+/_.=@!#%&*-]{{4,}}"),
-    Kind("mixed", True, True, "(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"),
+    Kind("pass", True, True, f"(?:{NAMED}(?!{WHOLE})|(?i:pwd|pass|credential|private_?key)){ASSIGNED}{SIGNS}{{4,}}"),
+    Kind("mixed", True, True, "(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"),
     Kind("endpoint", False, True, r"""(?i:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[A-Za-z0-9.:@/_-]{4,}"""),
 )
 
