@@ -63,7 +63,7 @@ def matches(text: Column, number: int, kind: Kind) -> Column:
 
 
 def linked(spans: DataFrame, scope: int) -> DataFrame:
-    """The weak spans that start within ``scope`` characters of a complementary part."""
+    """The weak spans of which some part lies within ``scope`` characters of a complementary part."""
     secret = F.element_at(F.array(*(F.lit(kind.secret) for kind in KINDS)), F.col("kind") + 1)
     weak = F.element_at(F.array(*(F.lit(kind.weak) for kind in KINDS)), F.col("kind") + 1)
     cell = lambda place: F.floor(place / scope)
@@ -74,14 +74,16 @@ def linked(spans: DataFrame, scope: int) -> DataFrame:
         (F.col("end") + scope).alias("high"),
         F.explode(F.sequence(cell(F.col("start") - scope), cell(F.col("end") + scope))).alias("other_cell"),
     )
-    candidates = spans.where(weak).withColumn("secret", secret).withColumn("cell", cell(F.col("start")))
+    cells = F.explode(F.sequence(cell(F.col("start")), cell(F.col("end"))))
+    candidates = spans.where(weak).withColumn("secret", secret).withColumn("cell", cells)
     near = (
         (F.col("doc") == F.col("other_doc"))
         & (F.col("cell") == F.col("other_cell"))
         & (F.col("secret") == F.col("wanted"))
-        & F.col("start").between(F.col("low"), F.col("high"))
+        & (F.col("start") <= F.col("high"))
+        & (F.col("end") >= F.col("low"))
     )
-    return candidates.join(parts, near, "left_semi").select(spans.columns)
+    return candidates.join(parts, near, "left_semi").select(spans.columns).distinct()
 
 
 def secret_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", scope: int = 200) -> DataFrame:
