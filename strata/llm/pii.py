@@ -108,6 +108,18 @@ def phone(text: str) -> Place | None:
     return Place(int(digits[code:]), 10**rest, lambda place: refilled(text, digits[:code] + str(place).zfill(rest)))
 
 
+def national(text: str) -> Place:
+    """The first digits stay, which mark the number as one: a zero and the next digit, or one other digit."""
+    digits = digits_of(text)
+    kept = 2 if digits[0] == "0" else 1
+    rest = len(digits) - kept
+    return Place(int(digits[kept:]), 10**rest, lambda place: refilled(text, digits[:kept] + str(place).zfill(rest)))
+
+
+def trunk(text: str) -> Place | None:
+    return national(text) if 9 <= len(digits_of(text)) <= 12 else None
+
+
 def social(text: str) -> Place | None:
     """Areas 000, 666 and 9xx, group 00 and serial 0000 are never given out."""
     area, group, serial = map(int, text.split("-"))
@@ -147,9 +159,13 @@ def account(text: str) -> Place | None:
 
 
 def date(text: str) -> Place | None:
-    """Year first, else day first if that is a date, else month first; from 1900 to 2099."""
+    """Year first, else day first if that is a date, else month first; from 1900 to 2099.
+
+    Day and month keep their numbers of digits.
+    """
     mark = re.search("[^0-9]", text)[0]
-    for order in ("%Y{0}%m{0}%d",) if text[4] == mark else ("%d{0}%m{0}%Y", "%m{0}%d{0}%Y"):
+    widths = [len(part) for part in text.split(mark)]
+    for order in ("%Y{0}%m{0}%d",) if widths[0] == 4 else ("%d{0}%m{0}%Y", "%m{0}%d{0}%Y"):
         shape = order.format(mark)
         try:
             day = dt.datetime.strptime(text, shape).date().toordinal() - FIRST_DAY
@@ -158,7 +174,10 @@ def date(text: str) -> Place | None:
 
         def write(place: int) -> str | None:
             new = dt.date.fromordinal(FIRST_DAY + place)
-            return None if shape[1] == "m" and new.day < 13 else new.strftime(shape)
+            parts = list(zip(new.strftime(shape).split(mark), widths, strict=True))
+            if shape[1] == "m" and new.day < 13 or any(part[:-width].strip("0") for part, width in parts):
+                return None
+            return mark.join(part[-width:] for part, width in parts)
 
         return Place(day, DAYS, write) if 0 <= day < DAYS else None
     return None
@@ -169,7 +188,7 @@ FORMS: dict[str, tuple[str, Callable[[str], Place | None]]] = {
     "mail": (r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+", mail),
     "account": (r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", account),
     "address": (rf"(?<![0-9.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?[0-9])", address),
-    "date": (r"(?<![0-9])(?:[0-9]{4}([-/.])[0-9]{2}\1[0-9]{2}|[0-9]{2}([-/.])[0-9]{2}\2[0-9]{4})(?![0-9])", date),
+    "date": (r"(?<![0-9])(?:[0-9]{4}([-/.])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-/.])[0-9]{1,2}\2[0-9]{4})(?![0-9])", date),
     "social": (r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", social),
     "card": (r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])", card),
     "phone": (
@@ -177,6 +196,17 @@ FORMS: dict[str, tuple[str, Callable[[str], Place | None]]] = {
         r"|(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})(?![0-9])",
         phone,
     ),
+    # French numbers in pairs, and Spanish ones, which have no leading zero.
+    "national": (
+        r"(?<![0-9][.,])(?<!\w)(?:0[1-9](?:[ .-]?[0-9]{2}){4}|[6-9][0-9]{2}(?:[ .-][0-9]{2}){3}|9[0-9][ .-][0-9]{3}(?:[ .-][0-9]{2}){2}"
+        r"|(?<![0-9][ .,-])[6-9][0-9]{2}(?:[ -][0-9]{3}){2})(?!\w)",
+        national,
+    ),
+    # German and British numbers: an area or mobile code with its zero, then the rest in up to three groups.
+    "trunk": (
+        r"(?<!\w)(?:\(0[1-9][0-9]{1,3}\) ?|0[1-9][0-9]{1,3}[ /-])[0-9]{3,8}(?:[ -][0-9]{2,4}){0,2}(?!\w)",
+        trunk,
+    ),
 }
 PATTERNS = [(name, re.compile(pattern, re.ASCII), read) for name, (pattern, read) in FORMS.items()]
 # Every form has a digit or an @ within its first characters.

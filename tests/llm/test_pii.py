@@ -62,6 +62,19 @@ def test_dates_go_back(day, shape):
     assert pii.with_pseudonyms(pii.with_pseudonyms(text, KEY)[0], KEY, back=True)[0] == text
 
 
+def test_written_forms_of_dates_and_national_phones():
+    dates = ["3/14/1985", "1.2.1990", "1.12.1990", "11.2.1990", "2024-3-5"]
+    french, german = ["06 12 34 56 78", "0612345678", "06.12.34.56.78"], ["030 12345678", "(030) 123456", "0171/1234567", "0171 123 45 67"]
+    british, spanish = ["020 7946 0958", "07700 900123", "0121 496 0123"], ["612 345 678", "912 34 56 78", "91 234 56 78"]
+    for value in dates + french + german + british + spanish:
+        new, counts = pii.with_pseudonyms(f"on {value}, x", KEY)
+        assert sum(counts.values()) == 1 and value not in new, value
+        assert re.sub("[0-9]", "9", new) == re.sub("[0-9]", "9", f"on {value}, x")
+        assert pii.with_pseudonyms(new, KEY, back=True)[0] == f"on {value}, x"
+    for clean in ("1 612 345 678", "0.0612345678", "cf0411590525cf", "13/32/1985", "007 2012"):
+        assert pii.with_pseudonyms(clean, KEY) == (clean, {})
+
+
 def test_documents(spark):
     rows = [(1, " ".join(PRIVATE.values()), "t"), (2, f"again {PRIVATE['card']}", "t"), (3, None, "t"), (4, "", "t"), (None, CLEAN, "t")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, found string")
