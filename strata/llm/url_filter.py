@@ -35,10 +35,10 @@ DEFAULT_RULES = tuple(Rule("block", f"^{word}^") for word in BLOCKED_WORDS)
 SIGNS = {"*": ".*", "^": r"(?:(?<![a-zA-Z0-9])|(?![a-zA-Z0-9]))"}
 
 
-def expression(pattern: str) -> re.Pattern[str]:
+def expression(pattern: str, flags: int = 0) -> re.Pattern[str]:
     """The pattern as a regular expression to search for in ``host/path``."""
     start, rest = (r"^(?:[^/]*\.)?", pattern[2:]) if pattern.startswith("||") else ("", pattern)
-    return re.compile(start + "".join(SIGNS.get(c) or re.escape(c) for c in rest), re.DOTALL)
+    return re.compile(start + "".join(SIGNS.get(c) or re.escape(c) for c in rest), re.DOTALL | flags)
 
 
 def literal_words(pattern: str) -> list[str]:
@@ -66,8 +66,8 @@ def word_counts(addresses: DataFrame, words: set[str]) -> dict[str, int]:
 class RuleIndex:
     """Rules by their rarest word; those without a whole word are tried on every URL."""
 
-    def __init__(self, rules: list[Rule], counts: dict[str, int]):
-        self.rules = [(rule, expression(rule.pattern)) for rule in rules]
+    def __init__(self, rules: list[Rule], counts: dict[str, int], flags: int = 0):
+        self.rules = [(rule, expression(rule.pattern, flags)) for rule in rules]
         self.filed: dict[str, list[int]] = defaultdict(list)
         for number, rule in enumerate(rules):
             words = literal_words(rule.pattern)
@@ -86,14 +86,15 @@ def judged_urls(pages: DataFrame, site_rules: list[Rule], url: str = "url", rule
     """All columns of ``pages`` in ``row``, and ``host``, ``path``, ``rule``, ``pattern`` and ``verdict``.
 
     ``site_rules`` decide first, the longest that fits; ``rule`` names it.  Else the longest fitting one
-    of the general ``rules`` decides (``pattern``), else ``otherwise``.  A missing URL has empty parts and
+    of the general ``rules`` decides (``pattern``), else ``otherwise``.  Only site rules tell upper from
+    lower case in paths.  A missing URL has empty parts and
     fits no rule.
     """
     host, path = url_parts(F.col(url))
     parts = pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"))
     every = [*site_rules, *rules]
     counts = word_counts(parts.select(F.concat("host", "path").alias("address")), {w for r in every for w in literal_words(r.pattern)})
-    first, then = RuleIndex(site_rules, counts), RuleIndex(list(rules), counts)
+    first, then = RuleIndex(site_rules, counts), RuleIndex(list(rules), counts, re.IGNORECASE)
 
     @arrow_udf("struct<rule: string, pattern: string, verdict: string>")
     def judge(addresses: pa.Array) -> pa.Array:

@@ -22,6 +22,8 @@ def test_urls_follow_the_longest_site_rule(spark):
         "https://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
         "https://x.com/fr/casino": ("x.com", "/fr/casino", "com/fr/", "allow"),
         "https://x.com/FR/casino": ("x.com", "/FR/casino", None, "block"),
+        "https://x.com/Casino/": ("x.com", "/Casino/", None, "block"),
+        "https://x.com/a/LOGIN": ("x.com", "/a/LOGIN", None, "block"),
         "https://x.com/de/": ("x.com", "/de/", "com/de/", "block"),
         "https://free-bets.net/a": ("free-bets.net", "/a", None, "block"),
         "https://alphabets.net/a": ("alphabets.net", "/a", None, "allow"),
