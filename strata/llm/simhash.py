@@ -111,11 +111,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, bits: int = 2) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id, all columns unchanged.
 
-    Of rows that share an id one stays; rows without id stay.
+    Ids may repeat or be missing: fingerprints form the groups, and a missing id gives way to any other.
     """
-    found = near_duplicates(docs, key, text, shingle, bits)
-    kept = found.where(F.col(key) == F.col("component_id")).select(F.col(key).alias("kept")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col(key).cast("long").alias("kept"))
-    first = F.row_number().over(Window.partitionBy("kept").orderBy(F.xxhash64(F.col("row").getField(text))))
-    alone = rows.where("kept IS NOT NULL").join(staged(kept), "kept", "left_semi").withColumn("place", first).where("place = 1")
-    return alone.select("row.*").unionByName(rows.where("kept IS NULL").select("row.*"))
+    number = F.col(key).cast("long")
+    order = F.struct(number.isNull().alias("missing"), F.coalesce(number, F.lit(0)).alias("id"), F.xxhash64(text).alias("text")).alias("order")
+    prints = staged(docs.select(order, fingerprints(F.col(text), shingle).alias("print")))
+    nodes = staged(prints.groupBy("print").agg(F.min("order").alias("order")))
+    groups = components(near_edges(nodes.select("print", F.col("print").alias("id")), bits)).withColumnRenamed("node", "print")
+    kept = nodes.join(groups, "print", "left").groupBy(F.coalesce("component", "print")).agg(F.min("order").alias("order")).select("order")
+    first = F.row_number().over(Window.partitionBy("order").orderBy("order"))
+    rows = docs.select(F.struct("*").alias("row"), order).join(staged(kept), "order", "left_semi")
+    return rows.withColumn("place", first).where("place = 1").select("row.*")

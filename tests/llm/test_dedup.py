@@ -124,7 +124,9 @@ def test_repeated_rows_and_missing_ids(spark):
     assert report == [(0, 60, 0), (3, 1, 0), (3, 60, 0), (3, 60, 0), (5, 61, 60), (6, 0, 0)]
     groups = sorted((r["doc_id"] or 0, r["component_id"]) for r in simhash.near_duplicates(rows, shingle=3).collect())
     assert groups == [(0, 3), (3, 3), (3, 3), (3, 3), (5, 5), (6, 6)] or groups[0] == (0, 3)
-    assert simhash.drop_near_duplicates(rows, shingle=3).where("doc_id = 3").count() == 1
+    left = [(r["doc_id"], r["text"]) for r in simhash.drop_near_duplicates(rows, shingle=3).collect()]
+    assert sorted(text for i, text in left if i == 3) == ["other", long]
+    assert not [text for i, text in left if i is None]
 
 
 def test_empty_tables(spark):
