@@ -2,21 +2,22 @@
 
 The windows of all benchmark items form a hash set that every task holds.  Documents are scanned once:
 their windows are hashed, looked up, and each hit is verified word by word.  A benchmark larger than one
-set may hold is split into several, each applied to every document, so nothing is left out.
+set may hold is split into several, each applied to every document in a pass of its own, so nothing is left out.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from strata.llm.scratch import staged
 from strata.llm.words import covered, texts, window_hashes, word_hashes
 
 # Lower-cases A-Z and turns every ASCII character that is no letter or digit into a space.
@@ -82,6 +83,20 @@ def scanner(items: list[tuple[str, bytes]], length: int):
     return scan
 
 
+def benchmark_sets(benchmark: DataFrame, item: str, item_text: str, set_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
+    """The items in sets of at most ``set_bytes`` of text, or one item; one empty set if there are none."""
+    rows = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).cast("binary").alias("text"))
+    part: list[tuple[str, bytes]] = []
+    size = 0
+    for row in rows.where("text IS NOT NULL").toLocalIterator():
+        if part and size + len(row["text"]) > set_bytes:
+            yield part
+            part, size = [], 0
+        part.append((row["item"], bytes(row["text"])))
+        size += len(row["text"])
+    yield part
+
+
 def benchmark_hits(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -90,28 +105,28 @@ def benchmark_hits(
     item_text: str = "text",
     length: int = 13,
     set_bytes: int = 32 << 20,
-) -> Column:
-    """A column for ``docs``: ``n_words``, ``places`` (hit words) and ``items`` (ids as strings).
+) -> DataFrame:
+    """The documents in ``row``, and ``found``: ``n_words``, ``places`` (hit words) and ``items`` (ids as strings).
 
     A window is ``length`` words of an item, or the whole item if it has fewer.  The benchmark is read
-    to the Spark driver in sets of at most ``set_bytes`` of text, or one item; null texts have no words,
+    to the Spark driver in sets of at most ``set_bytes`` of text, or one item.  Each further set takes a pass of
+    its own over the written documents, so no task holds more than one.  Null texts have no words,
     and an item without id hits words but is not listed.
     """
-    rows = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).cast("binary").alias("text"))
-    sets: list[list[tuple[str, bytes]]] = [[]]
-    size = 0
-    for row in rows.where("text IS NOT NULL").toLocalIterator():
-        if sets[-1] and size + len(row["text"]) > set_bytes:
-            sets.append([])
-            size = 0
-        sets[-1].append((row["item"], bytes(row["text"])))
-        size += len(row["text"])
-    found = [scanner(part, length)(F.col(text).cast("binary")) for part in sets]
-    return F.struct(
-        found[0]["n_words"].alias("n_words"),
-        reduce(F.array_union, [x["places"] for x in found]).alias("places"),
-        F.array_sort(reduce(F.array_union, [x["items"] for x in found])).alias("items"),
-    )
+    rows = docs.select(F.struct("*").alias("row"))
+    for number, part in enumerate(benchmark_sets(benchmark, item, item_text, set_bytes)):
+        found = scanner(part, length)
+        if not number:
+            rows = rows.select("row", found(F.col("row").getField(text).cast("binary")).alias("found"))
+            continue
+        rows = staged(rows).withColumn("more", found(F.col("row").getField(text).cast("binary")))
+        both = F.struct(
+            F.col("found.n_words").alias("n_words"),
+            F.array_union("found.places", "more.places").alias("places"),
+            F.array_sort(F.array_union("found.items", "more.items")).alias("items"),
+        )
+        rows = rows.select("row", both.alias("found"))
+    return rows
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", one_in: int = 20) -> DataFrame:
@@ -120,7 +135,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     Returns ``key``, ``n_words``, ``n_hit``, ``n_items``, ``items`` and ``contaminated``: true when hit
     words make up at least one in ``one_in`` words of the document.  An empty benchmark hits nothing.
     """
-    hits = docs.select(F.col(key), benchmark_hits(docs, benchmark, text).alias("found"))
+    hits = benchmark_hits(docs.select(*{key, text}), benchmark, text).select(F.col("row").getField(key).alias(key), "found")
     n_words, n_hit = F.col("found.n_words"), F.size("found.places").cast("long")
     return hits.select(
         key,
@@ -134,7 +149,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", one_in: int = 20) -> DataFrame:
     """The documents with fewer benchmark words than one in ``one_in``, all columns unchanged."""
-    rows = docs.select(F.struct("*").alias("row"), benchmark_hits(docs, benchmark, text).alias("found"))
+    rows = benchmark_hits(docs, benchmark, text)
     n_hit = F.size("found.places")
     return rows.where((n_hit == 0) | (n_hit * one_in < F.col("found.n_words"))).select("row.*")
 
@@ -154,7 +169,7 @@ def cut_spans(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Data
             out.append(b"".join([*parts, data[end:]]).decode())
         return pa.array(out, pa.string())
 
-    rows = docs.select(F.struct("*").alias("row"), benchmark_hits(docs, benchmark, text)["places"].alias("places"))
+    rows = benchmark_hits(docs, benchmark, text).select("row", "found.places")
     whole = F.col("row").getField(text)
     kept = F.when(F.size("places") > 0, without(whole.cast("binary"), F.col("places"))).otherwise(whole)
     return rows.select(F.col("row").withField(text, kept).alias("row")).select("row.*")

@@ -66,7 +66,8 @@ def test_benchmark_hits_match_brute_force(spark, set_bytes):
     items = [("10", shared[0]), ("9", shared[1]), ("8", shared[0] + " more"), ("7", "one"), ("6", None), ("5", ""), ("4", values[30])]
     benchmark = spark.createDataFrame([*items, (None, shared[2])], "item_id string, text string")
     hits = decontamination.benchmark_hits(docs, benchmark, set_bytes=set_bytes)
-    found = {r["doc_id"]: (r["h"]["n_words"], len(r["h"]["places"]), r["h"]["items"]) for r in docs.select("doc_id", hits.alias("h")).collect()}
+    found = {r["doc_id"]: (r["h"]["n_words"], len(r["h"]["places"]), r["h"]["items"]) for r in hits.select("row.doc_id", hits["found"].alias("h")).collect()}
+    assert hits._jdf.queryExecution().optimizedPlan().toString().count("scan(") == 1
     by_id = {r["doc_id"]: r["text"] for r in docs.collect()}
     expected = {i: plain_hits(t, [*items, ("", shared[2])]) for i, t in by_id.items()}
     assert found == {i: (n, h, [x for x in names if x]) for i, (n, h, names) in expected.items()}
