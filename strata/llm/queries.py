@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
 from secrets import token_bytes
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, exact_dedup, mixing, pii, quality, secrets, simhash, substring_dedup, toxicity, url_filter
+from strata.llm import clustering, conversations, decontamination, exact_dedup, minhash, mixing, pii, quality, secrets, simhash, substring_dedup, toxicity, url_filter
 from strata.llm.url_filter import Rule
 from strata.settings import read_source
 
@@ -22,6 +23,7 @@ SITE_RULES = [
 
 # Names the secret that pseudonyms depend on.
 PSEUDONYM_KEY_CONF = "spark.strata.pseudonym.key"
+EMPTY_SHA256 = sha256().hexdigest()
 
 
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,3 +93,21 @@ def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     found = decontamination.contamination(read_source(spark, source_dir, "documents"), read_source(spark, source_dir, "benchmark"))
     items = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
     return found.select("doc_id", "n_words", "n_hit", "n_items", items, "contaminated")
+
+
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired text of every conversation of ``turns``."""
+    report, repaired = conversations.repair(turns)
+    found = report.join(conversations.transcript_digests(repaired), F.col("conversation").eqNullSafe(F.col("name")), "left")
+    digest = F.coalesce("sha256", F.lit(EMPTY_SHA256)).alias("repaired_sha256")
+    return found.select(F.col("conversation").alias("conv_id"), "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit", digest)
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cluster of every embedding and how tight it is."""
+    return clustering.clusters(read_source(spark, source_dir, "embeddings"))
+
+
+def shingle_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of every document among those that share four fifths of their word pairs."""
+    return minhash.near_duplicates(read_source(spark, source_dir, "documents"), shingle=2)
