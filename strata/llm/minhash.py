@@ -7,11 +7,14 @@ that differ in more values still meet, except for about one in three million.
 
 Texts of equal sets are one node.  In every bucket the nodes are first compared with its first and last one, which joins
 large groups of copies by few comparisons.  Only buckets whose nodes are still in several groups are then
-searched in full, in blocks of bounded size.
+searched in full, in blocks of bounded size; texts go to the blocks that have to compare them, so what is shuffled
+grows with the nodes and not with their pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -28,7 +31,8 @@ VALUES = CHUNKS * WIDTH
 FURTHEST = 36  # more different values than sets at 0.8 have, but for one pair in some millions
 TURN = np.random.default_rng(11).integers(1 << 62, 1 << 63, (2, VALUES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 PIECE = 1 << 12
-BLOCK = 1 << 10
+BLOCK = 1 << 9
+SLOT_BITS = 7  # the lowest bits of a bucket's key say which chunk it is for and what it leaves out
 
 
 def shingle_hashes(text: bytes, shingle: int) -> np.ndarray:
@@ -69,6 +73,7 @@ def bucket_keys(signatures: pa.Array) -> pa.Array:
     places = np.arange(VALUES, dtype=np.uint64)
     mixed = joined(values, np.broadcast_to(places, values.shape)).reshape(-1, CHUNKS, WIDTH)
     keys = joined(mixed.sum(axis=2, keepdims=True) - mixed, places.reshape(CHUNKS, WIDTH))
+    keys = keys >> np.uint64(SLOT_BITS) << np.uint64(SLOT_BITS) | places.reshape(CHUNKS, WIDTH)
     return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, VALUES, dtype=np.int32), pa.array(keys.ravel().view(np.int64)))
 
 
@@ -97,18 +102,55 @@ def similar(shingle: int, percent: int):
     return arrow_udf(verdicts, "boolean")
 
 
-def foreign_pairs(groups: pa.Array) -> pa.Array:
-    """Nodes of a block whose signatures are close although they are in different groups."""
+def open_pairs(block: pa.ListScalar, slot: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each node of a block the later ones it has to be checked against.
+
+    They are in another group, have a close signature, and share no bucket before this one, so that every pair is
+    checked only once.  Of two blocks that meet, only pairs between them count.
+    """
+    parts, half = (np.asarray(block.values.field(name)) for name in ("component", "half"))
+    values, alone = unpacked(block.values.field("signature")), len(np.unique(half)) == 1
+    for i in range(len(parts) - 1):
+        others = np.flatnonzero((parts[i + 1 :] != parts[i]) & (alone | (half[i + 1 :] != half[i]))) + i + 1
+        wrong = (values[others] != values[i]).reshape(-1, CHUNKS, WIDTH)
+        errors = wrong.sum(axis=2)
+        chunk = (errors <= 1).argmax(axis=1)
+        first = chunk * WIDTH + wrong[np.arange(len(others)), chunk].argmax(axis=1)
+        yield i, others[(errors.sum(axis=1) <= FURTHEST) & (first == slot)]
+
+
+def doubtful(blocks: pa.Array, slots: pa.Array) -> pa.Array:
+    """The nodes of each block that have to be checked against another one."""
     out = []
-    for block in groups:
-        nodes, parts = (np.asarray(block.values.field(name)) for name in ("node", "component"))
-        values, found = unpacked(block.values.field("signature")), []
-        for i in range(len(nodes) - 1):
-            others = np.flatnonzero(parts[i + 1 :] != parts[i]) + i + 1
-            near = others[(values[others] != values[i]).sum(axis=1) <= FURTHEST]
-            found += [{"node": nodes[i], "other": nodes[j]} for j in near]
-        out.append(found)
-    return pa.array(out, pa.list_(pa.struct([("node", pa.int64()), ("other", pa.int64())])))
+    for block, slot in zip(blocks, slots.to_pylist(), strict=True):
+        found = np.zeros(len(block), dtype=bool)
+        for i, others in open_pairs(block, slot):
+            found[others] = True
+            found[i] |= len(others) > 0
+        out.append(block.values.take(np.flatnonzero(found)).to_pylist())
+    return pa.array(out, blocks.type)
+
+
+def missing_links(shingle: int, percent: int):
+    """Links between similar texts of a block, no more than it takes to join their groups."""
+
+    def links(blocks: pa.Array, slots: pa.Array) -> pa.Array:
+        out = []
+        for block, slot in zip(blocks, slots.to_pylist(), strict=True):
+            sets = [set(shingle_hashes(text, shingle).tolist()) for text in texts(block.values.field("text"))]
+            nodes, parts = (block.values.field(name).to_pylist() for name in ("node", "component"))
+            group, found = {part: part for part in parts}, []
+            for i, others in open_pairs(block, slot):
+                for j in others.tolist():
+                    shared = len(sets[i] & sets[j]) if group[parts[i]] != group[parts[j]] else 0
+                    if shared and 100 * shared >= percent * (len(sets[i]) + len(sets[j]) - shared):
+                        old, new = group[parts[i]], group[parts[j]]
+                        group = {part: new if now == old else now for part, now in group.items()}
+                        found.append({"node": nodes[i], "other": nodes[j]})
+            out.append(found)
+        return pa.array(out, pa.list_(pa.struct([("node", pa.int64()), ("other", pa.int64())])))
+
+    return arrow_udf(links, "array<struct<node: long, other: long>>")
 
 
 def linked(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -151,15 +193,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     members = members.select("bucket", "node", "members").join(grouped(nodes, links).select("node", "component", "signature"), "node")
     split = members.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
     blocks = F.ceil(F.col("members") / BLOCK)
-    mine = F.pmod(F.xxhash64("node"), blocks)
-    dealt = members.join(staged(split), "bucket").select("bucket", "node", "component", "signature", mine.alias("mine"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("next"))
-    block = dealt.groupBy("bucket", F.least("mine", "next"), F.greatest("mine", "next")).agg(F.collect_list(F.struct("node", "component", "signature")).alias("block"))
-    rest = block.select(F.explode(arrow_udf(foreign_pairs, "array<struct<node: long, other: long>>")("block")).alias("pair")).select("pair.*")
-    links = links.unionByName(linked(rest, nodes, rows, shingle, percent))
+    half, block = F.pmod(F.xxhash64("node"), blocks), ["bucket", "low", "high"]
+    dealt = members.join(staged(split), "bucket").select("*", half.alias("half"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("next"))
+    dealt = dealt.withColumns({"low": F.least("half", "next"), "high": F.greatest("half", "next")})
+    met = dealt.groupBy(*block).agg(F.collect_list(F.struct("node", "component", "half", "signature")).alias("nodes"))
+    slot = F.col("bucket").bitwiseAND((1 << SLOT_BITS) - 1)
+    doubts = arrow_udf(doubtful, "array<struct<node: long, component: long, half: long, signature: binary>>")("nodes", slot)
+    doubts = staged(met.select(*block, F.explode(doubts).alias("one")).select(*block, "one.*"))
+    words = rows.select(F.col("tag").alias("node"), F.col("text").cast("binary").alias("text"))
+    met = doubts.join(words, "node").groupBy(*block).agg(F.collect_list(F.struct("node", "component", "half", "signature", "text")).alias("nodes"))
+    rest = met.select(F.explode(missing_links(shingle, percent)("nodes", slot)).alias("pair")).select("pair.*")
+    links = links.unionByName(staged(rest))
 
     groups = grouped(nodes, links)
     names = groups.groupBy("component").agg(F.min("id").alias("component_id"))
-    found = rows.select("id", "size", "digest").join(staged(groups.join(names, "component").select("digest", "component_id")), "digest", "left")
+    found = rows.select("id", "size", "digest").join(staged(groups.join(staged(names), "component").select("digest", "component_id")), "digest", "left")
     component = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id"))
     kept = F.coalesce(F.col("id") == component, F.lit(False))
     return found.select(F.col("id").alias(key), F.col("size").alias("n_shingles"), component.alias("component_id"), kept.alias("kept"))

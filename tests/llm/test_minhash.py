@@ -56,7 +56,7 @@ def test_groups_match_a_comparison_of_all_pairs(spark, size):
 
 def test_a_large_bucket_is_searched_in_blocks(spark, monkeypatch):
     """A chain of texts, each near the next only, in buckets larger than a block."""
-    monkeypatch.setattr(minhash, "BLOCK", 4)
+    monkeypatch.setattr(minhash, "BLOCK", 3)
     words = passages(5, 1, 220)[0].split()
     chain = [" ".join(words[3 * i : 3 * i + 60]) for i in range(50)]
     docs = documents(spark, chain).cache()
