@@ -31,7 +31,8 @@ VALUES = CHUNKS * WIDTH
 FURTHEST = 36  # more different values than sets at 0.8 have, but for one pair in some millions
 TURN = np.random.default_rng(11).integers(1 << 62, 1 << 63, (2, VALUES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 PIECE = 1 << 12
-BLOCK = 1 << 9
+BLOCK = 1 << 12  # signatures compared with each other in one place
+RUN = 1 << 20  # shingles of the texts checked against each other in one place
 SLOT_BITS = 7  # the lowest bits of a bucket's key say which chunk it is for and what it leaves out
 
 
@@ -120,15 +121,23 @@ def open_pairs(block: pa.ListScalar, slot: int) -> Iterator[tuple[int, np.ndarra
 
 
 def doubtful(blocks: pa.Array, slots: pa.Array) -> pa.Array:
-    """The nodes of each block that have to be checked against another one."""
+    """The nodes of each block that have to be checked against another one, dealt out to tiles.
+
+    A block is cut into runs of a bounded number of shingles, and the nodes of every two runs with something to check
+    form a tile.  All but blocks of very long texts are one run.
+    """
     out = []
     for block, slot in zip(blocks, slots.to_pylist(), strict=True):
-        found = np.zeros(len(block), dtype=bool)
+        half, size = (np.asarray(block.values.field(name)) for name in ("half", "size"))
+        run = np.unique(np.column_stack((half, np.cumsum(size) // RUN)), axis=0, return_inverse=True)[1].ravel()
+        tiles: dict[tuple[int, int], set[int]] = {}
         for i, others in open_pairs(block, slot):
-            found[others] = True
-            found[i] |= len(others) > 0
-        out.append(block.values.take(np.flatnonzero(found)).to_pylist())
-    return pa.array(out, blocks.type)
+            for j in others.tolist():
+                tiles.setdefault((min(run[i], run[j]), max(run[i], run[j])), set()).update((i, j))
+        rows = [{"tile": f"{a}-{b}", "half": run[i], "at": i} for (a, b), nodes in tiles.items() for i in sorted(nodes)]
+        found = block.values.take(pa.array([row.pop("at") for row in rows], pa.int64())).to_pylist()
+        out.append([node | row for node, row in zip(found, rows, strict=True)])
+    return pa.array(out, pa.list_(pa.struct([*blocks.type.value_type, pa.field("tile", pa.string())])))
 
 
 def missing_links(shingle: int, percent: int):
@@ -181,7 +190,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     profile = profiles(shingle)(F.coalesce(F.col(text), F.lit("")).cast("binary"))
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), profile.alias("set"), F.monotonically_increasing_id().alias("tag"))
     rows = staged(rows.select("id", "text", "tag", "set.*"))
-    nodes = rows.where("size > 0").groupBy("digest").agg(F.min("tag").alias("node"), F.min("id").alias("id"), F.first("signature").alias("signature"))
+    nodes = rows.where("size > 0").groupBy("digest").agg(F.min("tag").alias("node"), F.min("id").alias("id"), F.first("size").alias("size"), F.first("signature").alias("signature"))
     nodes = staged(nodes)
 
     filed = nodes.select("node", F.explode(arrow_udf(bucket_keys, "array<long>")("signature")).alias("bucket"))
@@ -190,18 +199,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     ends = members.select("node", F.explode(F.array("first", "last")).alias("other"))
     links = linked(ends, nodes, rows, shingle, percent)
 
-    members = members.select("bucket", "node", "members").join(grouped(nodes, links).select("node", "component", "signature"), "node")
+    members = members.select("bucket", "node", "members").join(grouped(nodes, links).select("node", "component", "size", "signature"), "node")
     split = members.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
     blocks = F.ceil(F.col("members") / BLOCK)
     half, block = F.pmod(F.xxhash64("node"), blocks), ["bucket", "low", "high"]
     dealt = members.join(staged(split), "bucket").select("*", half.alias("half"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("next"))
     dealt = dealt.withColumns({"low": F.least("half", "next"), "high": F.greatest("half", "next")})
-    met = dealt.groupBy(*block).agg(F.collect_list(F.struct("node", "component", "half", "signature")).alias("nodes"))
+    met = dealt.groupBy(*block).agg(F.collect_list(F.struct("node", "component", "half", "size", "signature")).alias("nodes"))
     slot = F.col("bucket").bitwiseAND((1 << SLOT_BITS) - 1)
-    doubts = arrow_udf(doubtful, "array<struct<node: long, component: long, half: long, signature: binary>>")("nodes", slot)
-    doubts = staged(met.select(*block, F.explode(doubts).alias("one")).select(*block, "one.*"))
+    member = "node: long, component: long, half: long, size: long, signature: binary"
+    doubts = met.select(*block, F.explode(arrow_udf(doubtful, f"array<struct<{member}, tile: string>>")("nodes", slot)).alias("one"))
     words = rows.select(F.col("tag").alias("node"), F.col("text").cast("binary").alias("text"))
-    met = doubts.join(words, "node").groupBy(*block).agg(F.collect_list(F.struct("node", "component", "half", "signature", "text")).alias("nodes"))
+    doubts = staged(doubts.select(*block, "one.*")).join(words, "node")
+    met = doubts.groupBy(*block, "tile").agg(F.collect_list(F.struct("node", "component", "half", "signature", "text")).alias("nodes"))
     rest = met.select(F.explode(missing_links(shingle, percent)("nodes", slot)).alias("pair")).select("pair.*")
     links = links.unionByName(staged(rest))
 

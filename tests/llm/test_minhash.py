@@ -54,9 +54,11 @@ def test_groups_match_a_comparison_of_all_pairs(spark, size):
     assert found == expected
 
 
-def test_a_large_bucket_is_searched_in_blocks(spark, monkeypatch):
+@pytest.mark.parametrize(("size", "run"), [(3, 1 << 20), (99, 100)])
+def test_a_large_bucket_is_searched_in_blocks(spark, monkeypatch, size, run):
     """A chain of texts, each near the next only, in buckets larger than a block."""
-    monkeypatch.setattr(minhash, "BLOCK", 3)
+    monkeypatch.setattr(minhash, "BLOCK", size)
+    monkeypatch.setattr(minhash, "RUN", run)
     words = passages(5, 1, 220)[0].split()
     chain = [" ".join(words[3 * i : 3 * i + 60]) for i in range(50)]
     docs = documents(spark, chain).cache()
