@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.keys import dense_key
+from strata.operators.ranges import ascending, range_number
+
+_RANGE = "_strata_range"
+_BEYOND = "_strata_beyond"
+_NEXT = "_strata_next"
 
 OPEN_END = dt.datetime(9999, 12, 31, 0, 0, 0)
 
@@ -21,21 +25,23 @@ def effective_end_dates(df: DataFrame, key: str, start: str, tie: str, end_name:
     """Each version ends the day before the next version of the same key starts; the last stays open.
 
     Versions are ordered by start (NULL first) and then by ``tie``; rows with a NULL key form one group.
-    All versions are numbered in (key, start, tie) order with ``dense_key``, which spreads a key with many
-    versions over many tasks, and each is joined to the version numbered one higher.
+    The versions of all keys are sorted in ranges, so a key with very many of them is spread over tasks.  A
+    version finds the next one inside its range; the last of a range takes it from the first of the next range.
     """
-    order = [F.col(key).asc_nulls_first(), F.col(start).asc_nulls_first(), F.col(tie).asc_nulls_first()]
-    numbered = dense_key(df, order, "_strata_seq")
-    following = numbered.select(
-        (F.col("_strata_seq") - 1).alias("_strata_seq"),
-        F.col(key).alias("_strata_next_key"),
-        F.col(start).alias("_strata_next_start"),
-    )
-    same_key = F.col(key).eqNullSafe(F.col("_strata_next_key"))
+    order = [key, start, tie]
+    number = range_number(df, order, df.columns)
+    inside = Window.partitionBy(_RANGE).orderBy(*ascending([*order, *df.columns]))
+    following = F.struct(F.col(key).alias("key"), F.col(start).alias("start"))
+    # One row per range, so sorting these rows in one task is cheap.
+    firsts = df.groupBy(number.alias(_RANGE)).agg(F.min(F.struct(*order)).alias("first"))
+    beyond = F.lead(F.struct(F.col(f"first.{key}").alias("key"), F.col(f"first.{start}").alias("start"))).over(Window.orderBy(_RANGE))
+    found = F.coalesce(F.lead(following).over(inside), _BEYOND)
     return (
-        numbered.join(following, "_strata_seq", "left")
-        .withColumn(end_name, F.when(same_key, F.date_sub(F.col("_strata_next_start"), 1)))
-        .drop("_strata_seq", "_strata_next_key", "_strata_next_start")
+        df.withColumn(_RANGE, number)
+        .join(F.broadcast(firsts.select(_RANGE, beyond.alias(_BEYOND))), _RANGE)
+        .withColumn(_NEXT, found)
+        .withColumn(end_name, F.when(F.col(key).eqNullSafe(F.col(_NEXT)["key"]) & F.col(_NEXT).isNotNull(), F.date_sub(F.col(_NEXT)["start"], 1)))
+        .drop(_RANGE, _BEYOND, _NEXT)
     )
 
 

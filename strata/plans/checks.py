@@ -33,7 +33,7 @@ from strata.operators.quality import (
     report,
     sort_report,
 )
-from strata.plans.gold import DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL, FACT_SALES_SQL, build_gold, star_rows
+from strata.plans.gold import DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL, FACT_SALES_SQL, build_gold, fact_lines, star_rows
 from strata.plans.silver import (
     SILVER_CATEGORIES_SQL,
     SILVER_CUSTOMERS_SQL,
@@ -315,13 +315,12 @@ def orphan_lines(sales: DataFrame, parent: DataFrame, sales_key: str, parent_key
 
 
 def gold_duplicate_keys(gold: dict[str, DataFrame]) -> DataFrame:
-    prod = check_key(gold["dim_products"].filter(F.col("product_number").isNotNull()), "product_number", "cnt").select(
-        F.lit("dim_products").alias("dimension"), F.col("product_number").alias("business_key"), "cnt"
-    )
-    cust = check_key(gold["dim_customers"].filter(F.col("customer_id").isNotNull()), "customer_id", "cnt").select(
-        F.lit("dim_customers").alias("dimension"), F.col("customer_id").cast("string").alias("business_key"), "cnt"
-    )
-    return prod.unionByName(cust)
+    """Business keys on more than one dimension row; rows without a key count as rows that share one."""
+    parts = [
+        check_key(gold[table], key, "cnt").where("cnt > 1").select(F.lit(table).alias("dimension"), F.col(key).cast("string").alias("business_key"), "cnt")
+        for table, key in (("dim_products", "product_number"), ("dim_customers", "customer_id"))
+    ]
+    return union_all(parts)
 
 
 def gold_null_counts(gold: dict[str, DataFrame]) -> DataFrame:
@@ -333,30 +332,27 @@ def gold_null_counts(gold: dict[str, DataFrame]) -> DataFrame:
     return union_all(parts)
 
 
-def _present(df: DataFrame, *cols: str) -> list[str]:
-    """The columns that ``df`` has; the star before numbering has no surrogate keys."""
-    return [c for c in cols if c in df.columns]
+def negative_measure() -> Column:
+    return reduce(or_, [F.coalesce(F.col(c) < 0, F.lit(False)) for c in ("quantity", "price", "sales_amount")])
 
 
-def gold_negative_measures(fact: DataFrame) -> DataFrame:
-    bad = F.lit(False)
-    for c in ("quantity", "price", "sales_amount"):
-        bad = bad | F.coalesce(F.col(c) < 0, F.lit(False))
-    return fact.filter(bad).select(
-        F.lit("Negative Values").alias("issue"),
-        *_present(fact, "sales_key", "order_number", "quantity", "price", "sales_amount"),
+def gold_negative_measures(sales: DataFrame) -> DataFrame:
+    """Gold sales rows with a negative measure, from the silver sales lines; only their neighbours are numbered."""
+    return fact_lines(sales, negative_measure()).select(
+        F.lit("Negative Values").alias("issue"), "sales_key", "order_number", "quantity", "price", "sales_amount"
     )
 
 
-def gold_future_dates(fact: DataFrame, as_of: dt.datetime = RUN_TIME) -> DataFrame:
-    return fact.filter(F.col("order_date") > F.lit(_day(as_of))).select(
-        F.lit("Future Date").alias("issue"), *_present(fact, "sales_key", "order_number", "order_date")
+def gold_future_dates(sales: DataFrame, as_of: dt.datetime = RUN_TIME) -> DataFrame:
+    """Gold sales rows ordered after ``as_of``, from the silver sales lines."""
+    return fact_lines(sales, F.col("order_date") > F.lit(_day(as_of))).select(
+        F.lit("Future Date").alias("issue"), "sales_key", "order_number", "order_date"
     )
 
 
 def gold_future_birth_dates(customers: DataFrame, as_of: dt.datetime = RUN_TIME) -> DataFrame:
     return customers.filter(F.col("birth_date") > F.lit(_day(as_of))).select(
-        F.lit("Invalid Birthdate").alias("issue"), *_present(customers, "customer_key", "full_name", "birth_date")
+        F.lit("Invalid Birthdate").alias("issue"), "customer_key", "full_name", "birth_date"
     )
 
 
@@ -425,7 +421,7 @@ def row_suites(
         ("gold", gold["dim_products"], {"gold_null_product_name": F.col("product_name").isNull()}),
         ("gold", gold["fact_sales"], {
             "gold_null_sales_amount": F.col("sales_amount").isNull(),
-            "gold_negative_measures": reduce(or_, [F.coalesce(F.col(c) < 0, F.lit(False)) for c in ("quantity", "price", "sales_amount")]),
+            "gold_negative_measures": negative_measure(),
             "gold_future_dates": F.col("order_date") > today,
         }),
     ]
@@ -619,12 +615,12 @@ def dq_gold_null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dq_gold_negative_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold sales rows with a negative quantity, price or amount."""
-    return gold_negative_measures(_gold(spark, source_dir)[2]["fact_sales"])
+    return gold_negative_measures(_silver(spark, source_dir)[1]["crm_sales_details"])
 
 
 def dq_gold_future_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold sales rows ordered after the run time."""
-    return gold_future_dates(_gold(spark, source_dir)[2]["fact_sales"])
+    return gold_future_dates(_silver(spark, source_dir)[1]["crm_sales_details"])
 
 
 def dq_gold_future_birth_dates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -699,14 +695,6 @@ SELECT DISTINCT sls_prd_key FROM s
 WHERE NOT EXISTS (SELECT 1 FROM p WHERE upper(rtrim(p.prd_key, ' ')) = upper(rtrim(s.sls_prd_key, ' ')))
 """
 
-DQ_SALES_INT_DATES_SQL = """
-SELECT 'sls_order_dt' AS column_name, sls_ord_num, sls_order_dt AS bad_value FROM crm_sales_details
-WHERE sls_order_dt <= 0 OR length(CAST(sls_order_dt AS VARCHAR)) <> 8 OR sls_order_dt > 20500101 OR sls_order_dt < 19000101
-UNION ALL
-SELECT 'sls_ship_dt', sls_ord_num, sls_ship_dt FROM crm_sales_details
-WHERE sls_ship_dt <= 0 OR length(CAST(sls_ship_dt AS VARCHAR)) <> 8 OR sls_ship_dt > 20500101 OR sls_ship_dt < 19000101
-"""
-
 # ``silver_sales`` stands for the cleaned sales lines.
 DQ_SALES_DATE_ORDER_SQL = """
 SELECT sls_ord_num, sls_prd_key, sls_order_dt, sls_ship_dt, sls_due_dt FROM silver_sales
@@ -853,10 +841,10 @@ GROUP BY sls_cust_id
 DQ_GOLD_DUPLICATE_KEYS_SQL = f"""
 WITH dp AS ({DIM_PRODUCTS_SQL}), dc AS ({DIM_CUSTOMERS_SQL})
 SELECT 'dim_products' AS dimension, product_number AS business_key, CAST(count(*) AS BIGINT) AS cnt
-FROM dp WHERE product_number IS NOT NULL GROUP BY product_number HAVING count(*) > 1
+FROM dp GROUP BY product_number HAVING count(*) > 1
 UNION ALL
 SELECT 'dim_customers', CAST(customer_id AS VARCHAR), CAST(count(*) AS BIGINT)
-FROM dc WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1
+FROM dc GROUP BY customer_id HAVING count(*) > 1
 """
 
 DQ_GOLD_NULL_COUNTS_SQL = f"""

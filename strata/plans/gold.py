@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import full_name, key_norm, prefer_source, trim_spaces
@@ -75,7 +75,7 @@ def dim_customer_rows(customers: DataFrame, demographics: DataFrame, locations:
 def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """The customer dimension; ``customer_key`` numbers customers by id."""
     rows = dim_customer_rows(customers, demographics, locations)
-    return dense_key(rows, [F.col("customer_id").asc_nulls_first()], "customer_key").select(*DIM_CUSTOMERS_COLUMNS)
+    return dense_key(rows, ["customer_id"], "customer_key").select(*DIM_CUSTOMERS_COLUMNS)
 
 
 # Order of the product surrogate key: start date (NULL first), product number, version id.
@@ -104,7 +104,7 @@ def dim_product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
 def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """The product dimension; ``product_key`` numbers versions by start date, product number and id."""
     rows = dim_product_rows(products, categories)
-    keyed = dense_key(rows, [F.col(c).asc_nulls_first() for c in PRODUCT_KEY_ORDER], "product_key")
+    keyed = dense_key(rows, PRODUCT_KEY_ORDER, "product_key")
     return keyed.select(*DIM_PRODUCTS_COLUMNS)
 
 
@@ -120,22 +120,25 @@ def _fact_columns() -> list:
     ]
 
 
+def fact_lines(sales: DataFrame, where: Column | None = None) -> DataFrame:
+    """The cleaned sales lines with gold names and their ``sales_key``, numbered by order number and order date.
+
+    Numbering comes before the lookups, so its passes read nothing but sales lines.  ``where`` returns only some lines.
+    """
+    lines = sales.select(*_fact_columns(), "sls_prd_key", "sls_cust_id")
+    return dense_key(lines, ["order_number", "order_date"], "sales_key", where=where)
+
+
 def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """One row per silver sales line with product and customer surrogate keys and a dense ``sales_key``.
 
     The product is the current version whatever the order date.  A line without a match keeps a
-    NULL key.  Hot products and customers are handled by adaptive skew-join splitting when the
-    dimension is too large to broadcast.
+    NULL key.  The lines of a best-selling product or a wholesale customer never meet in one task, however
+    large the dimensions are.
     """
-    cust = dim_customers.select(F.col("customer_id").alias("_cid"), "customer_key")
-    facts = (
-        lookup_key(sales, dim_products, key_norm("sls_prd_key"), key_norm("product_number"), "product_key")
-        .join(cust, F.col("sls_cust_id") == F.col("_cid"), "left")
-        .select(*_fact_columns(), "product_key", "customer_key")
-        .select(*[c for c in FACT_SALES_COLUMNS if c != "sales_key"])
-    )
-    keyed = dense_key(facts, [F.col("order_number").asc_nulls_first(), F.col("order_date").asc_nulls_first()], "sales_key")
-    return keyed.select(*FACT_SALES_COLUMNS)
+    lines = lookup_key(fact_lines(sales), dim_products, key_norm("sls_prd_key"), key_norm("product_number"), "product_key")
+    lines = lookup_key(lines, dim_customers, F.col("sls_cust_id"), F.col("customer_id"), "customer_key")
+    return lines.select(*FACT_SALES_COLUMNS)
 
 
 PRODUCT_HISTORY_COLUMNS = [
@@ -164,29 +167,19 @@ def build_product_history(products: DataFrame, categories: DataFrame) -> DataFra
         F.col("prd_end_dt").alias("valid_to"),
         F.col("prd_end_dt").isNull().alias("is_current"),
     )
-    order = [F.col(c).asc_nulls_first() for c in ("product_number", "valid_from", "product_id")]
-    return dense_key(rows, order, "version_key").select(*PRODUCT_HISTORY_COLUMNS)
+    return dense_key(rows, ["product_number", "valid_from", "product_id"], "version_key").select(*PRODUCT_HISTORY_COLUMNS)
 
 
 def star_rows(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The star schema without surrogate keys, for reports that only aggregate over it.
+    """The star schema without surrogate keys, for checks that only count rows.
 
-    Surrogate keys are a one-to-one renaming of the business keys, so a report can join facts to
-    dimensions on ``product_id`` and ``customer_id`` and skip the three global numberings.  A fact
-    line refers to the same dimension row the keyed fact refers to: among current versions sharing
-    a normalised product number, the one first in product-key order.
+    Looking up keys neither adds nor drops a sales line, so the fact is not joined to anything.
     """
-    customers = dim_customer_rows(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
-    products = dim_product_rows(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-    prod = unique_lookup(products, key_norm("product_number"), ["product_id"], PRODUCT_KEY_ORDER)
-    cust = customers.select(F.col("customer_id").alias("_cid"))
-    facts = (
-        silver["crm_sales_details"].withColumn(_K, key_norm("sls_prd_key"))
-        .join(prod, _K, "left")
-        .join(cust, F.col("sls_cust_id") == F.col("_cid"), "left")
-        .select(*_fact_columns(), "product_id", F.col("_cid").alias("customer_id"))
-    )
-    return {"dim_customers": customers, "dim_products": products, "fact_sales": facts}
+    return {
+        "dim_customers": dim_customer_rows(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]),
+        "dim_products": dim_product_rows(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]),
+        "fact_sales": sales_lines(silver),
+    }
 
 
 def sales_lines(silver: Mapping[str, DataFrame]) -> DataFrame:
@@ -399,14 +392,14 @@ prod AS (
 f AS (
     SELECT s.sls_ord_num AS order_number, prod.product_key, dc.customer_key, s.sls_order_dt AS order_date,
            s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date, s.sls_sales AS sales_amount,
-           s.sls_quantity AS quantity, s.sls_price AS price
+           s.sls_quantity AS quantity, s.sls_price AS price, s.sls_prd_key, s.sls_cust_id
     FROM s
     LEFT JOIN prod ON upper(rtrim(s.sls_prd_key, ' ')) = prod.k
     LEFT JOIN dc ON s.sls_cust_id = dc.customer_id)
 SELECT CAST(row_number() OVER (
-           ORDER BY order_number NULLS FIRST, order_date NULLS FIRST, product_key NULLS FIRST,
-                    customer_key NULLS FIRST, shipping_date NULLS FIRST, due_date NULLS FIRST,
-                    sales_amount NULLS FIRST, quantity NULLS FIRST, price NULLS FIRST) AS BIGINT) AS sales_key,
+           ORDER BY order_number NULLS FIRST, order_date NULLS FIRST, shipping_date NULLS FIRST, due_date NULLS FIRST,
+                    sales_amount NULLS FIRST, quantity NULLS FIRST, price NULLS FIRST,
+                    sls_prd_key NULLS FIRST, sls_cust_id NULLS FIRST) AS BIGINT) AS sales_key,
        order_number, product_key, customer_key, order_date, shipping_date, due_date, sales_amount, quantity, price
 FROM f
 """

@@ -2,7 +2,9 @@
 
 import datetime as dt
 from collections import Counter
+from statistics import median
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.functions import cast_or_default
@@ -46,6 +48,27 @@ def test_lookup_key_keeps_orphans(spark):
     assert got == Counter({("p-1", 10): 1, ("P-1 ", 10): 1, ("zz", None): 1, (None, None): 1})
 
 
+@pytest.mark.parametrize("hot", ["'P1'", "NULL"])
+def test_lookup_of_a_hot_key_is_spread_over_tasks(spark, hot):
+    """One product, or none, on four fifths of the lines, and a dimension that is too large to broadcast."""
+    fact = spark.range(0, 40000, 1, 8).selectExpr("id", f"CASE WHEN id % 5 > 0 THEN {hot} ELSE concat('P', id % 3000) END AS pk")
+    dim = spark.range(2500).selectExpr("concat('P', id) AS number", "id AS product_key")
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in conf.items():
+        spark.conf.set(name, value)
+    try:
+        found = lookup_key(fact, dim, F.col("pk"), F.col("number"), "product_key", small=0)
+        sizes = sorted(r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect())
+        rows = found.collect()
+    finally:
+        for name in conf:
+            spark.conf.unset(name)
+    assert sizes[-1] <= 2 * median(sizes)
+    number = lambda pk: int(pk[1:]) if pk and int(pk[1:]) < 2500 else None
+    assert sorted(r["id"] for r in rows) == list(range(40000))
+    assert all(r["product_key"] == number(r["pk"]) for r in rows)
+
+
 def test_csv_files_round_trip(spark, tmp_path):
     # made-up extract lines: one good, one short, one with text in a number field, one with a CR
     lines = [

@@ -80,6 +80,52 @@ def test_refresh_logs_the_failure_that_stops_it(spark, tmp_path):
     assert "disk gone" in log[0]["error"]
 
 
+def test_refresh_goes_on_with_tables_that_a_failure_does_not_touch(spark, tmp_path, monkeypatch):
+    # made-up landed lines, one per table
+    files = {
+        "cust_info.csv": "1,CU1,Ann,Lee,S,F,2024-01-01",
+        "prd_info.csv": "1,AC-BR-SK1,Bike,5,R,2024-01-01 00:00:00,",
+        "sales_details.csv": "SO1,SK1,1,20240101,20240102,20240103,5,1,5",
+        "CUST_AZ12.csv": "CU1,1990-01-01,F",
+        "LOC_A101.csv": "CU-1,DE",
+        "PX_CAT_G1V2.csv": "AC_BR,Parts,Cogs,Yes",
+    }
+    lines = [(name, no, line) for name, body in files.items() for no, line in enumerate(["header", body], 1)]
+    landing = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+
+    def fail(*_):
+        raise OSError("disk gone")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh, "build_silver_sales", fail)
+        run = refresh.Refresh(spark, landing, wh=wh)
+        with pytest.raises(OSError, match="disk gone"):
+            run.run()
+    status = {(r["layer"], r["table_name"]): r["status"] for r in wh.read_appended("gold", refresh.LOG_TABLE).collect()}
+    assert status.pop(("silver", "crm_sales_details")) == "FAILED"
+    assert status.pop(("gold", "fact_sales")) == "SKIPPED" and status.pop(("TOTAL", "TOTAL")) == "FAILED"
+    assert len(status) == 13 and set(status.values()) == {"OK"}
+    assert wh.read("gold", "dim_customers").count() == wh.read("gold", "dim_products").count() == 1
+
+    again = refresh.Refresh(spark, landing, run_id=run.run_id, wh=wh, attempt=2)
+    rows = {(r["layer"], r["table_name"]): r["attempt"] for r in again.run().collect()}
+    assert {name for name, attempt in rows.items() if attempt == 2} == {("silver", "crm_sales_details"), ("gold", "fact_sales")}
+
+
+def test_repeated_and_missing_business_keys_are_reported(spark):
+    products = spark.createDataFrame([("A",), ("A",), ("a",), (None,), (None,), (None,)], "product_number string")
+    customers = spark.createDataFrame([(1,), (2,), (2,), (None,)], "customer_id long")
+    found = checks.gold_duplicate_keys({"dim_products": products, "dim_customers": customers}).collect()
+    assert sorted(map(str, map(tuple, found))) == ["('dim_customers', '2', 2)", "('dim_products', 'A', 2)", "('dim_products', None, 3)"]
+
+
+def test_counting_sales_amounts_joins_nothing(spark, data_dir):
+    silver_tables = checks._silver(spark, f"{data_dir}/sf0.001")[1]
+    plan = gold.star_rows(silver_tables)["fact_sales"].agg(F.count_if(F.col("sales_amount").isNull()))._jdf.queryExecution().toString()
+    assert "Join" not in plan
+
+
 def test_create_layers_is_repeatable(spark):
     first = {(r["layer"], r["table_name"]): r["status"] for r in layers.create_layers(spark).collect()}
     second = {(r["layer"], r["table_name"]): r["status"] for r in layers.create_layers(spark).collect()}

@@ -22,6 +22,7 @@ from strata.operators import (
     violations,
 )
 from strata.operators.merge import DuplicateSourceKeys
+from strata.operators.ranges import range_number
 
 T = dt.datetime(2026, 1, 1)
 
@@ -30,7 +31,7 @@ def test_dense_key_matches_global_row_number_with_hot_key_and_copies(spark):
     # a third of the rows share one order value, and many rows are exact copies
     rows = [("HOT", i % 3) for i in range(300)] + [(f"K{i % 97:03d}", i % 5) for i in range(600)] + [(None, None)] * 7
     df = spark.createDataFrame(rows, "k string, v int").repartition(5)
-    keyed = dense_key(df, [F.col("k").asc_nulls_first()], "n", partitions=7)
+    keyed = dense_key(df, ["k"], "n", ranges=7)
     got = keyed.collect()
     assert sorted(r["n"] for r in got) == list(range(1, len(rows) + 1))
     ordered = sorted(got, key=lambda r: r["n"])
@@ -40,9 +41,29 @@ def test_dense_key_matches_global_row_number_with_hot_key_and_copies(spark):
     assert Counter(tuple(r) for r in keyed.select("k", "v", "n").collect()) == Counter(tuple(r) for r in brute.collect())
 
 
+def test_dense_key_spreads_ties_and_numbers_some_rows(spark):
+    rows = spark.range(3000).select(
+        F.when(F.col("id") % 3 > 0, F.date_add(F.lit(dt.date(2020, 1, 1)), (F.col("id") * 7 % 400).cast("int"))).alias("day"),
+        (F.col("id") * 31 % 1000).cast("decimal(9,2)").alias("price"), F.concat(F.lit("a'\"\\é"), "id").alias("text"))
+    keyed = dense_key(rows, ["day"], "n", ranges=40)
+    brute = rows.withColumn("n", F.row_number().over(Window.orderBy(*[F.col(c).asc_nulls_first() for c in rows.columns])).cast("long"))
+    assert sorted(map(repr, keyed.collect())) == sorted(map(repr, brute.collect()))
+    number = range_number(rows, ["day"], rows.columns, 40)
+    sizes = [r["count"] for r in rows.groupBy(number.alias("r")).count().collect()]
+    # A third of the days is missing, so days alone cannot cut the rows evenly.
+    assert len(sizes) > 30 and max(sizes) < 300
+    some = F.col("price").isin(3, 500)
+    assert sorted(map(repr, dense_key(rows, ["day"], "n", where=some).collect())) == sorted(map(repr, brute.where(some).collect()))
+
+
+def test_dense_key_shuffles_rows_once(spark):
+    plan = dense_key(spark.range(50).toDF("k"), ["k"], "n")._jdf.queryExecution().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Range (0, 50" in plan
+
+
 def test_dense_key_on_empty_input(spark):
     df = spark.createDataFrame([], "k string")
-    assert dense_key(df, [F.col("k")], "n").count() == 0
+    assert dense_key(df, ["k"], "n").count() == 0
 
 
 def test_keep_latest_null_date_loses(spark):

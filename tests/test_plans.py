@@ -38,10 +38,10 @@ def test_numbering_the_fact_has_no_single_partition_over_rows(spark, data_dir):
         text = plan_of(fact)
     finally:
         fact.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
-    # the only single-partition step sums one count per range partition
+    # the only single-partition step looks at one row per range of product versions
     singles = [m.start() for m in re.finditer("Exchange SinglePartition", text)]
     assert len(singles) == 1
-    assert "HashAggregate" in text[singles[0]:] and "_strata_rows" in text
+    assert re.search(r"Aggregate\(keys?=.*functions=\[min\(", text[singles[0]:])
 
 
 def test_row_checks_over_several_columns_scan_once(spark, data_dir):

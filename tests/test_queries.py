@@ -1,6 +1,8 @@
 """Every query with reference SQL, compared with DuckDB over the same tables, on the small and the
 odd tables.  The reference SQL lives beside each query's code."""
 
+from collections import Counter
+
 import pytest
 
 from strata.plans import bronze, checks, gold, maintenance, refresh, reports, silver
@@ -17,7 +19,6 @@ CASES = {
     "dq_product_costs": (checks.dq_product_costs, checks.DQ_PRODUCT_COSTS_SQL),
     "dq_product_date_order": (checks.dq_product_date_order, checks.DQ_PRODUCT_DATE_ORDER_SQL),
     "dq_sales_unknown_products": (checks.dq_sales_unknown_products, checks.DQ_SALES_UNKNOWN_PRODUCTS_SQL),
-    "dq_sales_int_dates": (checks.dq_sales_int_dates, checks.DQ_SALES_INT_DATES_SQL),
     "dq_sales_date_order": (checks.dq_sales_date_order, checks.DQ_SALES_DATE_ORDER_SQL),
     "dq_demographics_report": (checks.dq_demographics_report, checks.DQ_DEMOGRAPHICS_REPORT_SQL),
     "dq_demographics_samples": (checks.dq_demographics_samples, checks.DQ_DEMOGRAPHICS_SAMPLES_SQL),
@@ -100,3 +101,14 @@ def test_inconsistent_measures_match_python_rules(spark, data_dir, dataset):
             expected.add((*values, product, fixed_amount, fixed_price))
     rows = [tuple(row) for row in checks.dq_sales_measures(spark, source).collect()]
     assert len(rows) == len(set(rows)) and set(rows) == expected
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_bad_integer_dates_match_a_plain_range_test(spark, data_dir, dataset):
+    source = f"{data_dir}/{dataset}"
+    expected = Counter()
+    for order, ordered, shipped in duck(source).sql("SELECT sls_ord_num, sls_order_dt, sls_ship_dt FROM crm_sales_details").fetchall():
+        for column, value in (("sls_order_dt", ordered), ("sls_ship_dt", shipped)):
+            if value is not None and value not in range(19000101, 20500102):
+                expected[column, order, value] += 1
+    assert expected and rows_of_spark(checks.dq_sales_int_dates(spark, source))[1] == expected
