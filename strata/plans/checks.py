@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import differs_from_trimmed, int_date_out_of_range, key_norm, remove_chars, standardize_country, strip_prefix
 from strata.functions.measures import repaired_measures
-from strata.operators import labelled_counts, not_in_parent, orphans, top_k, union_all
+from strata.operators import labelled_counts, not_in_parent, orphans, preview, top_k, union_all
 from strata.operators.profile import distinct_values, duplicate_surplus, group_count
 from strata.operators.quality import (
     REPORT_COLUMNS,
@@ -525,6 +525,12 @@ def dq_demographics_samples(spark: SparkSession, source_dir: str) -> DataFrame:
     return demographics_samples(*_demo_inputs(spark, source_dir))
 
 
+def dq_demographics_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten latest loaded silver demographics rows, to look at after a load."""
+    demographics = _silver(spark, source_dir)[1]["erp_cust_az12"]
+    return preview(demographics, demographics.columns, 10, [F.col("dwh_load_date").desc_nulls_last(), F.col("cid")])
+
+
 def dq_demographics_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten most repeated cleaned ids in the raw demographics extract."""
     return demographics_duplicates(read_source(spark, source_dir, "erp_cust_az12"))

@@ -325,3 +325,10 @@ def test_streams_restart_with_files_that_arrive_later(spark, data_dir, tmp_path)
     loaded = counts.where("bronze_table = 'crm_cust_info'").agg(F.sum("rows_loaded")).first()[0]
     streaming.stream_landing_counts(spark, source, run_id="restart")
     assert Warehouse(spark).read("bronze", "crm_cust_info").count() == loaded
+
+
+def test_latest_demographics_are_stored_rows(spark, data_dir):
+    source = f"{data_dir}/sf0.001"
+    stored = {tuple(row) for row in silver.silver_demographics(spark, source).collect()}
+    found = [tuple(row) for row in checks.dq_demographics_latest(spark, source).collect()]
+    assert len(set(found)) == 10 and set(found) <= stored
