@@ -10,6 +10,7 @@ root may live on any file system the cluster can reach.  Nothing is ever deleted
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 
@@ -22,6 +23,9 @@ from strata.settings import warehouse_dir
 
 LAYERS = ("bronze", "silver", "gold")
 
+# Replacing a view drops and creates it, so threads of one session take turns.
+_CATALOG = threading.Lock()
+
 
 def parquet_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """Read ``path`` as Parquet, or None when nothing has been written there yet.
@@ -99,8 +103,9 @@ class Warehouse:
 
     def register(self, layer: str, name: str, path: str) -> None:
         """Expose the snapshot in the session catalog as the view ``<layer>.<name>``."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * FROM parquet.`{path}`")
+        with _CATALOG:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * FROM parquet.`{path}`")
 
     def create_layers(self, tables: dict[str, dict[str, StructType]]) -> DataFrame:
         """Create the layer namespaces and empty typed tables that do not exist yet; safe to repeat.
