@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -24,6 +25,8 @@ from strata.llm.words import texts
 ROUNDS = 8
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73049
+# Calling codes of one or two digits; every other country has three.
+SHORT_CODE = re.compile("[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]")
 LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 
 
@@ -99,12 +102,13 @@ def card(text: str) -> Place | None:
 
 
 def phone(text: str) -> Place | None:
-    """The country code stays: the digits between ``+`` and the first other character, or one digit."""
+    """The country code after ``+`` stays, so a number has one pseudonym however its digits are grouped."""
     digits = digits_of(text)
-    code = len(re.match(r"\+?([0-9]{0,3}(?![0-9])|[0-9])", text)[1]) if text[0] == "+" else 0
-    if not 7 <= len(digits) - code <= 14:
-        return None
+    short = SHORT_CODE.match(digits)
+    code = 0 if text[0] != "+" else short.end() if short else 3
     rest = len(digits) - code
+    if not 7 <= rest <= 14:
+        return None
     return Place(int(digits[code:]), 10**rest, lambda place: refilled(text, digits[:code] + str(place).zfill(rest)))
 
 
@@ -158,27 +162,32 @@ def account(text: str) -> Place | None:
     return Place(int(digits), 10 ** len(digits), write)
 
 
+def date_class(day: dt.date) -> tuple[bool, int]:
+    """What decides how a date can be written: a month of one digit; a day of one digit, up to 12, or above."""
+    return day.month < 10, (day.day > 9) + (day.day > 12)
+
+
 def date(text: str) -> Place | None:
     """Year first, else day first if that is a date, else month first; from 1900 to 2099.
 
-    Day and month keep their numbers of digits.
+    The new date is of the same class, so every way to write a date leads to the same pseudonym and back.
     """
     mark = re.search("[^0-9]", text)[0]
     widths = [len(part) for part in text.split(mark)]
     for order in ("%Y{0}%m{0}%d",) if widths[0] == 4 else ("%d{0}%m{0}%Y", "%m{0}%d{0}%Y"):
         shape = order.format(mark)
         try:
-            day = dt.datetime.strptime(text, shape).date().toordinal() - FIRST_DAY
+            old = dt.datetime.strptime(text, shape).date()
         except ValueError:
             continue
 
         def write(place: int) -> str | None:
             new = dt.date.fromordinal(FIRST_DAY + place)
-            parts = list(zip(new.strftime(shape).split(mark), widths, strict=True))
-            if shape[1] == "m" and new.day < 13 or any(part[:-width].strip("0") for part, width in parts):
+            if date_class(new) != date_class(old):
                 return None
-            return mark.join(part[-width:] for part, width in parts)
+            return mark.join(part[-width:] for part, width in zip(new.strftime(shape).split(mark), widths, strict=True))
 
+        day = old.toordinal() - FIRST_DAY
         return Place(day, DAYS, write) if 0 <= day < DAYS else None
     return None
 
@@ -192,7 +201,7 @@ FORMS: dict[str, tuple[str, Callable[[str], Place | None]]] = {
     "social": (r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", social),
     "card": (r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])", card),
     "phone": (
-        r"(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}|[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4})"
+        r"(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}|[0-9]{1,4}(?:[ .-]?[0-9]{2,4}){1,4})"
         r"|(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})(?![0-9])",
         phone,
     ),
@@ -261,13 +270,14 @@ def with_pseudonyms(text: str, key: bytes, back: bool = False) -> tuple[str, dic
 
 
 def pseudonyms(text: Column, key: bytes, back: bool = False) -> Column:
-    """``text`` with pseudonyms, and ``found``: how many values of each form it had."""
+    """``text`` with pseudonyms, and ``found``: how many values of each form it had.  Null texts stay null."""
 
     @arrow_udf("struct<text: string, found: map<string, int>>")
     def replaced(column: pa.Array) -> pa.Array:
         out = [with_pseudonyms(data.decode(errors="replace"), key, back) for data in texts(column)]
         found = pa.array([list(counts.items()) for _, counts in out], pa.map_(pa.string(), pa.int32()))
-        return pa.StructArray.from_arrays([pa.array([new for new, _ in out], pa.string()), found], ["text", "found"])
+        new = pc.if_else(column.is_valid(), pa.array([new for new, _ in out], pa.string()), None)
+        return pa.StructArray.from_arrays([new, found], ["text", "found"])
 
     return replaced(text.cast("binary"))
 
@@ -278,5 +288,4 @@ def pseudonymised(docs: DataFrame, key: bytes, text: str = "text", back: bool =
     ``key`` holds up to 64 secret bytes; ``back`` restores the original texts.  Null texts stay null.
     """
     rows = docs.select(F.struct("*").alias("row"), pseudonyms(F.col(text), key, back)["text"].alias("text"))
-    kept = F.when(F.col("row").getField(text).isNotNull(), F.col("text"))
-    return rows.select(F.col("row").withField(text, kept).alias("row")).select("row.*")
+    return rows.select(F.col("row").withField(text, F.col("text")).alias("row")).select("row.*")

@@ -75,6 +75,21 @@ def test_written_forms_of_dates_and_national_phones():
         assert pii.with_pseudonyms(clean, KEY) == (clean, {})
 
 
+def test_one_pseudonym_however_a_value_is_written():
+    phones = ["+33612345678", "+33 612345678", "+33 6 12 34 56 78", "+33 6.12.34.56.78"]
+    us = ["+1 415 555 0134", "+14155550134", "+1 (415) 555-0134", "(415) 555-0134"]
+    portuguese = ["+351 912 345 678", "+351912345678"]
+    for group, code in ((phones, "33"), (us, "1"), (portuguese, "351")):
+        new = [pii.with_pseudonyms(value, KEY)[0] for value in group]
+        assert len({pii.digits_of(text)[-9:] for text in new}) == 1 and not set(new) & set(group)
+        assert all(text[0] != "+" or text[1:].startswith(code) for text in new)
+        assert [pii.with_pseudonyms(text, KEY, back=True)[0] for text in new] == group
+    for group in (["5.3.2024", "05.03.2024", "2024-03-05", "05/3/2024"], ["3/14/1985", "14.03.1985", "1985-3-14"], ["11.12.2001", "2001/12/11"]):
+        new = [pii.with_pseudonyms(value, KEY)[0] for value in group]
+        assert len({frozenset(map(int, re.split("[-./]", text))) for text in new}) == 1 and not set(new) & set(group)
+        assert [pii.with_pseudonyms(text, KEY, back=True)[0] for text in new] == group
+
+
 def test_documents(spark):
     rows = [(1, " ".join(PRIVATE.values()), "t"), (2, f"again {PRIVATE['card']}", "t"), (3, None, "t"), (4, "", "t"), (None, CLEAN, "t")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, found string")
@@ -93,5 +108,5 @@ def test_unset_key_is_drawn_anew_for_each_call(spark, tmp_path):
     rows = [(1, "pay 4111 1111 1111 1111"), (2, "pay 4111 1111 1111 1111"), (3, None)]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     first, second = ({r["doc_id"]: r["text"] for r in private_data(spark, str(tmp_path)).collect()} for _ in range(2))
-    assert first[1] == first[2] != rows[0][1]
+    assert first[1] == first[2] != rows[0][1] and first[3] is None
     assert first[1] != second[1]
