@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -27,36 +27,61 @@ AGAIN = np.uint64(0x9FB21C651E98DF25)
 PIECE = 1 << 20
 
 
-def features(text: bytes) -> Iterator[np.ndarray]:
+def features(text: bytes, piece: int = PIECE) -> Iterator[np.ndarray]:
     """Buckets of the text's words, of words that repeat the one before, and of the n-grams inside words.
 
-    Long texts come in pieces, so memory stays bounded; n-grams across two pieces don't count.
+    Long texts come in pieces that overlap by what begins in one and ends in the next, so memory stays
+    bounded and everything counts once.
     """
     words = text.split()
-    for at in range(0, len(words), PIECE >> 3):
-        part = words[at : at + (PIECE >> 3)]
-        hashes = word_hashes(part)
+    if not words:
+        return
+    step = max(1, piece >> 3)
+    for at in range(0, len(words), step):
+        hashes = word_hashes(words[at : at + step + 1])
         again = np.full(np.count_nonzero(hashes[1:] == hashes[:-1]), AGAIN)
-        yield (np.concatenate([hashes, again]) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
-        data = np.frombuffer(b" %b " % b" ".join(part), dtype=np.uint8)
-        for start in range(0, len(data), PIECE):
-            yield grams(data[start : start + PIECE].astype(np.uint32))
+        yield (np.concatenate([hashes[:step], again]) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    data = np.frombuffer(b" %b " % b" ".join(words), dtype=np.uint8)
+    for start in range(0, len(data), piece):
+        yield grams(data[start : start + piece + LONGEST - 1].astype(np.uint32), piece)
 
 
-def grams(data: np.ndarray) -> np.ndarray:
-    """Buckets of all n-grams up to ``LONGEST`` that hold no space but at their ends."""
+def grams(data: np.ndarray, starts: int) -> np.ndarray:
+    """Buckets of all n-grams up to ``LONGEST`` that begin at one of the first ``starts`` bytes and hold no space
+    but at their ends."""
     values, inside = data * FACTOR, np.ones(len(data), dtype=bool)
-    words, out = data != 32, [values >> SHIFT]
+    words, out = data != 32, [values[:starts] >> SHIFT]
     for size in range(2, LONGEST + 1):
         values = (values[:-1] ^ data[size - 1 :]) * FACTOR
         if size > 2:
             inside = inside[: len(values)] & words[size - 2 :][: len(values)]
-            out.append(values[inside] >> SHIFT)
+            out.append(values[:starts][inside[:starts]] >> SHIFT)
         else:
-            out.append(values >> SHIFT)
+            out.append(values[:starts] >> SHIFT)
     return np.concatenate(out)
 
 
+def bag(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The text's buckets and how often each occurs."""
+    counts = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
+    for buckets in features(text):
+        counts += np.bincount(buckets, minlength=len(counts))
+    found = np.flatnonzero(counts)
+    return found, counts[found]
+
+
+def bags(text: Column) -> Column:
+    """``buckets`` and ``counts`` of each text."""
+
+    @arrow_udf("struct<buckets: array<int>, counts: array<long>>")
+    def counted(column: pa.Array) -> pa.Array:
+        found = [bag(data) for data in texts(column)]
+        buckets = pa.array([buckets.astype(np.int32) for buckets, _ in found], pa.list_(pa.int32()))
+        return pa.StructArray.from_arrays([buckets, pa.array([counts for _, counts in found], pa.list_(pa.int64()))], ["buckets", "counts"])
+
+    return counted(text)
+
+
 class Model(NamedTuple):
     """What each bucket adds to the log odds of label 1, before averaging, and their offset."""
 
@@ -71,19 +96,22 @@ class Model(NamedTuple):
         return float(1 / (1 + np.exp(-np.clip(total / max(1, count) + self.offset, -50, 50))))
 
 
-def train(rows: list[tuple[bytes, int]], width: int = 16, epochs: int = 6, rate: float = 2.0, seed: int = 7) -> Model:
-    """Stochastic gradient descent over the documents; without both labels the model knows only their share."""
+def train(rows: list[tuple[list[int], list[int], int]], width: int = 16, epochs: int = 6, rate: float = 2.0, seed: int = 7) -> Model:
+    """Stochastic gradient descent over the buckets, counts and label of each document.
+
+    Without both labels the model knows only their share.
+    """
     dice = np.random.default_rng(seed)
-    bags = []
-    for text, label in rows:
-        buckets, counts = np.unique(np.concatenate([*features(text), np.empty(0, np.int64)]), return_counts=True)
-        bags.append((buckets.astype(np.int32), (counts / max(1, counts.sum())).astype(np.float32), label))
+    known = []
+    for buckets, counts, label in rows:
+        shares = np.array(counts, dtype=np.int64) / max(1, sum(counts))
+        known.append((np.array(buckets, dtype=np.int32), shares.astype(np.float32), label))
     vectors = dice.uniform(-1 / width, 1 / width, (1 << BUCKET_BITS, width)).astype(np.float32)
     layer, bias = dice.normal(0, 1, (width, 2)).astype(np.float32), np.zeros(2, dtype=np.float32)
-    steps, done = max(1, epochs * len(bags)), 0
+    steps, done = max(1, epochs * len(known)), 0
     for _ in range(epochs):
-        for at in dice.permutation(len(bags)):
-            buckets, share, label = bags[at]
+        for at in dice.permutation(len(known)):
+            buckets, share, label = known[at]
             mean = share @ vectors[buckets]
             odds = mean @ layer + bias
             gap = np.exp(odds - odds.max())
@@ -111,8 +139,9 @@ def scores(docs: DataFrame, labels: DataFrame, label: str = "quality", key: str
 
 def scorer(docs: DataFrame, labels: DataFrame, label: str, key: str, text: str, most: tuple[int, int]):
     """An Arrow function from texts to scores, trained on a sample of the documents."""
-    sample = labelled_sample(docs, labels, label, most, key, text).orderBy(F.xxhash64("text"), "label")
-    model = train([(bytes(row["text"]), row["label"]) for row in sample.toLocalIterator()])
+    sample = labelled_sample(docs, labels, label, most, key, text)
+    rows = sample.select(bags(F.col("text")).alias("bag"), "label", F.xxhash64("text").alias("place")).orderBy("place", "label")
+    model = train([(row["bag"]["buckets"], row["bag"]["counts"], row["label"]) for row in rows.toLocalIterator()])
 
     @arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:

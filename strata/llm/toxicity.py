@@ -75,11 +75,11 @@ def signature(text: str) -> int:
     return min(map(xxhash.xxh3_64_intdigest, spans)) >> 1
 
 
-def learned_weights(sample: DataFrame, least: int = 3, share: float = 0.01, odds: float = 3.0, most: int = 2000) -> dict[str, float]:
+def learned_weights(sample: DataFrame, least: int = 3, share: float = 0.01, odds: float = 3.0) -> dict[str, float]:
     """Log odds of the word beginnings that mark toxic documents; ``sample`` has ``text`` and ``label``.
 
     An entry occurs in ``least`` toxic documents and in a ``share`` of them, near copies counted once, and
-    its log odds reach ``odds``.  At most ``most`` entries are kept, those in most toxic documents.
+    its log odds reach ``odds``.  So there are at most as many entries as ``1 / share`` toxic documents have.
     """
 
     @arrow_udf("struct<copy: long, words: array<string>>")
@@ -94,7 +94,7 @@ def learned_weights(sample: DataFrame, least: int = 3, share: float = 0.01, odds
     counts = rows.select("label", F.explode("words").alias("word")).groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
     weight = F.log((F.col("toxic") + 0.5) / (toxic + 1) / ((F.col("all") - F.col("toxic") + 0.5) / (other + 1)))
     found = counts.withColumn("weight", weight).where((F.col("toxic") >= max(least, share * toxic)) & (F.col("weight") >= odds))
-    best = {row["word"]: (row["toxic"], row["weight"]) for row in found.orderBy(F.desc("toxic"), "word").limit(most).collect()}
+    best = {row["word"]: (row["toxic"], row["weight"]) for row in found.orderBy("word").collect()}
     # A beginning that nearly always goes on in the same way says no more than the longer one.
     longer: dict[str, int] = {}
     for word, (count, _) in best.items():
