@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,37 +32,76 @@ def item_words(text: bytes) -> list[bytes]:
     return text.translate(FOLD).split()
 
 
+class Windows(NamedTuple):
+    """Distinct windows of one length, sorted by hash: where each lies in the text, and the items that hold it.
+
+    The items of window ``i`` are ``items[first[i] : first[i + 1]]``.
+    """
+
+    hashes: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray
+    first: np.ndarray
+    items: np.ndarray
+
+
+def distinct_windows(text: bytes, hashes: np.ndarray, begin: np.ndarray, end: np.ndarray, items: np.ndarray) -> Windows:
+    """Windows with the same words become one; those that only share a hash stay apart."""
+    order = np.argsort(hashes, kind="stable")
+    hashes, begin, end, items = hashes[order], begin[order], end[order], items[order]
+    leader, seen = np.arange(len(hashes)), {}
+    for i in (np.flatnonzero(hashes[1:] == hashes[:-1]) + 1).tolist():
+        if i == 1 or hashes[i - 2] != hashes[i]:
+            seen = {text[begin[i - 1] : end[i - 1]]: i - 1}
+        leader[i] = seen.setdefault(text[begin[i] : end[i]], i)
+    pairs = np.unique(np.column_stack([leader, items]), axis=0)
+    found, first = np.unique(pairs[:, 0], return_index=True)
+    return Windows(hashes[found], begin[found], end[found], np.append(first, len(pairs)).astype(np.uint32), pairs[:, 1].astype(np.uint32))
+
+
 class WindowSet:
-    """The windows of some benchmark items by length and hash, and where in the items they occur."""
+    """The windows of some benchmark items, in arrays of 24 bytes a window beside the text."""
 
     def __init__(self, items: list[tuple[str, bytes]], length: int):
         self.names = [name for name, _ in items]
-        self.words = [item_words(text) for _, text in items]
-        places: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
-        for item, words in enumerate(self.words):
+        parts: dict[int, list[tuple[np.ndarray, ...]]] = defaultdict(list)
+        lines, offset = [], 0
+        for item, (_, text) in enumerate(items):
+            words = item_words(text)
+            if not words:
+                continue
             size = min(length, len(words))
-            for start, value in enumerate(window_hashes(word_hashes(words), size).tolist() if size else []):
-                places[size][value].append((item, start))
-        self.places = {size: dict(found) for size, found in places.items()}
-        self.hashes = {size: np.sort(np.fromiter(found, np.uint64, len(found))) for size, found in places.items()}
+            ends = offset + np.cumsum([len(word) + 1 for word in words]) - 1
+            begin = np.append(offset, ends[:-1] + 1)[: len(words) - size + 1]
+            hashes = window_hashes(word_hashes(words), size)
+            parts[size].append((hashes, begin.astype(np.uint32), ends[size - 1 :].astype(np.uint32), np.full(len(hashes), item, np.uint32)))
+            lines.append(b" ".join(words))
+            offset += len(lines[-1]) + 1
+        self.text = b" ".join(lines)
+        self.windows = {size: distinct_windows(self.text, *map(np.concatenate, zip(*found, strict=True))) for size, found in parts.items()}
 
     def scan(self, text: bytes) -> tuple[int, np.ndarray, set[str]]:
         """The number of words, the places of hit words, and the items with windows in the text."""
         words = item_words(text)
         hashes, hit, items = word_hashes(words), np.zeros(len(words), dtype=bool), set()
-        for size, known in self.hashes.items():
+        for size, known in self.windows.items():
             windows = window_hashes(hashes, size)
-            at = np.searchsorted(known, windows)
-            starts = []
-            for start in np.flatnonzero(known[np.minimum(at, len(known) - 1)] == windows).tolist():
-                span = words[start : start + size]
-                same = [i for i, j in self.places[size][int(windows[start])] if self.words[i][j : j + size] == span]
-                if same:
-                    starts.append(start)
-                    items.update(self.names[i] for i in same if self.names[i] is not None)
+            at = np.searchsorted(known.hashes, windows)
+            likely = np.flatnonzero(known.hashes[np.minimum(at, len(known.hashes) - 1)] == windows)
+            starts, held = [], set()
+            for start, place in zip(likely.tolist(), at[likely].tolist(), strict=True):
+                span = b" ".join(words[start : start + size])
+                while place < len(known.hashes) and known.hashes[place] == windows[start]:
+                    if self.text[known.begin[place] : known.end[place]] == span:
+                        starts.append(start)
+                        held.add(place)
+                        break
+                    place += 1
+            for place in held:
+                items.update(known.items[known.first[place] : known.first[place + 1]].tolist())
             if starts:
                 hit |= covered(np.array(starts), size, len(words))
-        return len(words), np.flatnonzero(hit), items
+        return len(words), np.flatnonzero(hit), {self.names[item] for item in items} - {None}
 
 
 def scanner(items: list[tuple[str, bytes]], length: int):

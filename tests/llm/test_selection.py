@@ -1,7 +1,9 @@
 """URL rules, benchmark decontamination and mixing against brute-force versions."""
 
 import re
+import time
 
+import numpy as np
 import pytest
 
 from strata.llm import decontamination, mixing, url_filter
@@ -80,6 +82,29 @@ def test_benchmark_hits_match_brute_force(spark, set_bytes):
         assert cut[i] == by_id[i] if h == 0 else len(WORD.findall(cut[i])) == n - h
 
 
+def test_repetitive_texts_take_one_comparison_per_window():
+    text = b"again " * 100_000
+    windows = decontamination.WindowSet([("a", text), ("b", text), (None, text)], 13)
+    assert len(windows.windows[13].hashes) == 1
+    began = time.monotonic()
+    n_words, places, items = windows.scan(text)
+    assert (n_words, len(places), items) == (100_000, 100_000, {"a", "b"})
+    assert time.monotonic() - began < 10
+
+
+def test_a_window_set_takes_few_times_its_text():
+    text = " ".join(passages(8, 1, 200_000)).encode()
+    found = decontamination.WindowSet([("a", text)], 13)
+    assert len(found.text) + sum(array.nbytes for array in found.windows[13]) < 9 * len(text)
+
+
+def test_windows_that_share_a_hash_stay_apart():
+    text, one = b"aa bb aa cc", np.ones(4, np.uint64)
+    begin, items = np.array([0, 3, 6, 9], np.uint32), np.array([0, 0, 1, 1], np.uint32)
+    found = decontamination.distinct_windows(text, one, begin, begin + 2, items)
+    assert found.begin.tolist() == [0, 3, 9] and found.first.tolist() == [0, 2, 3, 4] and found.items.tolist() == [0, 1, 0, 1]
+
+
 def plain_targets(sizes, weights=(5, 2, 1), share=1.5, most=2):
     order = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))
     weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
