@@ -9,7 +9,8 @@ duplicates rows:
   each written to a folder named after the batch id, so a replayed batch overwrites itself;
 * customer upserts keep, in Spark's state store, the best row per id seen so far (latest create
   date; a row arriving late never replaces a newer one); each batch writes only the merged rows of
-  the ids it changed, and the run compacts them into a new snapshot once it has caught up.
+  the ids it changed, which readers see at once on top of the snapshot, and the run compacts them
+  into a new snapshot once it has caught up.
 
 ``availableNow`` triggers process everything present and stop; a long-running deployment would use
 a processing-time trigger with the same code.
@@ -19,14 +20,15 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import keep_first, scd1_merge
+from strata.operators import keep_first, scd1_merge, violations
 from strata.plans.bronze import LANDING_REASONS_SQL
 from strata.plans.silver import build_silver_customers, clean_sales_rows, publish_checked
-from strata.plans.tables import BRONZE_SCHEMAS, LANDING_FILES, MAX_RAW_STRING
+from strata.plans.tables import BRONZE_SCHEMAS, LANDING_FILES, MAX_RAW_STRING, SILVER_CONTRACTS
 from strata.settings import CHECKPOINT_CONF, RUN_TIME, checkpoint_dir
 from strata.sources.landing import classify_lines, data_lines, good_rows, landing_reasons, table_of
 from strata.sources.store import Warehouse, parquet_or_none
@@ -178,12 +180,12 @@ def best_row_per_id(stream: DataFrame) -> DataFrame:
     return stream.filter(F.col("cst_id").isNotNull()).groupBy("cst_id").agg(best)
 
 
-def upsert_batch_writer(deltas_dir: str, base: DataFrame, clock=dt.datetime.now):
+def upsert_batch_writer(deltas_dir: str, base: DataFrame, clock=dt.datetime.now, show: Callable[[str], None] | None = None):
     """foreachBatch function: write the merged rows of the ids whose best row changed.
 
-    Changed ids are merged against the *base* table and written, and only they, to a delta folder
-    named after the batch id, so a batch costs the size of its changes and a replayed batch
-    overwrites its own folder.
+    Changed ids are merged against the *base* table and written, and only they, so a batch costs the size of
+    its changes.  A batch that runs again writes the same rows to another folder, so what readers have
+    open never changes.  ``show`` is called with the folder once it is complete.
     """
 
     def write(changed: DataFrame, batch_id: int) -> None:
@@ -191,11 +193,24 @@ def upsert_batch_writer(deltas_dir: str, base: DataFrame, clock=dt.datetime.now)
         raw = changed.select("cst_id", *[F.col(f"best.{c}").alias(c) for c in _PAYLOAD])
         source = build_silver_customers(raw, as_of)
         merged = scd1_merge(base.join(raw.select("cst_id"), "cst_id", "left_semi"), source, ["cst_id"], as_of)
-        merged.write.mode("overwrite").parquet(f"{deltas_dir}/batch={batch_id}")
+        folder = f"{deltas_dir}/batch={batch_id}/attempt=a{uuid.uuid4().hex}"
+        merged.write.parquet(folder)
+        if show:
+            show(folder)
 
     return write
 
 
+def customer_changes_publisher(wh: Warehouse) -> Callable[[str], None]:
+    """Lets readers of the silver customers see a batch of changes, unless it breaks their contract."""
+
+    def show(folder: str) -> None:
+        if not violations(wh.spark.read.parquet(folder), SILVER_CONTRACTS["crm_cust_info"]).take(1):
+            wh.commit_changes("silver", "crm_cust_info", folder, ["cst_id"])
+
+    return show
+
+
 def upserted_customers(spark: SparkSession, base: DataFrame, deltas_dir: str) -> DataFrame:
     """The base table with every id's latest delta row in place of its base row.
 
@@ -212,9 +227,10 @@ def upserted_customers(spark: SparkSession, base: DataFrame, deltas_dir: str) ->
 def stream_customer_upserts(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
     """Upsert the next customer extract, read as a stream, into freshly built silver customers.
 
-    Batches write only their changes; when the stream has caught up, the base and the changes are
-    compacted into one new silver customer snapshot.  A run called again under its ``run_id`` keeps its
-    base and its changes and adds what arrived since it stopped.
+    Readers of the silver customers see the changes of every batch as soon as it is written.  When the stream
+    has caught up, the base and the changes are compacted into one new snapshot with the same rows.  A run
+    called again under its ``run_id`` keeps its base and its changes and adds what arrived since it stopped.
+    Without a base that keeps the contract of the table, readers keep what they had.
     """
     wh, run = Warehouse(spark), run_id or uuid.uuid4().hex
     folder = f"{wh.root}/streams/customer_upserts/{run}"
@@ -223,11 +239,15 @@ def stream_customer_upserts(spark: SparkSession, source_dir: str, run_id: str |
     if base is None:
         build_silver_customers(spark.read.parquet(_source_path(source_dir, "crm_cust_info")), RUN_TIME).write.parquet(f"{folder}/base")
         base = spark.read.parquet(f"{folder}/base")
+    sound = not violations(base, SILVER_CONTRACTS["crm_cust_info"]).take(1)
+    if sound and parquet_or_none(spark, deltas_dir) is None:
+        wh.commit("silver", "crm_cust_info", f"{folder}/base")
+    show = customer_changes_publisher(wh) if sound else None
     stream = read_stream(spark, source_dir, "crm_cust_info_next", BRONZE_SCHEMAS["crm_cust_info"])
     query = (
         best_row_per_id(stream)
         .writeStream.outputMode("update")
-        .foreachBatch(upsert_batch_writer(deltas_dir, base))
+        .foreachBatch(upsert_batch_writer(deltas_dir, base, show=show))
         .option("checkpointLocation", _checkpoint(spark, "customer_upserts", run))
         .trigger(availableNow=True)
         .start()

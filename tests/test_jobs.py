@@ -206,6 +206,25 @@ def test_customer_upserts_ignore_older_rows_arriving_later(spark, tmp_path):
     assert len(got) == 2
 
 
+def test_readers_see_each_batch_of_customer_upserts(spark, tmp_path):
+    # made-up customer rows for the test
+    schema = BRONZE_SCHEMAS["crm_cust_info"]
+    day = dt.date(2025, 6, 1)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    base_path = wh.publish("silver", "crm_cust_info", build_silver_customers(spark.createDataFrame([(1, "CU1", "Ann", "Lee", "S", "F", day)], schema)))
+    show = streaming.customer_changes_publisher(wh)
+    write = streaming.upsert_batch_writer(str(tmp_path / "deltas"), spark.read.parquet(base_path), show=show)
+    names = lambda: {r["cst_id"]: r["cst_lastname"] for r in wh.read("silver", "crm_cust_info").collect()}
+    batches = [[(2, "CU2", "Bo", "Kim", "S", "M", day)], [(1, "CU1", "Ann", "Ray", "M", "F", day), (3, "CU3", "Cy", "Poe", "S", "M", day)]]
+    seen = []
+    for number, rows in enumerate(batches):
+        changed = streaming.best_row_per_id(spark.createDataFrame(rows, schema))
+        for _ in range(2):  # a batch may run again after a restart
+            write(changed, number)
+            seen.append(names())
+    assert seen == [{1: "Lee", 2: "Kim"}] * 2 + [{1: "Ray", 2: "Kim", 3: "Poe"}] * 2
+
+
 def test_customer_upserts_stream_equals_batch_merge(spark, data_dir):
     from collections import Counter
 

@@ -35,3 +35,23 @@ def test_many_jobs_publish_one_table(spark, tmp_path):
     assert {wh.snapshot_path("bronze", "busy") for wh in stores} < set(paths)
     newest = stores[0].publish("bronze", "busy", spark.range(4))
     assert all(wh.snapshot_path("bronze", "busy") == newest for wh in stores)
+
+
+def test_changes_lie_on_a_snapshot_until_it_is_compacted(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    schema = "id long, name string"
+    wh.publish("silver", "merged", spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], schema))
+    steps = [[(2, "B"), (3, "d")], [(3, "D"), (None, "C")], [(4, "e")]]
+    expected = [{1: "a", 2: "B", 3: "d", None: "c"}, {1: "a", 2: "B", 3: "D", None: "C"}, {1: "a", 2: "B", 3: "D", None: "C", 4: "e"}]
+    first = wh.snapshot_path("silver", "merged")
+    earlier = None
+    for number, (rows, state) in enumerate(zip(steps, expected, strict=True)):
+        folder = str(tmp_path / f"changes-{number}")
+        spark.createDataFrame(rows, schema).write.parquet(folder)
+        wh.commit_changes("silver", "merged", folder, ["id"], most=3)
+        for table in (wh.read("silver", "merged"), spark.table("silver.merged")):
+            assert table.columns == ["id", "name"] and table.count() == len(state)
+            assert dict(map(tuple, table.collect())) == state
+        earlier = earlier or wh.read("silver", "merged")
+        assert (wh.snapshot_path("silver", "merged") == first) == (number < 2)
+    assert dict(map(tuple, earlier.collect())) == expected[0]
