@@ -2,11 +2,12 @@
 
 import pytest
 
-from strata.plans import bronze
+from strata.plans import bronze, customers
 from strata.settings import WAREHOUSE_CONF, warehouse_dir
 
 PUBLISHING = [
     bronze.bronze_load_log,
+    customers.customer_history,
 ]
 
 
