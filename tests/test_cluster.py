@@ -8,6 +8,7 @@ from strata.settings import WAREHOUSE_CONF, warehouse_dir
 PUBLISHING = [
     bronze.bronze_load_log,
     customers.customer_history,
+    bronze.csv_quarantine,
 ]
 
 
