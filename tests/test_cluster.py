@@ -2,13 +2,14 @@
 
 import pytest
 
-from strata.plans import bronze, customers
+from strata.plans import bronze, customers, gold
 from strata.settings import WAREHOUSE_CONF, warehouse_dir
 
 PUBLISHING = [
     bronze.bronze_load_log,
     customers.customer_history,
     bronze.csv_quarantine,
+    gold.dim_customers,
 ]
 
 
