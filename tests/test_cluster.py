@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.plans import bronze, customers, gold
+from strata.plans import bronze, customers, gold, maintenance
 from strata.settings import WAREHOUSE_CONF, warehouse_dir
 
 PUBLISHING = [
@@ -10,6 +10,7 @@ PUBLISHING = [
     customers.customer_history,
     bronze.csv_quarantine,
     gold.dim_customers,
+    maintenance.delete_customers_without_id,
 ]
 
 
