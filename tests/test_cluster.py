@@ -11,6 +11,7 @@ PUBLISHING = [
     bronze.csv_quarantine,
     gold.dim_customers,
     maintenance.delete_customers_without_id,
+    gold.dim_products,
 ]
 
 
