@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.plans import bronze, customers, gold, maintenance
+from strata.plans import bronze, checks, customers, gold, maintenance
 from strata.settings import WAREHOUSE_CONF, warehouse_dir
 
 PUBLISHING = [
@@ -12,6 +12,7 @@ PUBLISHING = [
     gold.dim_customers,
     maintenance.delete_customers_without_id,
     gold.dim_products,
+    checks.dq_all_suites,
 ]
 
 
