@@ -13,6 +13,7 @@ PUBLISHING = [
     maintenance.delete_customers_without_id,
     gold.dim_products,
     checks.dq_all_suites,
+    gold.fact_sales,
 ]
 
 
