@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.plans import bronze, checks, customers, gold, maintenance
+from strata.plans import bronze, checks, customers, durable, gold, maintenance
 from strata.settings import WAREHOUSE_CONF, warehouse_dir
 
 PUBLISHING = [
@@ -14,6 +14,7 @@ PUBLISHING = [
     gold.dim_products,
     checks.dq_all_suites,
     gold.fact_sales,
+    durable.durable_gold_keys,
 ]
 
 
