@@ -15,6 +15,7 @@ PUBLISHING = [
     checks.dq_all_suites,
     gold.fact_sales,
     durable.durable_gold_keys,
+    bronze.load_bronze,
 ]
 
 
