@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.plans import bronze, checks, customers, durable, gold, maintenance
+from strata.plans import bronze, checks, customers, durable, gold, maintenance, silver
 from strata.settings import WAREHOUSE_CONF, warehouse_dir
 
 PUBLISHING = [
@@ -16,6 +16,7 @@ PUBLISHING = [
     gold.fact_sales,
     durable.durable_gold_keys,
     bronze.load_bronze,
+    silver.load_silver,
 ]
 
 
