@@ -17,6 +17,7 @@ PUBLISHING = [
     durable.durable_gold_keys,
     bronze.load_bronze,
     silver.load_silver,
+    maintenance.merge_customers_incremental,
 ]
 
 
