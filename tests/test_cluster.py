@@ -18,6 +18,7 @@ PUBLISHING = [
     bronze.load_bronze,
     silver.load_silver,
     maintenance.merge_customers_incremental,
+    gold.publish_gold,
 ]
 
 
