@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.plans import bronze, checks, customers, durable, gold, maintenance, silver
+from strata.plans import bronze, checks, customers, durable, gold, maintenance, refresh, silver
 from strata.settings import WAREHOUSE_CONF, warehouse_dir
 
 PUBLISHING = [
@@ -19,6 +19,7 @@ PUBLISHING = [
     silver.load_silver,
     maintenance.merge_customers_incremental,
     gold.publish_gold,
+    refresh.refresh_load_log,
 ]
 
 
