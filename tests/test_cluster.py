@@ -20,6 +20,7 @@ PUBLISHING = [
     maintenance.merge_customers_incremental,
     gold.publish_gold,
     refresh.refresh_load_log,
+    refresh.refresh_restart_after_stop,
 ]
 
 
