@@ -21,6 +21,7 @@ PUBLISHING = [
     gold.publish_gold,
     refresh.refresh_load_log,
     refresh.refresh_restart_after_stop,
+    refresh.refresh_warehouse,
 ]
 
 
