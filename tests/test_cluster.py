@@ -22,6 +22,7 @@ PUBLISHING = [
     refresh.refresh_load_log,
     refresh.refresh_restart_after_stop,
     refresh.refresh_warehouse,
+    silver.silver_categories,
 ]
 
 
