@@ -23,6 +23,7 @@ PUBLISHING = [
     refresh.refresh_restart_after_stop,
     refresh.refresh_warehouse,
     silver.silver_categories,
+    silver.silver_customers,
 ]
 
 
