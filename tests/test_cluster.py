@@ -24,6 +24,7 @@ PUBLISHING = [
     refresh.refresh_warehouse,
     silver.silver_categories,
     silver.silver_customers,
+    silver.silver_demographics,
 ]
 
 
