@@ -25,6 +25,7 @@ PUBLISHING = [
     silver.silver_categories,
     silver.silver_customers,
     silver.silver_demographics,
+    silver.silver_locations,
 ]
 
 
