@@ -26,6 +26,7 @@ PUBLISHING = [
     silver.silver_customers,
     silver.silver_demographics,
     silver.silver_locations,
+    silver.silver_products,
 ]
 
 
