@@ -27,6 +27,7 @@ PUBLISHING = [
     silver.silver_demographics,
     silver.silver_locations,
     silver.silver_products,
+    silver.silver_sales,
 ]
 
 
