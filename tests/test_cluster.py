@@ -4,6 +4,7 @@ import pytest
 
 from strata.plans import bronze, checks, customers, durable, gold, maintenance, refresh, silver
 from strata.settings import WAREHOUSE_CONF, warehouse_dir
+from strata.streaming import jobs as streaming
 
 PUBLISHING = [
     bronze.bronze_load_log,
@@ -28,6 +29,7 @@ PUBLISHING = [
     silver.silver_locations,
     silver.silver_products,
     silver.silver_sales,
+    streaming.stream_landing_counts,
 ]
 
 
