@@ -61,3 +61,10 @@ def test_reports_read_only_the_tables_they_show(spark, data_dir):
     for report, columns in unread.items():
         read = " ".join(re.findall("ReadSchema: struct<(.*?)>", plan_of(report(spark, source))))
         assert "sls_" in read and not any(column in read for column in columns), report.__name__
+
+
+def test_date_order_check_is_compiled(spark, data_dir, capsys):
+    """Java interprets methods of more than 8000 bytes, which makes every row many times slower."""
+    checks.dq_sales_date_order(spark, f"{data_dir}/sf0.001").explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) <= 8000
