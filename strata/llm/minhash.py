@@ -9,6 +9,9 @@ Texts of equal sets are one node.  In every bucket the nodes are first compared
 large groups of copies by few comparisons.  Only buckets whose nodes are still in several groups are then
 searched in full, in blocks of bounded size; texts go to the blocks that have to compare them, so what is shuffled
 grows with the nodes and not with their pairs.
+
+Every joined table grows with the documents, and Spark takes exploded buckets and compressed texts for much smaller than
+they are.  So all joins here ask for a merge: a broadcast would collect such a table on the driver.
 """
 
 from __future__ import annotations
@@ -166,16 +169,16 @@ def linked(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, shingle: int, pe
     """The pairs of nodes (``node``, ``other``) whose full sets are similar enough."""
     ordered = pairs.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).where("node < other").distinct()
     signs = nodes.select("node", "signature")
-    near = ordered.join(signs, "node").join(signs.toDF("other", "second"), "other")
+    near = ordered.join(signs.hint("merge"), "node").join(signs.toDF("other", "second").hint("merge"), "other")
     near = staged(near.where(arrow_udf(close, "boolean")("signature", "second")).select("node", "other"))
     words = rows.select(F.col("tag").alias("node"), F.col("text").cast("binary").alias("text"))
-    both = near.join(words, "node").join(words.toDF("other", "second"), "other")
+    both = near.join(words.hint("merge"), "node").join(words.toDF("other", "second").hint("merge"), "other")
     return staged(both.where(similar(shingle, percent)("text", "second")).select("node", "other"))
 
 
 def grouped(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``nodes`` with the smallest node they reach as ``component``."""
-    found = nodes.join(components(links), "node", "left")
+    found = nodes.join(components(links).hint("merge"), "node", "left")
     return staged(found.withColumn("component", F.coalesce("component", "node")))
 
 
@@ -195,29 +198,31 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
     filed = nodes.select("node", F.explode(arrow_udf(bucket_keys, "array<long>")("signature")).alias("bucket"))
     buckets = filed.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("members"))
-    members = staged(filed.join(staged(buckets.where("members > 1")), "bucket"))
+    members = staged(filed.join(staged(buckets.where("members > 1")).hint("merge"), "bucket"))
     ends = members.select("node", F.explode(F.array("first", "last")).alias("other"))
     links = linked(ends, nodes, rows, shingle, percent)
 
-    members = members.select("bucket", "node", "members").join(grouped(nodes, links).select("node", "component", "size", "signature"), "node")
+    parts = grouped(nodes, links).select("node", "component", "size", "signature")
+    members = members.select("bucket", "node", "members").join(parts.hint("merge"), "node")
     split = members.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
     blocks = F.ceil(F.col("members") / BLOCK)
     half, block = F.pmod(F.xxhash64("node"), blocks), ["bucket", "low", "high"]
-    dealt = members.join(staged(split), "bucket").select("*", half.alias("half"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("next"))
+    dealt = members.join(staged(split).hint("merge"), "bucket").select("*", half.alias("half"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("next"))
     dealt = dealt.withColumns({"low": F.least("half", "next"), "high": F.greatest("half", "next")})
     met = dealt.groupBy(*block).agg(F.collect_list(F.struct("node", "component", "half", "size", "signature")).alias("nodes"))
     slot = F.col("bucket").bitwiseAND((1 << SLOT_BITS) - 1)
     member = "node: long, component: long, half: long, size: long, signature: binary"
     doubts = met.select(*block, F.explode(arrow_udf(doubtful, f"array<struct<{member}, tile: string>>")("nodes", slot)).alias("one"))
     words = rows.select(F.col("tag").alias("node"), F.col("text").cast("binary").alias("text"))
-    doubts = staged(doubts.select(*block, "one.*")).join(words, "node")
+    doubts = staged(doubts.select(*block, "one.*")).join(words.hint("merge"), "node")
     met = doubts.groupBy(*block, "tile").agg(F.collect_list(F.struct("node", "component", "half", "signature", "text")).alias("nodes"))
     rest = met.select(F.explode(missing_links(shingle, percent)("nodes", slot)).alias("pair")).select("pair.*")
     links = links.unionByName(staged(rest))
 
     groups = grouped(nodes, links)
     names = groups.groupBy("component").agg(F.min("id").alias("component_id"))
-    found = rows.select("id", "size", "digest").join(staged(groups.join(staged(names), "component").select("digest", "component_id")), "digest", "left")
+    named = staged(groups.join(staged(names).hint("merge"), "component").select("digest", "component_id"))
+    found = rows.select("id", "size", "digest").join(named.hint("merge"), "digest", "left")
     component = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id"))
     kept = F.coalesce(F.col("id") == component, F.lit(False))
     return found.select(F.col("id").alias(key), F.col("size").alias("n_shingles"), component.alias("component_id"), kept.alias("kept"))

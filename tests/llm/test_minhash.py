@@ -86,3 +86,18 @@ def test_missing_ids_repeated_rows_and_empty_tables(spark):
         ["(None, 2, 3, False)", "(None, 1, None, False)", "(3, 2, 3, True)", "(3, 2, 3, True)", "(2, 0, 2, True)", "(1, 0, 1, True)"]
     )
     assert minhash.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_no_table_is_collected_for_a_broadcast(spark, monkeypatch):
+    """Even tables that look small are merged, because exploded buckets hold many times what Spark expects."""
+    plans, staged = [], minhash.staged
+
+    def planned(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return staged(df)
+
+    monkeypatch.setattr(minhash, "staged", planned)
+    found = minhash.near_duplicates(documents(spark, texts()))
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert sum("SortMergeJoin" in plan for plan in plans) > 5
+    assert not any("Broadcast" in plan for plan in plans)
