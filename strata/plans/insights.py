Gather each order's products once to find those bought together

Symptom: products_bought_together shuffled the sales lines four times over and moved far more data than it read.
Evidence: Over 0.06 GB it wrote 458 MB and read 562 MB of shuffle data. Distinct lines were computed twice, then dealt again by order for a join with themselves.
Fix: Lines are gathered into one set of products per order, reduced before the shuffle; pairs and order counts both come from those sets, without a self-join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1468 -> 820 s, shuffle 5.46 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.41 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 638 -> 436 MB; at 6 GB of input CPU 8060 -> 3594 s, shuffle 35.45 -> 18.58 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 2.44 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1303 -> 727 s, shuffle 4.82 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.39 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 638 -> 369 MB.

@@ -77,13 +77,16 @@ def cohort_retention(sales: DataFrame, as_of: dt.datetime = RUN_TIME) -> DataFra
 def bought_together(sales: DataFrame) -> DataFrame:
     """Pairs of products that share an order, how often, and how much more often than by chance.
 
-    An order has few products, so joining its products with each other stays small.
+    Lines are gathered into one set of products per order, which is the only time they are shuffled.  An order has few
+    products, so pairing them with each other stays small.
     """
-    baskets = sales.select(key_norm("sls_ord_num").alias("order"), key_norm("sls_prd_key").alias("product")).dropna().distinct()
-    orders = baskets.groupBy("product").agg(F.count("*").alias("orders"))
-    every = baskets.agg(F.count_distinct("order")).first()[0]
-    one, other = baskets.withColumnRenamed("product", "product_a"), baskets.withColumnRenamed("product", "product_b")
-    pairs = one.join(other, "order").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
+    lines = sales.select(key_norm("sls_ord_num").alias("order"), key_norm("sls_prd_key").alias("product")).dropna()
+    baskets = lines.groupBy("order").agg(F.collect_set("product").alias("products"))
+    orders = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count("*").alias("orders"))
+    every = baskets.count()
+    one = baskets.select("products", F.explode("products").alias("product_a"))
+    pairs = one.select("product_a", F.explode("products").alias("product_b")).where("product_a < product_b")
+    pairs = pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
     for side in "ab":
         pairs = pairs.join(orders.select(F.col("product").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")), f"product_{side}")
     lift = F.col("orders_together") * F.lit(every) / (F.col("orders_a") * F.col("orders_b"))

@@ -1,6 +1,7 @@
 """Sales analyses against plain Python versions over the same cleaned lines."""
 
 import datetime as dt
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -80,3 +81,17 @@ def test_products_together(spark, source, lines):
     rows = insights.products_bought_together(spark, source).collect()
     assert {(r[0], r[1]): tuple(r)[2:5] for r in rows} == {(a, b): (n, single[a], single[b]) for (a, b), n in pairs.items()}
     assert all(r["lift"] == pytest.approx(r[2] * len(orders) / (r[3] * r[4])) for r in rows)
+
+
+def test_products_of_odd_and_repeated_lines(spark):
+    lines = [("o1", "a"), ("O1 ", "A "), ("o1", "b"), ("o1", None), (None, "a"), (None, "b"), ("o2", "a"), ("o3", ""), ("o3", "b"), ("o4", None)]
+    sales = spark.createDataFrame([*lines, *[("o2", "c")] * 50], "sls_ord_num string, sls_prd_key string")
+    assert sorted(map(tuple, insights.bought_together(sales).collect())) == [("", "B", 1, 1, 2, 1.5), ("A", "B", 1, 2, 2, 0.75), ("A", "C", 1, 2, 1, 1.5)]
+    assert insights.bought_together(sales.limit(0)).count() == 0
+
+
+def test_lines_are_shuffled_once_to_pair_their_products(spark):
+    sales = spark.createDataFrame([("o1", "a"), ("o1", "b")], "sls_ord_num string, sls_prd_key string")
+    plan = insights.bought_together(sales)._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"hashpartitioning\((order#.*?), \d+\)", re.sub(r"#\d+", "#", plan))) == {"order#"}
+    assert not re.search(r"Join \[order#", plan)
