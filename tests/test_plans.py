@@ -68,3 +68,16 @@ def test_date_order_check_is_compiled(spark, data_dir, capsys):
     checks.dq_sales_date_order(spark, f"{data_dir}/sf0.001").explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert sizes and max(map(int, sizes)) <= 8000
+
+
+def test_references_are_compared_where_rows_lie_by_key(spark):
+    """Rows reduced to one per key are not shuffled again to look their key up."""
+    customers = spark.createDataFrame([(1, "a1"), (2, "B2 ")], "cst_id long, cst_key string")
+    raw = spark.createDataFrame([("NASA1", None, "F"), ("a1 ", None, "M"), ("b2", None, None), ("c3", None, "M"), (None, None, "M")], "cid string, bdate date, gen string")
+    demographics = silver.build_silver_demographics(raw, customers)
+    places = spark.createDataFrame([("A-1", "DE"), ("a1", "DE"), ("-", None), ("c3", "US"), (None, "US")], "cid string, cntry string")
+    locations = silver.build_silver_locations(places, demographics.localCheckpoint())
+    assert sorted((r["cid"], r["gen"]) for r in demographics.collect()) == [("a1 ", "Male"), ("b2", "n/a")]
+    assert [(r["cid"], r["cntry"]) for r in locations.collect()] == [("A1", "Germany")]
+    for table in (demographics, locations):
+        assert plan_of(table.select("*")).count("Exchange hashpartitioning") == 2
