Number customers before joining their demographics and locations

Symptom: dq_gold_future_birth_dates moved many times more data than it read, because it built the customer dimension three times.
Evidence: Over 0.02 GB it wrote 301 MB and read 414 MB of shuffle data. Numbering samples, counts and then numbers its rows, and each of these passes repeated both joins.
Fix: Customers are numbered by id first and joined afterwards, as sales lines already are. The joins neither add nor drop customers, so the numbers stay the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 825 -> 483 s, shuffle 4.07 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.41 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 218 -> 134 MB; at 6 GB of input CPU 3111 -> 1321 s, shuffle 24.47 -> 9.13 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 2.43 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 638 -> 369 MB; with hot keys, at 1 GB of input CPU 826 -> 462 s, shuffle 4.02 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.40 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 218 -> 134 MB.

@@ -31,6 +31,10 @@ from strata.sources.store import Warehouse
 
 _K = "_strata_join_key"
 
+# The silver columns that the customer dimension is made of.
+CUSTOMER_COLUMNS = [
+    "cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr", "cst_create_date",
+]
 DIM_CUSTOMERS_COLUMNS = [
     "customer_key", "customer_id", "customer_number", "first_name", "last_name", "full_name", "country",
     "marital_status", "gender", "birth_date", "create_date",
@@ -45,11 +49,11 @@ FACT_SALES_COLUMNS = [
 ]
 
 
-def dim_customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+def dim_customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame, *more: str) -> DataFrame:
     """The customer dimension without its surrogate key: one row per silver customer.
 
     Silver demographics and locations already hold one row per normalised id, so the two left joins
-    keep exactly one row per customer.
+    keep exactly one row per customer.  ``more`` names further columns of ``customers`` to return.
     """
     demo = demographics.select(key_norm("cid").alias("_dk"), F.col("bdate").alias("_bdate"), F.col("gen").alias("_gen"))
     loc = locations.select(key_norm("cid").alias("_lk"), F.col("cntry").alias("_cntry"))
@@ -68,14 +72,18 @@ def dim_customer_rows(customers: DataFrame, demographics: DataFrame, locations:
             prefer_source("cst_gndr", "_gen").alias("gender"),
             F.col("_bdate").alias("birth_date"),
             F.col("cst_create_date").alias("create_date"),
+            *more,
         )
     )
 
 
 def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """The customer dimension; ``customer_key`` numbers customers by id."""
-    rows = dim_customer_rows(customers, demographics, locations)
-    return dense_key(rows, ["customer_id"], "customer_key").select(*DIM_CUSTOMERS_COLUMNS)
+    """The customer dimension; ``customer_key`` numbers customers by id.
+
+    Numbering comes before the joins, so its passes read nothing but customers.
+    """
+    numbered = dense_key(customers.select(*CUSTOMER_COLUMNS), ["cst_id"], "customer_key")
+    return dim_customer_rows(numbered, demographics, locations, "customer_key").select(*DIM_CUSTOMERS_COLUMNS)
 
 
 # Order of the product surrogate key: start date (NULL first), product number, version id.

@@ -81,3 +81,18 @@ def test_references_are_compared_where_rows_lie_by_key(spark):
     assert [(r["cid"], r["cntry"]) for r in locations.collect()] == [("A1", "Germany")]
     for table in (demographics, locations):
         assert plan_of(table.select("*")).count("Exchange hashpartitioning") == 2
+
+
+def test_customers_are_numbered_before_their_joins(spark):
+    customers = spark.createDataFrame([(7, None), (3, "a "), (5, "B"), (9, "c")], "cst_id long, cst_key string")
+    texts = ["cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr"]
+    customers = customers.select("*", *[F.lit("n/a").alias(c) for c in texts], F.lit(None).cast("date").alias("cst_create_date"))
+    born = spark.createDataFrame([("A", "2030-01-01"), ("b ", "2026-01-02"), ("c", "2026-01-01")], "cid string, day string")
+    born = born.select("cid", F.to_date("day").alias("bdate"), F.lit("Male").alias("gen"))
+    places = spark.createDataFrame([("b", "Germany")], "cid string, cntry string")
+    table = gold.build_dim_customers(customers, born, places)
+    assert sorted((r["customer_key"], r["customer_id"], r["country"]) for r in table.collect()) == [(1, 3, None), (2, 5, "Germany"), (3, 7, None), (4, 9, None)]
+    assert sorted((r["customer_key"], str(r["birth_date"])) for r in checks.gold_future_birth_dates(table).collect()) == [(1, "2030-01-01"), (2, "2026-01-02")]
+    text = plan_of(table.select("*"))
+    assert text.rindex("LeftOuter") < text.index("Window [row_number()")
+    assert gold.build_dim_customers(customers.limit(0), born, places).count() == 0
