@@ -124,6 +124,17 @@ def test_contract_violations(spark):
     enforce(df.filter("id = 1 AND cat = 'x'"), contract)
 
 
+def test_contract_counts_all_rows_in_one_pass(spark):
+    rows = spark.createDataFrame([(1, "a", "x"), (1, "a", None), (1, "b", None), (None, "c", "long"), (None, "c", None), (2, None, "long")], "id int, part string, name string")
+    both = TableContract("t", key=["id", "part"], not_null=["name", "id"], max_length={"name": 3, "part": 3})
+    assert violations(rows, both)._jdf.queryExecution().executedPlan().toString().count("Scan ExistingRDD") == 1
+    assert [tuple(r) for r in violations(rows, both).collect()] == [
+        ("t", "not_null", "name", 3), ("t", "not_null", "id", 2), ("t", "max_length", "name", 2), ("t", "primary_key", "id,part", 5),
+    ]
+    assert [tuple(r) for r in violations(rows, TableContract("t", not_null=["name"])).collect()] == [("t", "not_null", "name", 3)]
+    assert violations(rows.limit(0), both).count() == 0
+
+
 def test_end_dates_of_hot_and_missing_keys(spark):
     from strata.operators import effective_end_dates
 
